@@ -48,7 +48,7 @@ def weather_steps(
     key = list(SESSION_KEY)
     src = weather.select(*key, clock, order, *measures, *([sample_id] if sample_id else []))
     if sample_id:
-        src = collapse_copies(src, key=sample_id).drop("_copies", sample_id)
+        src = collapse_copies(src).drop("_copies", sample_id)
     packed = src.select(*key, clock, F.struct(order, *measures).alias(SAMPLE))
 
     first = packed.groupBy(*key).agg(

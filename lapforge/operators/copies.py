@@ -16,10 +16,15 @@ COPIES = "_copies"
 COPY_INDEX = "_copy"
 
 
-def collapse_copies(df: DataFrame, key: str = "lap_seq", weight: str = COPIES) -> DataFrame:
-    """One row per record id with the number of rows that carried it."""
-    others = [c for c in df.columns if c != key]
-    return df.groupBy(key).agg(*[F.any_value(c).alias(c) for c in others], F.count(F.lit(1)).alias(weight))
+def collapse_copies(df: DataFrame, weight: str = COPIES) -> DataFrame:
+    """One row per distinct record with the number of rows that carried it.
+
+    Grouping on every column keeps the aggregation buffer a single counter, so
+    Spark plans a hash aggregation with a map-side partial step (a per-column
+    ``any_value`` over strings would force a sort-based aggregation). Two rows
+    that share a record id but differ anywhere stay two records.
+    """
+    return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(weight))
 
 
 def expand_copies(

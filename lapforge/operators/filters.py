@@ -56,7 +56,7 @@ def scheduled_laps(
     picked = season_filter(laps, seasons, session_type)
     if seasons is not None:
         weekends = weekends.where(F.col("season").isin(sorted({int(s) for s in seasons})))
-    return picked.join(weekends, ["season", "event_name"], "left_semi")
+    return picked.join(weekends, ["season", "event_name"], "left_semi").select(*laps.columns)
 
 
 def valid_laps(laps: DataFrame, column: str = "LapTime", nanoseconds: bool = True) -> DataFrame:

@@ -19,7 +19,7 @@ and the windows count those rows as the expanded table would.
 
 Windows are partitioned by session and driver, never by session alone: an
 event with an open entry list spreads over as many tasks as it has drivers.
-Rows without a driver need no window and skip the shuffle.
+Rows without a driver take no part in any window; a salt spreads them too.
 """
 
 from __future__ import annotations
@@ -37,64 +37,67 @@ DRIVER_ROWS = "_driver_rows"
 DRIVER_MEDIAN = "_driver_median"
 NEIGHBOURS = ("_l2", "_l1", "_r1", "_r2")
 WINDOW_COLUMNS = (STINT_FIRST, DRIVER_ROWS, DRIVER_MEDIAN, *NEIGHBOURS)
+SALT = "_salt"
 
 
 def lap_order() -> list[Column]:
     return [F.col("LapNumber").asc_nulls_last(), F.col("lap_seq").asc()]
 
 
-def driver_windows(records: DataFrame, value: str = VALUE, weight: str = COPIES) -> DataFrame:
+def driver_windows(
+    records: DataFrame, value: str = VALUE, weight: str = COPIES, null_driver_groups: int = 64
+) -> DataFrame:
     """Add stint position, driver statistics and neighbour values to collapsed records.
 
     ``records`` needs the session key, Driver, Stint, LapNumber (INT), lap_seq,
     the lap time in seconds under ``value`` and the copy count under ``weight``.
+    Rows without a driver get NULL window columns; they are spread over
+    ``null_driver_groups`` groups by record id so that a session with many
+    untracked cars does not become one task.
     """
     key = [F.col(k) for k in SESSION_KEY]
     v, w = F.col(value), F.col(weight)
+    has_driver = F.col("Driver").isNotNull()
+    salt = F.when(has_driver, F.lit(0)).otherwise(
+        F.pmod(F.xxhash64("lap_seq"), F.lit(null_driver_groups))
+    ).cast("int")
 
-    by_driver = Window.partitionBy(*key, F.col("Driver")).orderBy(*lap_order())
+    by_driver = Window.partitionBy(*key, F.col("Driver"), F.col(SALT)).orderBy(*lap_order())
     whole = by_driver.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     by_stint = (
-        Window.partitionBy(*key, F.col("Driver"), F.col("Stint"))
+        Window.partitionBy(*key, F.col("Driver"), F.col(SALT), F.col("Stint"))
         .orderBy(*lap_order())
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
 
-    with_driver = records.where(F.col("Driver").isNotNull())
+    def only_driver(c: Column) -> Column:
+        return F.when(has_driver, c)
+
     prev_w, next_w = F.lag(w, 1).over(by_driver), F.lead(w, 1).over(by_driver)
     prev_v, next_v = F.lag(v, 1).over(by_driver), F.lead(v, 1).over(by_driver)
-    windowed = with_driver.select(
-        "*",
-        F.sum(w).over(whole).alias(DRIVER_ROWS),
-        F.percentile(v, F.lit(0.5), w).over(whole).alias(DRIVER_MEDIAN),
-        F.when(prev_w >= 2, prev_v).otherwise(F.lag(v, 2).over(by_driver)).alias("_l2"),
-        prev_v.alias("_l1"),
-        next_v.alias("_r1"),
-        F.when(next_w >= 2, next_v).otherwise(F.lead(v, 2).over(by_driver)).alias("_r2"),
-    ).select(
-        "*",
-        F.when(
-            F.col("Stint").isNotNull(), F.sum(w).over(by_stint) - w + F.lit(1)
-        ).alias(STINT_FIRST),
-    )
-
-    no_driver = records.where(F.col("Driver").isNull()).select(
-        "*",
-        *[F.lit(None).cast(t).alias(c) for c, t in _window_types()],
+    return (
+        records.withColumn(SALT, salt)
+        .select(
+            "*",
+            only_driver(F.sum(w).over(whole)).alias(DRIVER_ROWS),
+            only_driver(F.percentile(v, F.lit(0.5), w).over(whole)).alias(DRIVER_MEDIAN),
+            only_driver(
+                F.when(prev_w >= 2, prev_v).otherwise(F.lag(v, 2).over(by_driver))
+            ).alias("_l2"),
+            only_driver(prev_v).alias("_l1"),
+            only_driver(next_v).alias("_r1"),
+            only_driver(
+                F.when(next_w >= 2, next_v).otherwise(F.lead(v, 2).over(by_driver))
+            ).alias("_r2"),
+        )
+        .select(
+            "*",
+            F.when(
+                has_driver & F.col("Stint").isNotNull(), F.sum(w).over(by_stint) - w + F.lit(1)
+            ).alias(STINT_FIRST),
+        )
+        .drop(SALT)
     )
-    return windowed.unionByName(no_driver)
-
-
-def _window_types() -> list[tuple[str, str]]:
-    return [
-        (DRIVER_ROWS, "long"),
-        (DRIVER_MEDIAN, "double"),
-        ("_l2", "double"),
-        ("_l1", "double"),
-        ("_r1", "double"),
-        ("_r2", "double"),
-        (STINT_FIRST, "long"),
-    ]
 
 
 def stint_lap(index: str = COPY_INDEX) -> Column:

@@ -21,7 +21,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapforge import lookups
@@ -39,7 +39,7 @@ from lapforge.operators.circuits import attach_circuits
 from lapforge.operators.copies import COPIES, COPY_INDEX, collapse_copies, expand_copies
 from lapforge.operators.filters import scheduled_laps, season_filter
 from lapforge.schemas import ENRICHED_COLUMNS, LAP_DURATIONS, SESSION_KEY
-from lapforge.sources import MALFORMED
+from lapforge.sources import MALFORMED, read_inputs
 
 
 def invalid_sessions(laps: DataFrame) -> DataFrame:
@@ -144,3 +144,21 @@ def scheduled_records(
             "LapTime": F.col(windows.VALUE),
         }
     ).drop(COPIES, COPY_INDEX, windows.VALUE, *windows.WINDOW_COLUMNS)
+
+
+def enriched_from_folder(
+    spark: SparkSession, folder: str, session_type: str = lookups.RACE_SESSION
+) -> DataFrame:
+    """Enriched laps of every season from a landing folder of Parquet tables."""
+    schedule, laps, weather = read_inputs(spark, folder)
+    return enrich_laps(laps, schedule, weather, session_type=session_type)
+
+
+def run_enriched_laps(spark: SparkSession, folder: str) -> DataFrame:
+    """The clean enriched race-lap table over all seasons of a landing folder."""
+    return enriched_from_folder(spark, folder)
+
+
+def run_enriched_qualifying_laps(spark: SparkSession, folder: str) -> DataFrame:
+    """Qualifying laps of conventional weekends, enriched with the race-lap rules."""
+    return enriched_from_folder(spark, folder, session_type="Q")

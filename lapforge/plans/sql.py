@@ -12,6 +12,9 @@ from pathlib import Path
 
 ENRICHED_LAPS_SQL = Path(__file__).with_name("enriched_laps.sql").read_text()
 
+# The same rules applied to qualifying sessions of the selected weekends.
+ENRICHED_QUALIFYING_LAPS_SQL = ENRICHED_LAPS_SQL.replace("session_type = 'R'", "session_type = 'Q'")
+
 # Lap records as the readers present them: DOUBLE NaN as NULL (tested through
 # the text form, which Parquet statistics cannot fold away).
 SCANNED_LAPS_SQL = """

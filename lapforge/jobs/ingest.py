@@ -178,21 +178,36 @@ def upsert_sessions(
     replaces its earlier rows; seasons without a touched session are not
     rewritten. Applying the same batch again leaves the same state. Returns the
     seasons rewritten.
+
+    The merged seasons are staged in ``work_dir`` and recorded before the
+    published folder is touched, so a merge stopped while publishing is
+    finished from the staged copy when it is run again with the same
+    ``work_dir``, never recomputed from a half-written folder.
     """
-    touched = batch.select(*K).distinct()
-    seasons = sorted(r["season"] for r in touched.select("season").distinct().collect())
-    if not seasons:
-        return ()
-    recomputed = enrich_laps(landed_laps.join(touched, K, "left_semi"), schedule, weather, seasons=seasons)
-    try:
-        current = read_laps_parquet(spark, output_path).where(F.col("season").isin(seasons))
-        kept = current.join(touched, K, "left_anti")
-    except AnalysisException:
-        kept = None
-    merged = recomputed if kept is None else kept.unionByName(recomputed)
-    staging = work_dir or scratch_path(spark, "upsert")
-    write_laps_parquet(merged, staging)
-    write_laps_parquet(read_laps_parquet(spark, staging), output_path, seasons=seasons)
+    work = work_dir or scratch_path(spark, "upsert")
+    log = ProgressLog(spark, f"{work}/progress")
+    done = log.done()
+    staging = f"{work}/staged"
+    if "staged" not in done:
+        touched = batch.select(*K).distinct()
+        seasons = sorted(r["season"] for r in touched.select("season").distinct().collect())
+        if not seasons:
+            return ()
+        recomputed = enrich_laps(
+            landed_laps.join(touched, K, "left_semi"), schedule, weather, seasons=seasons
+        )
+        try:
+            current = read_laps_parquet(spark, output_path).where(F.col("season").isin(seasons))
+            merged = current.join(touched, K, "left_anti").unionByName(recomputed)
+        except AnalysisException:
+            merged = recomputed
+        write_laps_parquet(merged, staging)
+        log.mark("staged")
+    staged = read_laps_parquet(spark, staging)
+    seasons = sorted(r["season"] for r in staged.select("season").distinct().collect())
+    if seasons and "published" not in done:
+        write_laps_parquet(staged, output_path, seasons=seasons)
+        log.mark("published")
     return tuple(seasons)
 
 

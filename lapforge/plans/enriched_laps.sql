@@ -17,7 +17,10 @@ raw AS (
         CASE WHEN CAST(SpeedFL AS VARCHAR) IN ('nan', '-nan') THEN NULL ELSE SpeedFL END AS SpeedFL,
         CASE WHEN CAST(SpeedST AS VARCHAR) IN ('nan', '-nan') THEN NULL ELSE SpeedST END AS SpeedST,
         CASE WHEN CAST(Position AS VARCHAR) IN ('nan', '-nan') THEN NULL ELSE Position END AS Position
-    )
+    ),
+    -- Copies of a record tie in lap order; number them so every window below
+    -- walks them in the same order.
+    row_number() OVER (PARTITION BY l.lap_seq) AS copy_no
     FROM lap_timing l
     WHERE l.session_type = 'R'
       AND (l.season, l.event_name) IN (SELECT (season, event_name) FROM weekends)
@@ -35,16 +38,16 @@ s AS (
         r.LapTime / 1e9 AS lt,
         row_number() OVER (
             PARTITION BY season, event_name, session_type, Driver, Stint
-            ORDER BY LapNumber ASC NULLS LAST, lap_seq) AS rn,
+            ORDER BY LapNumber ASC NULLS LAST, lap_seq, copy_no) AS rn,
         count(*) OVER (PARTITION BY season, event_name, session_type, Driver) AS drows,
         median(r.LapTime / 1e9) OVER (PARTITION BY season, event_name, session_type, Driver) AS dmed,
         count(r.LapTime) OVER (
             PARTITION BY season, event_name, session_type, Driver
-            ORDER BY LapNumber ASC NULLS LAST, lap_seq
+            ORDER BY LapNumber ASC NULLS LAST, lap_seq, copy_no
             ROWS BETWEEN 2 PRECEDING AND 2 FOLLOWING) AS fcnt,
         median(r.LapTime / 1e9) OVER (
             PARTITION BY season, event_name, session_type, Driver
-            ORDER BY LapNumber ASC NULLS LAST, lap_seq
+            ORDER BY LapNumber ASC NULLS LAST, lap_seq, copy_no
             ROWS BETWEEN 2 PRECEDING AND 2 FOLLOWING) AS fmed
     FROM raw r
     WHERE (season, event_name, session_type) NOT IN (SELECT (season, event_name, session_type) FROM bad)

@@ -6,9 +6,10 @@ a track or season holding a large share of the laps costs one small sketch per
 task rather than one large group.
 
 The tyre model is ordinary least squares of lap time on lap-of-stint per track
-and compound, solved from six running sums; the strategy prediction evaluates
-each race under a list of pit strategies in closed form, without expanding
-laps.
+and compound, solved from running sums. The pace model fits the same line to
+lap times relative to each race's mean pace; the strategy prediction evaluates
+each race under a list of pit strategies with it in closed form, without
+expanding laps.
 """
 
 from __future__ import annotations
@@ -128,75 +129,120 @@ def _strategy_literal(strategies: Sequence[tuple[str, Sequence[tuple[str, float]
     return F.array(*items)
 
 
+RACE = ["season", "event_name"]
+
+
+def fit_pace_model(enriched: DataFrame, min_rows: int = 10) -> DataFrame:
+    """Per track and compound: lap time relative to the race's mean unflagged lap,
+    as an offset plus a slope per lap of stint (least squares).
+
+    Track pace moves from season to season, so the model describes how a
+    compound and its wear shift a lap against the pace of the same race.
+    """
+    clean = unflagged_laps(enriched)
+    race_mean = clean.groupBy(*RACE).agg(F.avg("LapTime").alias("_race_mean"))
+    rel = (
+        clean.where(
+            F.col("stint_lap").isNotNull()
+            & (F.col("compound_normalized") != F.lit(lookups.UNKNOWN_COMPOUND))
+        )
+        .join(race_mean, RACE)
+        .withColumn("_rel", F.col("LapTime") - F.col("_race_mean"))
+    )
+    x, y = F.col("stint_lap").cast("double"), F.col("_rel")
+    agg = rel.groupBy("track_id", "compound_normalized").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg(x).alias("_mx"),
+        F.avg(y).alias("_my"),
+        F.var_pop(x).alias("_vx"),
+        F.covar_pop(x, y).alias("_cxy"),
+    )
+    slope = F.when(F.col("_vx") > 0, F.col("_cxy") / F.col("_vx")).otherwise(F.lit(0.0))
+    return agg.where(F.col("n") >= min_rows).select(
+        "track_id",
+        "compound_normalized",
+        "n",
+        (F.col("_my") - slope * F.col("_mx")).alias("offset"),
+        slope.alias("slope"),
+    )
+
+
+def predict_lap_times(laps: DataFrame, model: DataFrame, race_pace: DataFrame) -> DataFrame:
+    """Predicted time of each lap: the race's mean pace (``race_pace``: season,
+    event_name, race_mean) plus its compound's offset and wear at its lap of stint."""
+    joined = laps.join(race_pace, RACE, "left").join(
+        model.select("track_id", "compound_normalized", "offset", "slope"),
+        ["track_id", "compound_normalized"],
+        "left",
+    )
+    pred = F.col("race_mean") + F.col("offset") + F.col("slope") * F.col("stint_lap").cast("double")
+    return joined.withColumn("predicted_lap", pred).drop("offset", "slope", "race_mean")
+
+
+def race_pace(enriched: DataFrame) -> DataFrame:
+    """Mean unflagged lap of each race."""
+    return unflagged_laps(enriched).groupBy(*RACE).agg(F.avg("LapTime").alias("race_mean"))
+
+
 def predict_strategies(
     enriched: DataFrame,
-    fits: DataFrame,
+    model: DataFrame,
     strategies: Sequence[tuple[str, Sequence[tuple[str, float]]]] = DEFAULT_STRATEGIES,
 ) -> DataFrame:
     """Predicted race time of each race under each pit strategy, ranked per race.
 
-    A stint of n laps on a compound with fitted line a + b·k costs
-    n·a + b·n(n+1)/2 seconds; every stop adds the track's pit-lane loss. The
-    race distance is the race's highest lap number. A strategy using a compound
-    without a fit at the track has no prediction.
+    A stint of n laps on a compound costs n·(race mean + offset) + slope·n(n+1)/2
+    seconds; every stop adds the track's pit-lane loss. The race distance is
+    the race's highest lap number. A strategy using a compound the model has
+    not seen at the track gets no prediction.
     """
-    races = enriched.groupBy("season", "event_name", "track_id").agg(
-        F.max("LapNumber").alias("race_laps"), F.max("pit_loss_time").alias("pit_loss_time")
+    races = (
+        enriched.groupBy(*RACE, "track_id")
+        .agg(F.max("LapNumber").alias("race_laps"), F.max("pit_loss_time").alias("pit_loss_time"))
+        .join(race_pace(enriched), RACE)
     )
     plans = races.withColumn("_s", F.explode(_strategy_literal(strategies))).select(
-        "season",
-        "event_name",
+        *RACE,
         "track_id",
         "race_laps",
         "pit_loss_time",
+        "race_mean",
         F.col("_s.name").alias("strategy"),
         (F.size("_s.stints") - 1).alias("stops"),
-        F.posexplode("_s.stints").alias("_i", "_st"),
+        F.explode("_s.stints").alias("_st"),
     )
     laps = F.col("race_laps").cast("double")
     stints = plans.select(
         "*",
         F.col("_st.compound").alias("compound_normalized"),
-        (F.round(laps * F.col("_st.end")) - F.round(laps * F.col("_st.start"))).cast("long").alias("_n"),
-    )
-    per_plan = stints.join(fits, ["track_id", "compound_normalized"], "left")
-    n = F.col("_n").cast("double")
-    cost = n * F.col("intercept") + F.col("slope") * n * (n + 1) / 2
-    summed = per_plan.groupBy(
-        "season", "event_name", "track_id", "race_laps", "pit_loss_time", "strategy", "stops"
-    ).agg(
+        (F.round(laps * F.col("_st.end")) - F.round(laps * F.col("_st.start"))).alias("_n"),
+    )
+    per_plan = stints.join(model, ["track_id", "compound_normalized"], "left")
+    n = F.col("_n")
+    cost = n * (F.col("race_mean") + F.col("offset")) + F.col("slope") * n * (n + 1) / 2
+    summed = per_plan.groupBy(*RACE, "track_id", "race_laps", "pit_loss_time", "strategy", "stops").agg(
         F.sum(cost).alias("_laps_time"),
         F.count(cost).alias("_fitted"),
         F.count(F.lit(1)).alias("_stints"),
-        F.sum("_n").alias("_planned"),
     )
     predicted = F.when(
         F.col("_fitted") == F.col("_stints"),
         F.col("_laps_time") + F.col("stops") * F.col("pit_loss_time"),
     )
     out = summed.select(
-        "season",
-        "event_name",
+        *RACE,
         "track_id",
         "strategy",
         F.col("stops").cast("int").alias("stops"),
         F.col("race_laps").cast("int").alias("race_laps"),
         predicted.alias("predicted_time"),
     )
-    w = Window.partitionBy("season", "event_name").orderBy(F.col("predicted_time").asc_nulls_last())
+    w = Window.partitionBy(*RACE).orderBy(F.col("predicted_time").asc_nulls_last())
     return out.withColumn(
         "rank", F.when(F.col("predicted_time").isNotNull(), F.rank().over(w)).cast("int")
     )
 
 
-def predict_lap_times(laps: DataFrame, fits: DataFrame) -> DataFrame:
-    """Predicted time of each lap from its track, compound and lap of stint."""
-    joined = laps.join(fits.select("track_id", "compound_normalized", "intercept", "slope"), ["track_id", "compound_normalized"], "left")
-    return joined.withColumn(
-        "predicted_lap", F.col("intercept") + F.col("slope") * F.col("stint_lap").cast("double")
-    ).drop("intercept", "slope")
-
-
 def run_approx_lap_time_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate lap-time percentiles per track over unflagged race laps."""
     return approx_lap_time_quantiles(enriched_from_folder(spark, folder))
@@ -218,6 +264,7 @@ def run_tyre_degradation_fit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_lap_time_prediction(spark: SparkSession, folder: str) -> DataFrame:
-    """Race time of every race under the default pit strategies, from tyre lines fitted on all races."""
+    """Race time of every race under the default pit strategies, from the pace
+    model fitted on all races."""
     enriched = enriched_from_folder(spark, folder)
-    return predict_strategies(enriched, tyre_degradation_fit(enriched))
+    return predict_strategies(enriched, fit_pace_model(enriched))

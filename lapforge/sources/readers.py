@@ -74,7 +74,7 @@ def conform(
             continue
         if text:
             raw = c.cast("string")
-            typed = F.try_cast(raw, dtype) if not isinstance(dtype, T.StringType) else raw
+            typed = raw.try_cast(dtype) if not isinstance(dtype, T.StringType) else raw
             if not isinstance(dtype, T.StringType):
                 bad_flags.append(raw.isNotNull() & typed.isNull())
         else:

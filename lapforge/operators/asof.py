@@ -43,31 +43,47 @@ def weather_steps(
 
     Output: session key, ``_lo`` (inclusive, BIGINT clock), ``_hi`` (exclusive,
     NULL for no upper end) and ``_wx``, a struct of ``order`` and the measures.
+
+    A session's samples are bounded by its length (about one a minute, one set
+    per session however many cars run), so the samples are shuffled once by
+    session and every later step (copy removal, per-clock reduction, running
+    maximum, fallback row) runs inside that one stage.
     """
     measures = list(measures)
     key = list(SESSION_KEY)
-    src = weather.select(*key, clock, order, *measures, *([sample_id] if sample_id else []))
+    cols = [*key, clock, order, *measures, *([sample_id] if sample_id else [])]
+    src = weather.select(*cols).repartition(*key)
     if sample_id:
         src = collapse_copies(src).drop("_copies", sample_id)
     packed = src.select(*key, clock, F.struct(order, *measures).alias(SAMPLE))
-
-    first = packed.groupBy(*key).agg(
-        F.min(SAMPLE).alias(SAMPLE), F.min(clock).alias(HI)
-    ).select(*key, F.lit(CLOCK_MIN).cast("long").alias(LO), HI, SAMPLE)
-
-    by_clock = Window.partitionBy(*key).orderBy(clock)
-    steps = (
-        packed.where(F.col(clock).isNotNull())
-        .groupBy(*key, clock)
-        .agg(F.max(SAMPLE).alias(SAMPLE))
-        .select(
-            *key,
-            F.col(clock).alias(LO),
-            F.lead(clock, 1).over(by_clock).alias(HI),
-            F.max(SAMPLE).over(by_clock.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias(SAMPLE),
-        )
+    per_clock = packed.groupBy(*key, clock).agg(
+        F.max(SAMPLE).alias("_last"), F.min(SAMPLE).alias("_first")
+    )
+    session = Window.partitionBy(*key)
+    by_clock = session.orderBy(F.col(clock).asc_nulls_first())
+    t = F.col(clock)
+    ranked = per_clock.select(
+        *key,
+        t,
+        F.lead(t, 1).over(by_clock).alias("_next"),
+        F.max(F.when(t.isNotNull(), F.col("_last")))
+        .over(by_clock.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        .alias("_in_force"),
+        F.row_number().over(by_clock).alias("_rn"),
+        F.min("_first").over(session).alias("_first_sample"),
+        F.min(t).over(session).alias("_first_clock"),
+    )
+    lo_min = F.lit(CLOCK_MIN).cast("long")
+    fallback = F.struct(lo_min.alias(LO), F.col("_first_clock").alias(HI), F.col("_first_sample").alias(SAMPLE))
+    step = F.struct(t.alias(LO), F.col("_next").alias(HI), F.col("_in_force").alias(SAMPLE))
+    rows = F.array(
+        F.when(F.col("_rn") == 1, fallback), F.when(t.isNotNull(), step)
+    )
+    return (
+        ranked.select(*key, F.explode(rows).alias("_i"))
+        .where(F.col("_i").isNotNull())
+        .select(*key, "_i.*")
     )
-    return first.unionByName(steps)
 
 
 def session_context(steps: DataFrame, invalid_sessions: DataFrame | None = None) -> DataFrame:

@@ -52,7 +52,7 @@ def scheduled_laps(
     measured size is under the broadcast threshold and otherwise plans a
     sort-merge semi join whose skewed partitions adaptive execution splits.
     """
-    weekends = selected_weekends(schedule)
+    weekends = conventional_events(schedule).select("season", F.col("EventName").alias("event_name"))
     picked = season_filter(laps, seasons, session_type)
     if seasons is not None:
         weekends = weekends.where(F.col("season").isin(sorted({int(s) for s in seasons})))

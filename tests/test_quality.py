@@ -35,7 +35,7 @@ def test_duplicates_identical_and_earliest(spark):
 
     a = {"lap_seq": 7, "LapTime": 90.0, "ingested_at": dt.datetime(2024, 1, 2)}
     b = {"lap_seq": 7, "LapTime": 90.0, "ingested_at": dt.datetime(2024, 1, 1), "Driver": "BBB"}
-    c = {"lap_seq": 8, "LapTime": 91.0, "SpeedST": float("nan")}
+    c = {"lap_seq": 8, "LapNumber": 3.0, "LapTime": 91.0, "SpeedST": float("nan")}
     lp = laps(spark, [a, b, c, c])
     got = {r.lap_seq: (r.copies, r.identical, r.Driver) for r in duplicate_records(lp).collect()}
     assert got == {7: (2, False, "BBB"), 8: (2, True, "AAA")}

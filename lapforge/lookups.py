@@ -1,6 +1,6 @@
-"""Reference data that defines results: tyre compounds and the circuit list.
+"""Lookup data that defines results: tyre compounds and the circuit list.
 
-The values here are part of the output contract of the enrichment, so they are
+The values here decide what the enrichment outputs, so they are
 kept together, in plain text, exactly as the published table must show them.
 Callers may pass replacements to the functions that use them.
 """

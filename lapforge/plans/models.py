@@ -263,6 +263,11 @@ def run_tyre_degradation_fit(spark: SparkSession, folder: str) -> DataFrame:
     return tyre_degradation_fit(enriched_from_folder(spark, folder))
 
 
+def run_pace_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Race-relative tyre model per track and compound over all races of a landing folder."""
+    return fit_pace_model(enriched_from_folder(spark, folder))
+
+
 def run_lap_time_prediction(spark: SparkSession, folder: str) -> DataFrame:
     """Race time of every race under the default pit strategies, from the pace
     model fitted on all races."""

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) that states what the lap queries return.
+"""SQL statements (DuckDB dialect) that state what the lap queries return.
 
 The statements read the landed tables by their names ``event_schedule``,
 ``lap_timing`` and ``session_weather``. They are written row by row, without

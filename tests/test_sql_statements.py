@@ -1,4 +1,4 @@
-"""Every query with a reference statement, against DuckDB over the same tables.
+"""Every query with an SQL statement of its result, against DuckDB over the same tables.
 
 Runs on the smallest landed folder and on the folder of odd rows (NULLs,
 repeated rows, repeated keys).
@@ -72,7 +72,7 @@ def folder(request, data_dir):
 
 
 @pytest.mark.parametrize("name", sorted(PAIRS))
-def test_matches_reference_sql(spark, folder, name):
+def test_matches_sql_statement(spark, folder, name):
     run, sql = PAIRS[name]
     got = run(spark, folder).toPandas()
     expected = duck_for(folder).execute(sql).df()

@@ -22,12 +22,24 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def sql_literal(value: object) -> str:
+    """A Python constant as Spark SQL literal text."""
+    if value is None:
+        return "NULL"
+    if isinstance(value, bool):
+        return "TRUE" if value else "FALSE"
+    if isinstance(value, int):
+        return f"{value}L" if abs(value) >= 2**31 else str(value)
+    if isinstance(value, float):
+        return f"CAST({value!r} AS DOUBLE)"
+    text = str(value).replace("\\", "\\\\").replace("'", "\\'")
+    return f"'{text}'"
+
+
 def map_literal(mapping: Mapping[str, object]) -> Column:
     """A constant MAP column; Catalyst folds it once per query."""
-    parts = []
-    for k, v in mapping.items():
-        parts.extend([F.lit(k), F.lit(v)])
-    return F.create_map(*parts)
+    parts = ", ".join(f"{sql_literal(k)}, {sql_literal(v)}" for k, v in mapping.items())
+    return F.expr(f"map({parts})")
 
 
 def nan_to_null(c: Column | str) -> Column:

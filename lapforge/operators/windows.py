@@ -24,7 +24,7 @@ Rows without a driver take no part in any window; a salt spreads them too.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapforge import lookups
@@ -44,6 +44,10 @@ def lap_order() -> list[Column]:
     return [F.col("LapNumber").asc_nulls_last(), F.col("lap_seq").asc()]
 
 
+def _q(name: str) -> str:
+    return f"`{name}`"
+
+
 def driver_windows(
     records: DataFrame, value: str = VALUE, weight: str = COPIES, null_driver_groups: int = 64
 ) -> DataFrame:
@@ -55,49 +59,33 @@ def driver_windows(
     ``null_driver_groups`` groups by record id so that a session with many
     untracked cars does not become one task.
     """
-    key = [F.col(k) for k in SESSION_KEY]
-    v, w = F.col(value), F.col(weight)
-    has_driver = F.col("Driver").isNotNull()
-    salt = F.when(has_driver, F.lit(0)).otherwise(
-        F.pmod(F.xxhash64("lap_seq"), F.lit(null_driver_groups))
-    ).cast("int")
-
-    by_driver = Window.partitionBy(*key, F.col("Driver"), F.col(SALT)).orderBy(*lap_order())
-    whole = by_driver.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    v, w = _q(value), _q(weight)
+    key = ", ".join(SESSION_KEY)
+    order = "LapNumber ASC NULLS LAST, lap_seq ASC"
+    by_driver = f"PARTITION BY {key}, Driver, {SALT} ORDER BY {order}"
+    whole = f"({by_driver} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
     by_stint = (
-        Window.partitionBy(*key, F.col("Driver"), F.col(SALT), F.col("Stint"))
-        .orderBy(*lap_order())
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        f"(PARTITION BY {key}, Driver, {SALT}, Stint ORDER BY {order} "
+        "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
     )
-
-    def only_driver(c: Column) -> Column:
-        return F.when(has_driver, c)
-
-    prev_w, next_w = F.lag(w, 1).over(by_driver), F.lead(w, 1).over(by_driver)
-    prev_v, next_v = F.lag(v, 1).over(by_driver), F.lead(v, 1).over(by_driver)
-    return (
-        records.withColumn(SALT, salt)
-        .select(
-            "*",
-            only_driver(F.sum(w).over(whole)).alias(DRIVER_ROWS),
-            only_driver(F.percentile(v, F.lit(0.5), w).over(whole)).alias(DRIVER_MEDIAN),
-            only_driver(
-                F.when(prev_w >= 2, prev_v).otherwise(F.lag(v, 2).over(by_driver))
-            ).alias("_l2"),
-            only_driver(prev_v).alias("_l1"),
-            only_driver(next_v).alias("_r1"),
-            only_driver(
-                F.when(next_w >= 2, next_v).otherwise(F.lead(v, 2).over(by_driver))
-            ).alias("_r2"),
-        )
-        .select(
-            "*",
-            F.when(
-                has_driver & F.col("Stint").isNotNull(), F.sum(w).over(by_stint) - w + F.lit(1)
-            ).alias(STINT_FIRST),
-        )
-        .drop(SALT)
+    salt = f"CASE WHEN Driver IS NULL THEN CAST(pmod(xxhash64(lap_seq), {int(null_driver_groups)}) AS INT) ELSE 0 END"
+    with_salt = records.selectExpr("*", f"{salt} AS {SALT}")
+    windowed = with_salt.selectExpr(
+        "*",
+        f"CASE WHEN Driver IS NOT NULL THEN sum({w}) OVER {whole} END AS {DRIVER_ROWS}",
+        f"CASE WHEN Driver IS NOT NULL THEN percentile({v}, 0.5, {w}) OVER {whole} END AS {DRIVER_MEDIAN}",
+        f"CASE WHEN Driver IS NOT NULL THEN CASE WHEN lag({w}, 1) OVER ({by_driver}) >= 2 "
+        f"THEN lag({v}, 1) OVER ({by_driver}) ELSE lag({v}, 2) OVER ({by_driver}) END END AS _l2",
+        f"CASE WHEN Driver IS NOT NULL THEN lag({v}, 1) OVER ({by_driver}) END AS _l1",
+        f"CASE WHEN Driver IS NOT NULL THEN lead({v}, 1) OVER ({by_driver}) END AS _r1",
+        f"CASE WHEN Driver IS NOT NULL THEN CASE WHEN lead({w}, 1) OVER ({by_driver}) >= 2 "
+        f"THEN lead({v}, 1) OVER ({by_driver}) ELSE lead({v}, 2) OVER ({by_driver}) END END AS _r2",
     )
+    return windowed.selectExpr(
+        "*",
+        f"CASE WHEN Driver IS NOT NULL AND Stint IS NOT NULL "
+        f"THEN sum({w}) OVER {by_stint} - {w} + 1 END AS {STINT_FIRST}",
+    ).drop(SALT)
 
 
 def stint_lap(index: str = COPY_INDEX) -> Column:
@@ -111,10 +99,9 @@ def outlier_flag(
     min_rows: int = lookups.MIN_LAPS_FOR_FLAGS,
 ) -> Column:
     """Lap slower than ``factor`` times the driver's session median; never NULL."""
-    v = F.col(value)
-    return F.coalesce(
-        (F.col(DRIVER_ROWS) >= F.lit(min_rows)) & (v > F.col(DRIVER_MEDIAN) * F.lit(factor)),
-        F.lit(False),
+    return F.expr(
+        f"coalesce({DRIVER_ROWS} >= {int(min_rows)} AND {_q(value)} > {DRIVER_MEDIAN} * "
+        f"CAST({float(factor)!r} AS DOUBLE), false)"
     )
 
 
@@ -124,19 +111,23 @@ def safety_car_flag(
     index: str = COPY_INDEX,
     factor: float = lookups.SAFETY_CAR_FACTOR,
 ) -> Column:
-    """Lap slower than ``factor`` times the median of its centred five-row frame; never NULL."""
-    v, j = F.col(value), F.col(index)
-    left = F.least(j, F.lit(2))
-    right = F.least(F.col(weight) - j - 1, F.lit(2))
-    a = F.when(left >= 2, v).when(left == 1, F.col("_l1")).otherwise(F.col("_l2"))
-    b = F.when(left >= 1, v).otherwise(F.col("_l1"))
-    d = F.when(right >= 1, v).otherwise(F.col("_r1"))
-    e = F.when(right >= 2, v).when(right == 1, F.col("_r1")).otherwise(F.col("_r2"))
+    """Lap slower than ``factor`` times the median of its centred five-row frame; never NULL.
+
+    Frame slots two and one before the copy hold its own value when the copy
+    has that many copies before it in its run, else the values before the
+    run; the slots after it likewise.
+    """
+    v, j, w = _q(value), _q(index), _q(weight)
+    left = f"least({j}, 2)"
+    right = f"least({w} - {j} - 1, 2)"
+    a = f"CASE WHEN {left} >= 2 THEN {v} WHEN {left} = 1 THEN _l1 ELSE _l2 END"
+    b = f"CASE WHEN {left} >= 1 THEN {v} ELSE _l1 END"
+    d = f"CASE WHEN {right} >= 1 THEN {v} ELSE _r1 END"
+    e = f"CASE WHEN {right} >= 2 THEN {v} WHEN {right} = 1 THEN _r1 ELSE _r2 END"
     frame = [a, b, v, d, e]
-    complete = F.lit(True)
-    for x in frame:
-        complete = complete & x.isNotNull()
-    median5 = F.element_at(F.sort_array(F.array(*frame)), 3)
-    return F.coalesce(
-        F.col("Driver").isNotNull() & complete & (v > median5 * F.lit(factor)), F.lit(False)
+    complete = " AND ".join(f"({x}) IS NOT NULL" for x in frame)
+    median5 = f"element_at(sort_array(array({', '.join(frame)})), 3)"
+    return F.expr(
+        f"coalesce(Driver IS NOT NULL AND {complete} AND {v} > {median5} * "
+        f"CAST({float(factor)!r} AS DOUBLE), false)"
     )

@@ -14,12 +14,10 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from lapforge import schemas
-from lapforge.functions import nan_to_null
 
 MALFORMED = "_malformed"
 TEXT_FORMATS = ("csv", "json")
@@ -64,33 +62,34 @@ def conform(
         raise MissingColumnsError(f"{source} lacks required columns: {', '.join(missing)}")
 
     declared = {f.name: f.dataType for f in schema.fields}
-    bad_flags: list[Column] = []
-    out: list[Column] = []
+    current = {f.name: f.dataType for f in df.schema.fields}
+    bad_flags: list[str] = []
+    out: list[str] = []
     for name in df.columns:
         dtype = declared.get(name)
-        c = F.col(name)
+        c = f"`{name}`"
         if dtype is None:
             out.append(c)
             continue
+        ddl = dtype.simpleString()
         if text:
-            raw = c.cast("string")
-            typed = raw.try_cast(dtype) if not isinstance(dtype, T.StringType) else raw
-            if not isinstance(dtype, T.StringType):
-                bad_flags.append(raw.isNotNull() & typed.isNull())
+            raw = f"CAST({c} AS STRING)"
+            if isinstance(dtype, T.StringType):
+                typed = raw
+            else:
+                typed = f"try_cast({raw} AS {ddl})"
+                bad_flags.append(f"coalesce({raw} IS NOT NULL AND {typed} IS NULL, false)")
         else:
-            typed = c if df.schema[name].dataType == dtype else c.cast(dtype)
+            typed = c if current[name] == dtype else f"CAST({c} AS {ddl})"
         if isinstance(dtype, T.DoubleType):
-            typed = nan_to_null(typed)
-        out.append(typed.alias(name))
+            typed = f"nanvl({typed}, CAST(NULL AS DOUBLE))"
+        out.append(f"{typed} AS {c}")
     for f in schema.fields:
         if f.name not in present:
-            out.append(F.lit(None).cast(f.dataType).alias(f.name))
+            out.append(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`")
     if text:
-        flag = F.lit(False)
-        for b in bad_flags:
-            flag = flag | F.coalesce(b, F.lit(False))
-        out.append(flag.alias(MALFORMED))
-    return df.select(*out)
+        out.append(f"({' OR '.join(bad_flags) or 'false'}) AS {MALFORMED}")
+    return df.selectExpr(*out)
 
 
 def read_schedule(

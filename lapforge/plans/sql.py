@@ -53,3 +53,37 @@ def scheduled_query(select_sql: str) -> str:
 def scanned_query(select_sql: str) -> str:
     """A statement over ``l``, the lap records with NaN read as NULL."""
     return f"WITH l AS (\n{SCANNED_LAPS_SQL}\n)\n{select_sql.strip()}\n"
+
+
+def _tracks_cte() -> str:
+    from lapforge.lookups import track_names
+
+    rows = ", ".join(f"('{name}', '{track}')" for name, track in track_names().items())
+    return f"tracks(name, track_id) AS (VALUES {rows})"
+
+
+def track_id_sql(column: str) -> str:
+    """DuckDB expression of the track id of an event-name column (needs ``tracks``)."""
+    return (
+        f"coalesce((SELECT t.track_id FROM tracks t WHERE t.name = {column}), "
+        f"trim(replace(replace(lower({column}), ' grand prix', ''), ' ', '_'), '_'))"
+    )
+
+
+TRACK_ID_SQL = f"""
+WITH {_tracks_cte()}
+SELECT event_name, {track_id_sql('n.event_name')} AS track_id
+FROM (SELECT DISTINCT event_name FROM lap_timing) n
+"""
+
+EVENT_NAME_VARIANTS_SQL = f"""
+WITH {_tracks_cte()},
+names AS (SELECT event_name AS name FROM lap_timing UNION SELECT EventName FROM event_schedule),
+named AS (SELECT name, {track_id_sql('names.name')} AS track_id FROM names),
+lap_rows AS (SELECT event_name AS name, count(*) AS n FROM lap_timing GROUP BY 1),
+listed AS (SELECT DISTINCT EventName AS name FROM event_schedule)
+SELECT named.track_id, list_sort(list(named.name)) AS names,
+    CAST(coalesce(sum(lap_rows.n), 0) AS BIGINT) AS lap_rows, count(listed.name) AS in_schedule
+FROM named LEFT JOIN lap_rows USING (name) LEFT JOIN listed USING (name)
+GROUP BY named.track_id HAVING count(*) >= 2
+"""

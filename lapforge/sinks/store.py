@@ -32,7 +32,12 @@ def write_laps_parquet(laps: DataFrame, path: str, seasons: Iterable[int] | None
     ``laps`` disappear. With ``seasons`` only those season partitions are
     replaced and every other partition stays as it was.
     """
-    writer = laps.select(*ENRICHED_COLUMNS).write.mode("overwrite").option("compression", "snappy")
+    # Lap order inside each file keeps row-group statistics tight for readers
+    # that filter on event, session or driver.
+    ordered = laps.select(*ENRICHED_COLUMNS).sortWithinPartitions(
+        "season", "event_name", "session_type", "Driver", "LapNumber"
+    )
+    writer = ordered.write.mode("overwrite").option("compression", "snappy")
     if seasons is None:
         writer = writer.option("partitionOverwriteMode", "static")
     else:

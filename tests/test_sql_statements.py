@@ -10,7 +10,12 @@ from conftest import duck_for
 
 from lapforge.jobs import ingest
 from lapforge.plans import analytics, enrich, quality, reports, steps
-from lapforge.plans.sql import ENRICHED_LAPS_SQL, ENRICHED_QUALIFYING_LAPS_SQL
+from lapforge.plans.sql import (
+    ENRICHED_LAPS_SQL,
+    ENRICHED_QUALIFYING_LAPS_SQL,
+    EVENT_NAME_VARIANTS_SQL,
+    TRACK_ID_SQL,
+)
 
 PAIRS = {
     "enriched_laps": (enrich.run_enriched_laps, ENRICHED_LAPS_SQL),
@@ -63,6 +68,8 @@ PAIRS = {
     "session_status": (quality.run_session_status, quality.SESSION_STATUS_SQL),
     "parquet_roundtrip": (ingest.run_parquet_roundtrip, ENRICHED_LAPS_SQL),
     "table_roundtrip": (ingest.run_table_roundtrip, ENRICHED_LAPS_SQL),
+    "track_id": (steps.run_track_id, TRACK_ID_SQL),
+    "event_name_variants": (quality.run_event_name_variants, EVENT_NAME_VARIANTS_SQL),
 }
 
 

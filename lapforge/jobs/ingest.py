@@ -106,8 +106,9 @@ def season_ingest(
     """Select seasons and conventional weekends, enrich race laps, publish.
 
     Publishes the lap folder (Snappy Parquet by season, replacing earlier
-    output), the catalog table ``laps`` over it, the ``circuits`` table and
-    the ``race_summary`` view. Writes nothing when no lap survives. A run with
+    output), the catalog table ``laps`` over it, the ``circuits`` table (its
+    Parquet beside the lap folder, suffixed ``_circuits``) and the
+    ``race_summary`` view. Writes nothing when no lap survives. A run with
     the same ``output_path``, ``seasons`` and ``run_id`` resumes from its
     progress log; ``on_step`` is called after each recorded step.
     """
@@ -153,7 +154,7 @@ def season_ingest(
         if database:
             spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
         table = replace_laps_table(spark, output_path, "laps", database)
-        write_circuits_table(spark, "circuits", database)
+        write_circuits_table(spark, output_path.rstrip("/") + "_circuits", "circuits", database)
         create_race_summary_view(spark, "race_summary", "laps", database)
         step("catalog")
     else:

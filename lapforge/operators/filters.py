@@ -45,7 +45,8 @@ def scheduled_laps(
     session_type: str = lookups.RACE_SESSION,
     seasons: Iterable[int] | None = None,
 ) -> DataFrame:
-    """Lap records of one session type whose weekend is a conventional calendar entry.
+    """Records (laps, or weather samples) of one session type whose weekend is a
+    conventional calendar entry.
 
     A left-semi join never multiplies laps, whatever the calendar repeats. The
     calendar side is small next to the laps; Spark broadcasts it when its

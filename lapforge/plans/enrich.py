@@ -37,7 +37,7 @@ from lapforge.functions import (
 from lapforge.operators import asof, windows
 from lapforge.operators.circuits import attach_circuits
 from lapforge.operators.copies import COPIES, COPY_INDEX, collapse_copies, expand_copies
-from lapforge.operators.filters import scheduled_laps, season_filter
+from lapforge.operators.filters import scheduled_laps
 from lapforge.schemas import ENRICHED_COLUMNS, LAP_DURATIONS, SESSION_KEY
 from lapforge.sources import MALFORMED, read_inputs
 
@@ -118,7 +118,8 @@ def enrich_laps(
     session type only.
     """
     selected = scheduled_laps(laps, schedule, session_type, seasons)
-    wx = season_filter(weather, seasons, session_type)
+    # Weather only of sessions that can meet a selected lap.
+    wx = scheduled_laps(weather, schedule, session_type, seasons)
     return enrich_selected(
         selected,
         wx,

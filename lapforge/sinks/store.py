@@ -13,7 +13,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from lapforge.operators.circuits import circuits_frame
+from lapforge.operators.circuits import CIRCUITS_SCHEMA, circuits_frame
 from lapforge.schemas import ENRICHED_COLUMNS, ENRICHED_SCHEMA
 
 
@@ -79,13 +79,17 @@ def read_laps_table(spark: SparkSession, name: str = "laps", database: str | Non
 
 def write_circuits_table(
     spark: SparkSession,
+    path: str,
     name: str = "circuits",
     database: str | None = None,
     rows: list[tuple[str, int, float]] | None = None,
 ) -> str:
-    """Replace the circuits dimension table: every listed track, raced or not."""
+    """Replace the circuits dimension (every listed track, raced or not) as
+    Parquet at ``path`` and point the catalog table at it."""
+    circuits_frame(spark, rows).coalesce(1).write.mode("overwrite").parquet(path)
     table = qualified(name, database)
-    circuits_frame(spark, rows).write.mode("overwrite").format("parquet").saveAsTable(table)
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    spark.sql(f"CREATE TABLE {table} ({_ddl(CIRCUITS_SCHEMA)}) USING parquet LOCATION '{path}'")
     return table
 
 

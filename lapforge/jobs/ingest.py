@@ -101,6 +101,7 @@ def season_ingest(
     database: str | None = None,
     run_id: str | None = None,
     work_dir: str | None = None,
+    quarantine_path: str | None = None,
     on_step: Callable[[str], None] | None = None,
 ) -> IngestResult:
     """Select seasons and conventional weekends, enrich race laps, publish.
@@ -110,7 +111,9 @@ def season_ingest(
     Parquet beside the lap folder, suffixed ``_circuits``) and the
     ``race_summary`` view. Writes nothing when no lap survives. A run with
     the same ``output_path``, ``seasons`` and ``run_id`` resumes from its
-    progress log; ``on_step`` is called after each recorded step.
+    progress log; ``on_step`` is called after each recorded step. With
+    ``quarantine_path``, every landed lap row left out is written there with
+    the reason, apart from the lap table.
     """
     seasons = sorted({int(s) for s in seasons}) if seasons is not None else None
     work = work_dir or f"{checkpoint_root(spark)}/lapforge/ingest/{run_key(output_path, seasons, run_id)}"
@@ -149,6 +152,12 @@ def season_ingest(
             write_laps_parquet(part, output_path, seasons=[season])
         step(key)
 
+    if quarantine_path and "quarantine" not in done:
+        from lapforge.plans.quality import dropped_laps, write_quarantine
+
+        write_quarantine(dropped_laps(laps, schedule), quarantine_path)
+        step("quarantine")
+
     table = None
     if "catalog" not in done:
         if database:

@@ -51,7 +51,10 @@ def weather_steps(
     """
     measures = list(measures)
     key = list(SESSION_KEY)
-    cols = [*key, clock, order, *measures, *([sample_id] if sample_id else [])]
+    # File position decides between samples; a source without it falls back
+    # to clock order.
+    position = F.coalesce(F.col(order), F.col(clock)).alias(order)
+    cols = [*key, F.col(clock), position, *measures, *([sample_id] if sample_id else [])]
     src = weather.select(*cols).repartition(*key)
     if sample_id:
         src = collapse_copies(src).drop("_copies", sample_id)

@@ -16,6 +16,7 @@ from lapforge.operators.filters import selected_weekends
 from lapforge.plans.enrich import enrich_laps, enriched_from_folder, invalid_sessions
 from lapforge.plans.sql import enriched_query, scanned_query
 from lapforge.schemas import SESSION_KEY, WEATHER_MEASURES
+from lapforge.session import scratch_path
 from lapforge.sources import read_inputs, read_laps, read_schedule, read_weather, table_path
 
 K = list(SESSION_KEY)
@@ -340,10 +341,24 @@ LEFT JOIN k USING (season, event_name, session_type)
 )
 
 
+def write_quarantine(dropped: DataFrame, path: str) -> str:
+    """Write dropped lap rows apart from the lap table, one folder per reason."""
+    dropped.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("reason").parquet(path)
+    return path
+
+
+def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.parquet(path).select(
+        "lap_seq", *K, "Driver", "LapNumber", "LapTime", "reason"
+    )
+
+
 def run_dropped_laps_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Lap rows the enrichment leaves out, with the first reason."""
+    """Lap rows the enrichment leaves out, with the first reason, written to a
+    quarantine folder and read back from it."""
     schedule, laps, _ = read_inputs(spark, folder)
-    return dropped_laps(laps, schedule)
+    path = write_quarantine(dropped_laps(laps, schedule), scratch_path(spark, "quarantine"))
+    return read_quarantine(spark, path)
 
 
 def run_duplicate_lap_records(spark: SparkSession, folder: str) -> DataFrame:

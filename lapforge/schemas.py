@@ -98,14 +98,7 @@ WEATHER_SCHEMA = T.StructType(
         T.StructField("WindSpeed", T.DoubleType()),
     ]
 )
-WEATHER_REQUIRED = ("season", "event_name", "session_type", "wx_seq", "Time")
-WEATHER_OPTIONAL = {
-    "AirTemp": T.DoubleType(),
-    "TrackTemp": T.DoubleType(),
-    "Humidity": T.DoubleType(),
-    "WindSpeed": T.DoubleType(),
-    "Rainfall": T.BooleanType(),
-}
+WEATHER_REQUIRED = ("season", "event_name", "session_type", "Time")
 
 # Columns the enrichment adds, in the order they follow the lap columns.
 ENRICHED_ADDED = T.StructType(

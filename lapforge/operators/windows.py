@@ -19,7 +19,7 @@ and the windows count those rows as the expanded table would.
 
 Windows are partitioned by session and driver, never by session alone: an
 event with an open entry list spreads over as many tasks as it has drivers.
-Rows without a driver take no part in any window; a salt spreads them too.
+Rows without a driver take no part in any window; each is its own group.
 """
 
 from __future__ import annotations
@@ -48,16 +48,14 @@ def _q(name: str) -> str:
     return f"`{name}`"
 
 
-def driver_windows(
-    records: DataFrame, value: str = VALUE, weight: str = COPIES, null_driver_groups: int = 64
-) -> DataFrame:
+def driver_windows(records: DataFrame, value: str = VALUE, weight: str = COPIES) -> DataFrame:
     """Add stint position, driver statistics and neighbour values to collapsed records.
 
     ``records`` needs the session key, Driver, Stint, LapNumber (INT), lap_seq,
     the lap time in seconds under ``value`` and the copy count under ``weight``.
-    Rows without a driver get NULL window columns; they are spread over
-    ``null_driver_groups`` groups by record id so that a session with many
-    untracked cars does not become one task.
+    Rows without a driver get NULL window columns; each forms its own window
+    group (keyed by its record id), so untracked cars never pile up in one
+    group or task however many there are.
     """
     v, w = _q(value), _q(weight)
     key = ", ".join(SESSION_KEY)
@@ -68,7 +66,7 @@ def driver_windows(
         f"(PARTITION BY {key}, Driver, {SALT}, Stint ORDER BY {order} "
         "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
     )
-    salt = f"CASE WHEN Driver IS NULL THEN CAST(pmod(xxhash64(lap_seq), {int(null_driver_groups)}) AS INT) ELSE 0 END"
+    salt = "CASE WHEN Driver IS NULL THEN lap_seq ELSE CAST(0 AS BIGINT) END"
     with_salt = records.selectExpr("*", f"{salt} AS {SALT}")
     windowed = with_salt.selectExpr(
         "*",

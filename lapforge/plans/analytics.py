@@ -110,22 +110,19 @@ def fastest_lap_per_session(enriched: DataFrame) -> DataFrame:
     """Fastest lap of each session with its driver(s), ties kept, copies once.
 
     Drivers' bests are reduced first (one row per session and driver); only
-    that small table is ranked per session, then joined back to find the laps.
+    that small table is ranked per session, and the winning laps are found by
+    an equi-join on (session, driver, lap time).
     """
     timed = enriched.where(F.col("Driver").isNotNull() & F.col("LapTime").isNotNull())
-    best = timed.groupBy(*K, "Driver").agg(F.min("LapTime").alias("_best"))
-    session_best = F.min("_best").over(Window.partitionBy(*K))
+    best = timed.groupBy(*K, "Driver").agg(F.min("LapTime").alias("LapTime"))
     winners = (
-        best.withColumn("_session_best", session_best)
-        .where(F.col("_best") == F.col("_session_best"))
-        .select(*K, "Driver")
+        best.withColumn("_session_best", F.min("LapTime").over(Window.partitionBy(*K)))
+        .where(F.col("LapTime") == F.col("_session_best"))
+        .select(*K, "Driver", "LapTime")
     )
-    laps = timed.join(winners, [*K, "Driver"], "left_semi")
-    fastest = laps.withColumn("_min", F.min("LapTime").over(Window.partitionBy(*K, "Driver")))
-    return (
-        fastest.where(F.col("LapTime") == F.col("_min"))
-        .groupBy(*K, "Driver", "LapNumber")
-        .agg(F.min("LapTime").alias("LapTime"), F.min("compound_normalized").alias("compound_normalized"))
+    laps = timed.join(winners, [*K, "Driver", "LapTime"], "left_semi")
+    return laps.groupBy(*K, "Driver", "LapNumber").agg(
+        F.min("LapTime").alias("LapTime"), F.min("compound_normalized").alias("compound_normalized")
     )
 
 
@@ -142,13 +139,14 @@ GROUP BY ALL
 )
 
 
-def top_laps_per_track(enriched: DataFrame, k: int = 10, buckets: int = 64) -> DataFrame:
+def top_laps_per_track(enriched: DataFrame, k: int = 10, buckets: int = 4096) -> DataFrame:
     """The k fastest distinct lap records per track, ties at the cut included.
 
     A record ranked within k at its track is also ranked within k inside any
     subset holding it, so ranking first inside (track, hash bucket of record)
     keeps every answer while bounding the rows the final per-track ranking sees
-    to k times the bucket count plus ties.
+    to k times the bucket count plus ties. Many buckets keep the first ranking
+    small even for a track that holds a large share of all laps.
     """
     cols = ["track_id", "lap_seq", "season", "event_name", "Driver", "LapNumber", "LapTime"]
     records = enriched.where(F.col("LapTime").isNotNull()).groupBy(*cols).agg(F.lit(1).alias("_one"))

@@ -48,11 +48,55 @@ def _q(name: str) -> str:
     return f"`{name}`"
 
 
-def driver_windows(records: DataFrame, value: str = VALUE, weight: str = COPIES) -> DataFrame:
+# A (session, driver) sequence longer than this many rows is split into
+# chunks; each chunk spans this many consecutive record ids at one lap number.
+HOT_SEQUENCE_ROWS = 2_000_000
+CHUNK_SPAN = 1 << 16
+
+OUT_COLUMNS = (DRIVER_ROWS, DRIVER_MEDIAN, "_l2", "_l1", "_r1", "_r2", STINT_FIRST)
+
+
+def driver_windows(
+    records: DataFrame,
+    value: str = VALUE,
+    weight: str = COPIES,
+    *,
+    hot_rows: int | None = HOT_SEQUENCE_ROWS,
+    chunk_span: int = CHUNK_SPAN,
+) -> DataFrame:
     """Add stint position, driver statistics and neighbour values to collapsed records.
 
     ``records`` needs the session key, Driver, Stint, LapNumber (INT), lap_seq,
     the lap time in seconds under ``value`` and the copy count under ``weight``.
+
+    Sequences of up to ``hot_rows`` rows run as one window group each. Longer
+    ones (a driver code shared by many cars, say) are cut into bounded chunks
+    and stitched back exactly (see ``chunked_windows``), so no group is ever
+    gathered on one task. The hot sequences are found by a partial count; there
+    can be at most (all rows / ``hot_rows``) of them, which bounds the
+    broadcast list. ``hot_rows=None`` turns the split off.
+    """
+    if hot_rows is None:
+        return whole_sequence_windows(records, value, weight)
+    key = [*SESSION_KEY, "Driver"]
+    hot = (
+        records.where(F.col("Driver").isNotNull())
+        .groupBy(*key)
+        .agg(F.sum(weight).alias("_rows"))
+        .where(F.col("_rows") > F.lit(int(hot_rows)))
+        .select(*key)
+    )
+    hot = F.broadcast(hot)
+    regular = records.join(hot, key, "left_anti")
+    long_runs = records.join(hot, key, "left_semi")
+    return whole_sequence_windows(regular, value, weight).unionByName(
+        chunked_windows(long_runs, value, weight, chunk_span)
+    )
+
+
+def whole_sequence_windows(records: DataFrame, value: str = VALUE, weight: str = COPIES) -> DataFrame:
+    """The lap windows with one window group per (session, driver).
+
     Rows without a driver get NULL window columns; each forms its own window
     group (keyed by its record id), so untracked cars never pile up in one
     group or task however many there are.
@@ -86,6 +130,107 @@ def driver_windows(records: DataFrame, value: str = VALUE, weight: str = COPIES)
     ).drop(SALT)
 
 
+def chunked_windows(
+    records: DataFrame, value: str = VALUE, weight: str = COPIES, chunk_span: int = CHUNK_SPAN
+) -> DataFrame:
+    """The lap windows of driver sequences too long for one group, computed exactly.
+
+    Lap order is (lap number, nulls last; record id), so cutting a sequence
+    into chunks of one lap number and ``chunk_span`` consecutive record ids
+    keeps each chunk a contiguous piece of that order with at most
+    ``chunk_span`` records. Windows run inside chunks; a small table of one
+    row per chunk carries each chunk's row offset and the two rows on either
+    side of it (two chunks back or ahead when a neighbour holds one row), and
+    the driver median comes from a partially aggregated weighted percentile.
+    """
+    v, w = _q(value), _q(weight)
+    group = [*SESSION_KEY, "Driver"]
+    g = ", ".join(group)
+    chunk = ["_cn", "_cl", "_cs"]
+    c = ", ".join(chunk)
+    order = "LapNumber ASC NULLS LAST, lap_seq ASC"
+    in_chunk = f"PARTITION BY {g}, {c} ORDER BY {order}"
+    upto = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
+
+    keyed = records.selectExpr(
+        "*",
+        "LapNumber IS NULL AS _cn",
+        "coalesce(LapNumber, 0) AS _cl",
+        f"floor(lap_seq / {int(chunk_span)}) AS _cs",
+    )
+    local = keyed.selectExpr(
+        "*",
+        f"sum({w}) OVER ({in_chunk} {upto}) AS _cum",
+        f"row_number() OVER ({in_chunk}) AS _rn",
+        f"count(1) OVER (PARTITION BY {g}, {c}) AS _cnt",
+        f"lag({v}, 1) OVER ({in_chunk}) AS _pv1",
+        f"lag({w}, 1) OVER ({in_chunk}) AS _pw1",
+        f"lag({v}, 2) OVER ({in_chunk}) AS _pv2",
+        f"lead({v}, 1) OVER ({in_chunk}) AS _nv1",
+        f"lead({w}, 1) OVER ({in_chunk}) AS _nw1",
+        f"lead({v}, 2) OVER ({in_chunk}) AS _nv2",
+    ).selectExpr(
+        "*", f"sum({w}) OVER (PARTITION BY {g}, {c}, Stint ORDER BY {order} {upto}) AS _scum"
+    )
+
+    per_chunk = local.groupBy(*group, *chunk).agg(
+        F.sum(weight).alias("_n"),
+        F.expr(f"max(CASE WHEN _rn = 1 THEN {v} END)").alias("_f1v"),
+        F.expr(f"max(CASE WHEN _rn = 1 THEN {w} END)").alias("_f1w"),
+        F.expr(f"max(CASE WHEN _rn = 2 THEN {v} END)").alias("_f2v"),
+        F.expr(f"max(CASE WHEN _rn = _cnt THEN {v} END)").alias("_e1v"),
+        F.expr(f"max(CASE WHEN _rn = _cnt THEN {w} END)").alias("_e1w"),
+        F.expr(f"max(CASE WHEN _rn = _cnt - 1 THEN {v} END)").alias("_e2v"),
+    )
+    across = f"PARTITION BY {g} ORDER BY {c}"
+    first2 = "CASE WHEN _f1w >= 2 THEN _f1v ELSE _f2v END"
+    last2 = "CASE WHEN _e1w >= 2 THEN _e1v ELSE _e2v END"
+    chunks = per_chunk.selectExpr(
+        *group,
+        *chunk,
+        f"coalesce(sum(_n) OVER ({across} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS _off",
+        f"sum(_n) OVER (PARTITION BY {g}) AS {DRIVER_ROWS}",
+        f"lag(_e1v, 1) OVER ({across}) AS _hl1",
+        f"CASE WHEN lag(_n, 1) OVER ({across}) >= 2 THEN lag({last2}, 1) OVER ({across}) "
+        f"ELSE lag(_e1v, 2) OVER ({across}) END AS _hl2",
+        f"lead(_f1v, 1) OVER ({across}) AS _hr1",
+        f"CASE WHEN lead(_n, 1) OVER ({across}) >= 2 THEN lead({first2}, 1) OVER ({across}) "
+        f"ELSE lead(_f1v, 2) OVER ({across}) END AS _hr2",
+    )
+    stints = (
+        local.where(F.col("Stint").isNotNull())
+        .groupBy(*group, "Stint", *chunk)
+        .agg(F.sum(weight).alias("_sn"))
+        .selectExpr(
+            *group,
+            "Stint",
+            *chunk,
+            f"coalesce(sum(_sn) OVER (PARTITION BY {g}, Stint ORDER BY {c} "
+            "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS _soff",
+        )
+    )
+    medians = records.groupBy(*group).agg(
+        F.expr(f"percentile({v}, 0.5, {w})").alias(DRIVER_MEDIAN)
+    )
+    joined = (
+        local.join(chunks, [*group, *chunk])
+        .join(stints, [*group, "Stint", *chunk], "left")
+        .join(medians, group)
+    )
+    return joined.selectExpr(
+        *[f"`{col}`" for col in records.columns],
+        DRIVER_ROWS,
+        DRIVER_MEDIAN,
+        f"CASE WHEN _rn > 1 THEN (CASE WHEN _pw1 >= 2 THEN _pv1 WHEN _rn > 2 THEN _pv2 ELSE _hl1 END) "
+        "ELSE _hl2 END AS _l2",
+        "CASE WHEN _rn > 1 THEN _pv1 ELSE _hl1 END AS _l1",
+        "CASE WHEN _rn < _cnt THEN _nv1 ELSE _hr1 END AS _r1",
+        "CASE WHEN _rn < _cnt THEN (CASE WHEN _nw1 >= 2 THEN _nv1 WHEN _rn < _cnt - 1 THEN _nv2 "
+        "ELSE _hr1 END) ELSE _hr2 END AS _r2",
+        f"CASE WHEN Stint IS NOT NULL THEN _soff + _scum - {w} + 1 END AS {STINT_FIRST}",
+    )
+
+
 def stint_lap(index: str = COPY_INDEX) -> Column:
     """Lap within the stint of one copy; NULL when Driver or Stint is NULL."""
     return (F.col(STINT_FIRST) + F.col(index)).cast("long")

@@ -51,8 +51,31 @@ def invalid_sessions(laps: DataFrame) -> DataFrame:
     return laps.where(bad).select(*SESSION_KEY).distinct()
 
 
-def flag_records(selected: DataFrame) -> DataFrame:
-    """Collapsed, typed records of selected laps with all window results attached."""
+def has_long_sequences(selected: DataFrame, hot_rows: int) -> bool:
+    """Whether some (session, driver) holds more than ``hot_rows`` lap rows.
+
+    One pass over four columns with a map-side partial count; it decides
+    whether the enrichment plan needs its split path for long sequences.
+    """
+    counts = (
+        selected.where(F.col("Driver").isNotNull())
+        .groupBy(*SESSION_KEY, "Driver")
+        .count()
+        .where(F.col("count") > F.lit(int(hot_rows)))
+    )
+    return not counts.isEmpty()
+
+
+def flag_records(
+    selected: DataFrame,
+    hot_rows: int | None = windows.HOT_SEQUENCE_ROWS,
+    chunk_span: int = windows.CHUNK_SPAN,
+) -> DataFrame:
+    """Collapsed, typed records of selected laps with all window results attached.
+
+    Sequences longer than ``hot_rows`` rows take the chunked window path
+    (``windows.driver_windows``); when none exists the plan has no such branch.
+    """
     records = collapse_copies(selected.drop(MALFORMED) if MALFORMED in selected.columns else selected)
     records = records.withColumns(
         {
@@ -61,7 +84,9 @@ def flag_records(selected: DataFrame) -> DataFrame:
             windows.VALUE: ns_to_seconds("LapTime"),
         }
     )
-    return windows.driver_windows(records)
+    if hot_rows is not None and has_long_sequences(selected, hot_rows):
+        return windows.driver_windows(records, hot_rows=hot_rows, chunk_span=chunk_span)
+    return windows.whole_sequence_windows(records)
 
 
 def enrich_selected(
@@ -131,11 +156,11 @@ def enrich_laps(
 
 
 def scheduled_records(
-    laps: DataFrame, schedule: DataFrame, session_type: str = lookups.RACE_SESSION
+    laps: DataFrame, schedule: DataFrame, session_type: str = lookups.RACE_SESSION, **window_options
 ) -> DataFrame:
     """Selected laps before the lap-time filter, one row per landed row, with
     ``stint_lap``, ``is_safety_car`` and ``is_outlier`` as the enrichment computes them."""
-    flagged = flag_records(scheduled_laps(laps, schedule, session_type))
+    flagged = flag_records(scheduled_laps(laps, schedule, session_type), **window_options)
     copies = expand_copies(flagged)
     return copies.withColumns(
         {

@@ -129,3 +129,38 @@ def test_order_and_partitioning_do_not_matter(spark):
     assert sorted(base.collect()) == sorted(
         again.select("lap_seq", "stint_lap", "is_safety_car", "is_outlier").collect()
     )
+
+
+@pytest.mark.parametrize("span", [1, 2, 3, 1000])
+def test_chunked_sequences_match_whole_sequences(spark, data_dir, span):
+    from lapforge.sources import read_inputs
+
+    cal, lp, _ = read_inputs(spark, f"{data_dir}/odd")
+    cols = ["lap_seq", "stint_lap", "is_safety_car", "is_outlier"]
+    whole = scheduled_records(lp, cal, hot_rows=None).select(*cols).collect()
+    chunked = scheduled_records(lp, cal, hot_rows=0, chunk_span=span).select(*cols).collect()
+    def key(r):
+        return (r[0], -1 if r[1] is None else r[1], r[2], r[3])
+
+    assert sorted(map(tuple, whole), key=key) == sorted(map(tuple, chunked), key=key)
+
+
+@pytest.mark.parametrize("seed", range(4))
+def test_chunked_windows_match_brute_force(spark, seed):
+    rnd = random.Random(100 + seed)
+    records = []
+    for i in range(rnd.randint(1, 16)):
+        t = rnd.choice([None, 90.0, 91.0, 110.0, 130.0, 200.0])
+        ln = rnd.choice([float(rnd.randint(1, 4))] * 5 + [None])
+        st = rnd.choice([1.0, 2.0, None])
+        records.append((ln, i + 1, st, t, rnd.choice([1, 1, 2, 3])))
+    rows = []
+    for ln, seq, st, t, w in records:
+        rows.extend([{"lap_seq": seq, "LapNumber": ln, "Stint": st, "LapTime": t}] * w)
+    df = scheduled_records(laps(spark, rows), schedule(spark, [(2024, "Monaco Grand Prix", "conventional")]), hot_rows=0, chunk_span=2)
+    got = sorted(
+        ((r.lap_seq, r.stint_lap, r.is_safety_car, r.is_outlier) for r in df.collect()),
+        key=lambda r: (r[0], r[1] if r[1] is not None else -1, r[2], r[3]),
+    )
+    expected = brute_force([(ln, seq, None if st is None else int(st), t, w) for ln, seq, st, t, w in records])
+    assert got == expected

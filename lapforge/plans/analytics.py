@@ -616,9 +616,9 @@ FROM b
 """
 
 
-def _enriched(f):
+def _enriched(f, lap_columns=()):
     def run(spark: SparkSession, folder: str) -> DataFrame:
-        return f(enriched_from_folder(spark, folder))
+        return f(enriched_from_folder(spark, folder, lap_columns=lap_columns))
 
     run.__name__ = f"run_{f.__name__}"
     run.__doc__ = f"{f.__doc__}\n\nComputed from the enriched race laps of a landing folder."
@@ -630,10 +630,12 @@ run_stint_summary = _enriched(stint_summary)
 run_tyre_degradation_curve = _enriched(tyre_degradation_curve)
 run_fastest_lap_per_session = _enriched(fastest_lap_per_session)
 run_top_laps_per_track = _enriched(top_laps_per_track)
-run_theoretical_best_lap = _enriched(theoretical_best_lap)
+run_theoretical_best_lap = _enriched(
+    theoretical_best_lap, lap_columns=("Sector1Time", "Sector2Time", "Sector3Time")
+)
 run_rain_pace_split = _enriched(rain_pace_split)
 run_driver_consistency = _enriched(driver_consistency)
-run_team_pace_gap = _enriched(team_pace_gap)
+run_team_pace_gap = _enriched(team_pace_gap, lap_columns=("Team",))
 run_track_pace_by_season = _enriched(track_pace_by_season)
 run_safety_car_lap_counts = _enriched(safety_car_lap_counts)
 run_driver_season_summary = _enriched(driver_season_summary)

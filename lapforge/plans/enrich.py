@@ -89,16 +89,50 @@ def flag_records(
     return windows.whole_sequence_windows(records)
 
 
+# Landed lap columns the enrichment itself reads.
+ENRICH_INPUTS = (
+    "lap_seq",
+    "season",
+    "event_name",
+    "session_type",
+    "Driver",
+    "LapNumber",
+    "Stint",
+    "Compound",
+    "LapTime",
+    "Time",
+)
+
+
+def _carry(selected: DataFrame, lap_columns: Iterable[str] | None) -> DataFrame:
+    """Keep the enrichment's inputs plus ``lap_columns`` (None: every column).
+
+    Copies are collapsed by grouping on every carried column, which Catalyst
+    cannot prune afterwards, so naming the columns a report needs is what
+    keeps the scan from reading the rest.
+    """
+    if lap_columns is None:
+        return selected
+    wanted = set(ENRICH_INPUTS) | set(lap_columns) | {MALFORMED}
+    return selected.select(*[c for c in selected.columns if c in wanted])
+
+
 def enrich_selected(
     selected: DataFrame,
     weather: DataFrame,
     *,
+    lap_columns: Iterable[str] | None = None,
     drop_invalid: bool = True,
     circuits: DataFrame | None = None,
     track_names: Mapping[str, str] | None = None,
     compounds: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Enrich already selected lap records (one session type, chosen weekends)."""
+    """Enrich already selected lap records (one session type, chosen weekends).
+
+    ``lap_columns`` names the landed columns to carry besides those the
+    enrichment reads (None: all of them).
+    """
+    selected = _carry(selected, lap_columns)
     flagged = flag_records(selected)
     kept = flagged.where(plausible_lap(windows.VALUE))
     kept = kept.withColumns(
@@ -121,8 +155,8 @@ def enrich_selected(
             "is_safety_car": windows.safety_car_flag(),
         }
     ).withColumn("fuel_estimate", fuel_estimate("stint_lap"))
-    out = out.withColumns({c: ns_to_seconds(c) for c in LAP_DURATIONS})
-    return out.select(*ENRICHED_COLUMNS)
+    out = out.withColumns({c: ns_to_seconds(c) for c in LAP_DURATIONS if c in out.columns})
+    return out.select(*[c for c in ENRICHED_COLUMNS if c in out.columns])
 
 
 def enrich_laps(
@@ -132,6 +166,7 @@ def enrich_laps(
     *,
     session_type: str = lookups.RACE_SESSION,
     seasons: Iterable[int] | None = None,
+    lap_columns: Iterable[str] | None = None,
     drop_invalid: bool = True,
     circuits: DataFrame | None = None,
     track_names: Mapping[str, str] | None = None,
@@ -140,7 +175,8 @@ def enrich_laps(
     """The clean enriched lap table of one session type at conventional weekends.
 
     ``seasons`` limits the seasons (None: all). Weather is read for the same
-    session type only.
+    session type only. ``lap_columns`` limits the landed columns carried
+    through (None: all), for reports that need only a few.
     """
     selected = scheduled_laps(laps, schedule, session_type, seasons)
     # Weather only of sessions that can meet a selected lap.
@@ -148,6 +184,7 @@ def enrich_laps(
     return enrich_selected(
         selected,
         wx,
+        lap_columns=lap_columns,
         drop_invalid=drop_invalid,
         circuits=circuits,
         track_names=track_names,
@@ -173,11 +210,15 @@ def scheduled_records(
 
 
 def enriched_from_folder(
-    spark: SparkSession, folder: str, session_type: str = lookups.RACE_SESSION
+    spark: SparkSession,
+    folder: str,
+    session_type: str = lookups.RACE_SESSION,
+    lap_columns: Iterable[str] | None = None,
 ) -> DataFrame:
-    """Enriched laps of every season from a landing folder of Parquet tables."""
+    """Enriched laps of every season from a landing folder of Parquet tables;
+    ``lap_columns`` as in ``enrich_laps``."""
     schedule, laps, weather = read_inputs(spark, folder)
-    return enrich_laps(laps, schedule, weather, session_type=session_type)
+    return enrich_laps(laps, schedule, weather, session_type=session_type, lap_columns=lap_columns)
 
 
 def run_enriched_laps(spark: SparkSession, folder: str) -> DataFrame:

@@ -245,7 +245,7 @@ def predict_strategies(
 
 def run_approx_lap_time_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate lap-time percentiles per track over unflagged race laps."""
-    return approx_lap_time_quantiles(enriched_from_folder(spark, folder))
+    return approx_lap_time_quantiles(enriched_from_folder(spark, folder, lap_columns=()))
 
 
 def run_approx_distinct_drivers(spark: SparkSession, folder: str) -> DataFrame:
@@ -255,21 +255,21 @@ def run_approx_distinct_drivers(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_approx_session_medians(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate median lap per race session and driver."""
-    return approx_session_medians(enriched_from_folder(spark, folder))
+    return approx_session_medians(enriched_from_folder(spark, folder, lap_columns=()))
 
 
 def run_tyre_degradation_fit(spark: SparkSession, folder: str) -> DataFrame:
     """Tyre degradation lines per track and compound."""
-    return tyre_degradation_fit(enriched_from_folder(spark, folder))
+    return tyre_degradation_fit(enriched_from_folder(spark, folder, lap_columns=()))
 
 
 def run_pace_model(spark: SparkSession, folder: str) -> DataFrame:
     """Race-relative tyre model per track and compound over all races of a landing folder."""
-    return fit_pace_model(enriched_from_folder(spark, folder))
+    return fit_pace_model(enriched_from_folder(spark, folder, lap_columns=()))
 
 
 def run_lap_time_prediction(spark: SparkSession, folder: str) -> DataFrame:
     """Race time of every race under the default pit strategies, from the pace
     model fitted on all races."""
-    enriched = enriched_from_folder(spark, folder)
+    enriched = enriched_from_folder(spark, folder, lap_columns=())
     return predict_strategies(enriched, fit_pace_model(enriched))

@@ -391,7 +391,7 @@ def run_lap_gap_report(spark: SparkSession, folder: str) -> DataFrame:
 def run_weather_gap_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per race session of the lap table, laps lacking weather."""
     schedule, laps, weather = read_inputs(spark, folder)
-    return weather_gaps(enrich_laps(laps, schedule, weather), weather)
+    return weather_gaps(enrich_laps(laps, schedule, weather, lap_columns=()), weather)
 
 
 def run_event_name_variants(spark: SparkSession, folder: str) -> DataFrame:
@@ -410,4 +410,4 @@ def run_session_lap_counts(spark: SparkSession, folder: str) -> DataFrame:
 def run_session_status(spark: SparkSession, folder: str) -> DataFrame:
     """Status of every conventional race session of the calendar."""
     schedule, laps, weather = read_inputs(spark, folder)
-    return session_status(laps, schedule, weather, enriched_from_folder(spark, folder))
+    return session_status(laps, schedule, weather, enriched_from_folder(spark, folder, lap_columns=()))

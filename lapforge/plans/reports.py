@@ -286,32 +286,32 @@ SELECT 'seasons', CAST(season AS VARCHAR), 'races', CAST(count(DISTINCT event_na
 
 
 def run_race_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return race_summary(enriched_from_folder(spark, folder))
+    return race_summary(enriched_from_folder(spark, folder, lap_columns=()))
 
 
 def run_dataset_overview(spark: SparkSession, folder: str) -> DataFrame:
-    return dataset_overview(enriched_from_folder(spark, folder))
+    return dataset_overview(enriched_from_folder(spark, folder, lap_columns=()))
 
 
 def run_quality_rates(spark: SparkSession, folder: str) -> DataFrame:
-    return quality_rates(enriched_from_folder(spark, folder))
+    return quality_rates(enriched_from_folder(spark, folder, lap_columns=()))
 
 
 def run_lap_time_stats(spark: SparkSession, folder: str) -> DataFrame:
-    return lap_time_stats(enriched_from_folder(spark, folder))
+    return lap_time_stats(enriched_from_folder(spark, folder, lap_columns=()))
 
 
 def run_compound_distribution(spark: SparkSession, folder: str) -> DataFrame:
-    return compound_distribution(enriched_from_folder(spark, folder))
+    return compound_distribution(enriched_from_folder(spark, folder, lap_columns=()))
 
 
 def run_season_breakdown(spark: SparkSession, folder: str) -> DataFrame:
-    return season_breakdown(enriched_from_folder(spark, folder))
+    return season_breakdown(enriched_from_folder(spark, folder, lap_columns=()))
 
 
 def run_clean_lap_overview(spark: SparkSession, folder: str) -> DataFrame:
-    return clean_lap_overview(enriched_from_folder(spark, folder))
+    return clean_lap_overview(enriched_from_folder(spark, folder, lap_columns=()))
 
 
 def run_validation_report(spark: SparkSession, folder: str) -> DataFrame:
-    return validation_report(enriched_from_folder(spark, folder))
+    return validation_report(enriched_from_folder(spark, folder, lap_columns=()))

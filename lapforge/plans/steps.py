@@ -193,7 +193,7 @@ WEATHER_ASOF_SQL = scheduled_query(
 
 def run_fuel_estimate(spark: SparkSession, folder: str) -> DataFrame:
     """Fuel estimate of each enriched lap with its stint position."""
-    return enriched_from_folder(spark, folder).select("lap_seq", "stint_lap", "fuel_estimate")
+    return enriched_from_folder(spark, folder, lap_columns=()).select("lap_seq", "stint_lap", "fuel_estimate")
 
 
 FUEL_ESTIMATE_SQL = enriched_query("SELECT lap_seq, stint_lap, fuel_estimate FROM e")

@@ -130,6 +130,20 @@ def whole_sequence_windows(records: DataFrame, value: str = VALUE, weight: str =
     ).drop(SALT)
 
 
+CHUNK_KEYS = ("_cn", "_cl", "_cs")
+
+
+def with_chunk_keys(records: DataFrame, chunk_span: int = CHUNK_SPAN) -> DataFrame:
+    """Chunk of each record within its lap-ordered sequence: missing lap number
+    last, then lap number, then its block of ``chunk_span`` record ids."""
+    return records.selectExpr(
+        "*",
+        "LapNumber IS NULL AS _cn",
+        "coalesce(LapNumber, 0) AS _cl",
+        f"floor(lap_seq / {int(chunk_span)}) AS _cs",
+    )
+
+
 def chunked_windows(
     records: DataFrame, value: str = VALUE, weight: str = COPIES, chunk_span: int = CHUNK_SPAN
 ) -> DataFrame:
@@ -152,12 +166,7 @@ def chunked_windows(
     in_chunk = f"PARTITION BY {g}, {c} ORDER BY {order}"
     upto = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 
-    keyed = records.selectExpr(
-        "*",
-        "LapNumber IS NULL AS _cn",
-        "coalesce(LapNumber, 0) AS _cl",
-        f"floor(lap_seq / {int(chunk_span)}) AS _cs",
-    )
+    keyed = with_chunk_keys(records, chunk_span)
     local = keyed.selectExpr(
         "*",
         f"sum({w}) OVER ({in_chunk} {upto}) AS _cum",

@@ -16,6 +16,7 @@ from lapforge import lookups
 from lapforge.functions import compound_normalized, ns_to_seconds, track_id
 from lapforge.operators.circuits import attach_circuits
 from lapforge.operators.filters import scheduled_laps, unflagged_laps
+from lapforge.operators.windows import CHUNK_KEYS, CHUNK_SPAN, HOT_SEQUENCE_ROWS, with_chunk_keys
 from lapforge.plans.enrich import enriched_from_folder
 from lapforge.plans.sql import enriched_query, scanned_query
 from lapforge.schemas import SESSION_KEY
@@ -210,10 +211,17 @@ FROM e WHERE Driver IS NOT NULL GROUP BY ALL
 )
 
 
-def pit_stops(selected: DataFrame) -> DataFrame:
+def pit_stops(
+    selected: DataFrame,
+    hot_rows: int | None = HOT_SEQUENCE_ROWS,
+    chunk_span: int = CHUNK_SPAN,
+) -> DataFrame:
     """Stint changes between consecutive distinct records of a driver's session.
 
-    ``selected`` is lap records as read (before the lap-time filter).
+    ``selected`` is lap records as read (before the lap-time filter). Driver
+    sequences longer than ``hot_rows`` records are cut into chunks as for the
+    lap windows: the record before a chunk's first one comes from a table of
+    one row per chunk, and stops are numbered from per-chunk change counts.
     """
     recs = (
         selected.where(F.col("Driver").isNotNull() & F.col("Stint").isNotNull())
@@ -227,30 +235,79 @@ def pit_stops(selected: DataFrame) -> DataFrame:
         )
         .distinct()
     )
-    order = Window.partitionBy(*K, "Driver").orderBy(F.col("LapNumber").asc_nulls_last(), "lap_seq")
-    paired = recs.select(
-        "*",
-        F.lag("Stint").over(order).alias("stint_before"),
-        F.lag("compound").over(order).alias("compound_before"),
-    ).where(F.col("stint_before").isNotNull() & (F.col("stint_before") != F.col("Stint")))
-    numbered = paired.withColumn(
-        "stop",
-        F.row_number().over(
-            Window.partitionBy(*K, "Driver").orderBy(F.col("LapNumber").asc_nulls_last(), "lap_seq")
-        ).cast("int"),
-    )
-    out = numbered.select(
+    if hot_rows is not None:
+        long_runs = (
+            recs.groupBy(*K, "Driver").count().where(F.col("count") > F.lit(int(hot_rows)))
+        )
+        if not long_runs.isEmpty():
+            hot = F.broadcast(long_runs.select(*K, "Driver"))
+            regular = recs.join(hot, [*K, "Driver"], "left_anti")
+            chunked = _chunked_stops(recs.join(hot, [*K, "Driver"], "left_semi"), chunk_span)
+            return _with_pit_loss(_whole_stops(regular).unionByName(chunked))
+    return _with_pit_loss(_whole_stops(recs))
+
+
+def _stop_columns(prev_stint: str, prev_compound: str, stop: str) -> list[str]:
+    return [
         *K,
         "Driver",
-        "stop",
-        F.col("LapNumber").alias("lap"),
-        "stint_before",
-        F.col("Stint").alias("stint_after"),
-        "compound_before",
-        F.col("compound").alias("compound_after"),
-        track_id("event_name").alias("track_id"),
-    )
-    return attach_circuits(out).drop("track_length_km", "track_id")
+        f"CAST({stop} AS INT) AS stop",
+        "LapNumber AS lap",
+        f"{prev_stint} AS stint_before",
+        "Stint AS stint_after",
+        f"{prev_compound} AS compound_before",
+        "compound AS compound_after",
+    ]
+
+
+def _whole_stops(recs: DataFrame) -> DataFrame:
+    order = "LapNumber ASC NULLS LAST, lap_seq ASC"
+    seq = f"PARTITION BY {', '.join(K)}, Driver ORDER BY {order}"
+    paired = recs.selectExpr(
+        "*", f"lag(Stint) OVER ({seq}) AS _ps", f"lag(compound) OVER ({seq}) AS _pc"
+    ).where("_ps IS NOT NULL AND _ps <> Stint")
+    numbered = paired.selectExpr("*", f"row_number() OVER ({seq}) AS _stop")
+    return numbered.selectExpr(*_stop_columns("_ps", "_pc", "_stop"))
+
+
+def _chunked_stops(recs: DataFrame, chunk_span: int) -> DataFrame:
+    group = [*K, "Driver"]
+    g, c = ", ".join(group), ", ".join(CHUNK_KEYS)
+    order = "LapNumber ASC NULLS LAST, lap_seq ASC"
+    in_chunk = f"PARTITION BY {g}, {c} ORDER BY {order}"
+    across = f"PARTITION BY {g} ORDER BY {c}"
+    local = with_chunk_keys(recs, chunk_span).selectExpr(
+        "*",
+        f"row_number() OVER ({in_chunk}) AS _rn",
+        f"count(1) OVER (PARTITION BY {g}, {c}) AS _cnt",
+        f"lag(Stint) OVER ({in_chunk}) AS _ls",
+        f"lag(compound) OVER ({in_chunk}) AS _lc",
+    )
+    ends = local.where("_rn = _cnt").selectExpr(
+        *group,
+        *CHUNK_KEYS,
+        f"lag(Stint) OVER ({across}) AS _hs",
+        f"lag(compound) OVER ({across}) AS _hc",
+    )
+    linked = local.join(ends, [*group, *CHUNK_KEYS]).selectExpr(
+        "*",
+        "CASE WHEN _rn = 1 THEN _hs ELSE _ls END AS _ps",
+        "CASE WHEN _rn = 1 THEN _hc ELSE _lc END AS _pc",
+    ).selectExpr("*", "coalesce(_ps IS NOT NULL AND _ps <> Stint, false) AS _chg")
+    counts = linked.groupBy(*group, *CHUNK_KEYS).agg(F.sum(F.col("_chg").cast("long")).alias("_k"))
+    offsets = counts.selectExpr(
+        *group,
+        *CHUNK_KEYS,
+        f"coalesce(sum(_k) OVER ({across} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS _off",
+    )
+    changes = linked.where("_chg").join(offsets, [*group, *CHUNK_KEYS])
+    numbered = changes.selectExpr("*", f"_off + row_number() OVER ({in_chunk}) AS _stop")
+    return numbered.selectExpr(*_stop_columns("_ps", "_pc", "_stop"))
+
+
+def _with_pit_loss(stops: DataFrame) -> DataFrame:
+    with_track = stops.withColumn("track_id", track_id("event_name"))
+    return attach_circuits(with_track).drop("track_length_km", "track_id")
 
 
 PIT_STOP_LAPS_SQL = scanned_query(

@@ -164,3 +164,16 @@ def test_chunked_windows_match_brute_force(spark, seed):
     )
     expected = brute_force([(ln, seq, None if st is None else int(st), t, w) for ln, seq, st, t, w in records])
     assert got == expected
+
+
+@pytest.mark.parametrize("span", [1, 2, 1000])
+def test_chunked_pit_stops_match_whole(spark, data_dir, span):
+    from lapforge.operators.filters import scheduled_laps as select
+    from lapforge.plans.analytics import pit_stops
+    from lapforge.sources import read_inputs
+
+    cal, lp, _ = read_inputs(spark, f"{data_dir}/odd")
+    sel = select(lp, cal)
+    whole = sorted(map(tuple, pit_stops(sel, hot_rows=None).collect()), key=str)
+    chunked = sorted(map(tuple, pit_stops(sel, hot_rows=0, chunk_span=span).collect()), key=str)
+    assert whole == chunked and len(whole) > 10

@@ -41,3 +41,25 @@ def test_csv_bad_values_are_marked(spark, tmp_path):
     laps = read_laps(spark, str(path), fmt="csv")
     got = sorted((r.lap_seq, r.LapNumber, r[MALFORMED]) for r in laps.collect())
     assert got == [(1, 1.0, False), (2, None, True)]
+
+
+def test_csv_session_with_bad_value_is_invalid(spark, tmp_path):
+    from builders import schedule, weather
+
+    from lapforge.plans.enrich import enrich_laps
+    from lapforge.plans.quality import session_status
+
+    header = "lap_seq,season,event_name,session_type,Driver,LapNumber,Stint,Compound,LapTime,Sector1Time,Sector2Time,Sector3Time,Time"
+    # Made-up rows: Monaco is clean, Qatar has one lap number that is not a number.
+    good = [f"{i},2024,Monaco Grand Prix,R,AAA,{i}.0,1,SOFT,9{i}000000000,,,,{i}00000000000" for i in range(1, 6)]
+    bad = [f"{10 + i},2024,Qatar Grand Prix,R,BBB,{i}.0,1,SOFT,9{i}000000000,,,,{i}00000000000" for i in range(1, 5)]
+    bad.append("20,2024,Qatar Grand Prix,R,BBB,lap5,1,SOFT,95000000000,,,,500000000000")
+    path = tmp_path / "laps.csv"
+    path.write_text("\n".join([header, *good, *bad]) + "\n")
+    lp = read_laps(spark, str(path), fmt="csv")
+    cal = schedule(spark, [(2024, "Monaco Grand Prix", "conventional"), (2024, "Qatar Grand Prix", "conventional")])
+    wx = weather(spark, [{"Time": 0}])
+    e = enrich_laps(lp, cal, wx)
+    assert {r.event_name for r in e.collect()} == {"Monaco Grand Prix"}
+    status = {r.event_name: r.status for r in session_status(lp, cal, wx, e).collect()}
+    assert status == {"Monaco Grand Prix": "ok", "Qatar Grand Prix": "invalid"}

@@ -557,24 +557,41 @@ FROM d WINDOW w AS (PARTITION BY season, event_name, session_type, LapNumber)
 
 def driver_season_summary(enriched: DataFrame) -> DataFrame:
     """Per season and driver: races, laps, flagged laps, and unflagged pace relative to
-    each session's median (1.0 = the session median)."""
-    clean = unflagged_laps(enriched)
-    medians = clean.groupBy(*K).agg(F.percentile("LapTime", F.lit(0.5)).alias("_med"))
-    rel = clean.where(F.col("Driver").isNotNull()).join(medians, K).select(
-        "season", "Driver", (F.col("LapTime") / F.col("_med")).alias("_rel")
-    )
-    rel_pace = rel.groupBy("season", "Driver").agg(F.avg("_rel").alias("rel_pace"))
-    counts = (
+    each session's median (1.0 = the session median).
+
+    The laps are reduced twice, to per-session medians and to per (season,
+    driver, session) sums; only those small tables are joined, since a
+    driver's mean of lap / session median is the sum over sessions of the
+    session's lap-time sum divided by its median, over the driver's clean laps.
+    """
+    clean = ~F.col("is_outlier") & ~F.col("is_safety_car")
+    medians = (
+        unflagged_laps(enriched)
+        .groupBy(*K)
+        .agg(F.percentile("LapTime", F.lit(0.5)).alias("_med"))
+    )
+    per_session = (
         enriched.where(F.col("Driver").isNotNull())
-        .groupBy("season", "Driver")
+        .groupBy("Driver", *K)
         .agg(
-            F.count_distinct("event_name").alias("races"),
-            F.count(F.lit(1)).alias("laps"),
-            F.count_if("is_safety_car").alias("sc_laps"),
-            F.count_if("is_outlier").alias("outlier_laps"),
+            F.count(F.lit(1)).alias("_laps"),
+            F.count_if("is_safety_car").alias("_sc"),
+            F.count_if("is_outlier").alias("_out"),
+            F.count_if(clean).alias("_cn"),
+            F.sum(F.when(clean, F.col("LapTime"))).alias("_cy"),
         )
     )
-    return counts.join(rel_pace, ["season", "Driver"], "left")
+    joined = per_session.join(medians, K, "left")
+    return joined.groupBy("season", "Driver").agg(
+        F.count_distinct("event_name").alias("races"),
+        F.sum("_laps").alias("laps"),
+        F.sum("_sc").alias("sc_laps"),
+        F.sum("_out").alias("outlier_laps"),
+        F.try_divide(
+            F.sum(F.when(F.col("_cn") > 0, F.col("_cy") / F.col("_med"))),
+            F.sum("_cn").cast("double"),
+        ).alias("rel_pace"),
+    )
 
 
 DRIVER_SEASON_SUMMARY_SQL = enriched_query(

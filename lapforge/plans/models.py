@@ -132,41 +132,78 @@ def _strategy_literal(strategies: Sequence[tuple[str, Sequence[tuple[str, float]
 RACE = ["season", "event_name"]
 
 
-def fit_pace_model(enriched: DataFrame, min_rows: int = 10) -> DataFrame:
-    """Per track and compound: lap time relative to the race's mean unflagged lap,
-    as an offset plus a slope per lap of stint (least squares).
+def race_compound_stats(enriched: DataFrame) -> DataFrame:
+    """One pass over the enriched laps: per race and compound, the sums that
+    race means, race lengths and the pace model are computed from.
 
-    Track pace moves from season to season, so the model describes how a
-    compound and its wear shift a lap against the pace of the same race.
+    Clean laps are the unflagged ones; training laps are clean laps with a
+    lap of stint and a known compound.
     """
-    clean = unflagged_laps(enriched)
-    race_mean = clean.groupBy(*RACE).agg(F.avg("LapTime").alias("_race_mean"))
-    rel = (
-        clean.where(
-            F.col("stint_lap").isNotNull()
-            & (F.col("compound_normalized") != F.lit(lookups.UNKNOWN_COMPOUND))
-        )
-        .join(race_mean, RACE)
-        .withColumn("_rel", F.col("LapTime") - F.col("_race_mean"))
+    clean = ~F.col("is_outlier") & ~F.col("is_safety_car")
+    train = clean & F.col("stint_lap").isNotNull() & (
+        F.col("compound_normalized") != F.lit(lookups.UNKNOWN_COMPOUND)
     )
-    x, y = F.col("stint_lap").cast("double"), F.col("_rel")
-    agg = rel.groupBy("track_id", "compound_normalized").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.avg(x).alias("_mx"),
-        F.avg(y).alias("_my"),
-        F.var_pop(x).alias("_vx"),
-        F.covar_pop(x, y).alias("_cxy"),
+    y = F.col("LapTime")
+    x = F.col("stint_lap").cast("double")
+    return enriched.groupBy(*RACE, "track_id", "compound_normalized").agg(
+        F.max("LapNumber").alias("_last_lap"),
+        F.max("pit_loss_time").alias("_pit"),
+        F.count_if(clean).alias("_cn"),
+        F.sum(F.when(clean, y)).alias("_cy"),
+        F.count_if(train).alias("_tn"),
+        F.sum(F.when(train, x)).alias("_tx"),
+        F.sum(F.when(train, y)).alias("_ty"),
+        F.sum(F.when(train, x * x)).alias("_txx"),
+        F.sum(F.when(train, x * y)).alias("_txy"),
+    )
+
+
+def races_from_stats(stats: DataFrame) -> DataFrame:
+    """Per race: distance (highest lap number), pit-lane loss and mean clean lap."""
+    return stats.groupBy(*RACE, "track_id").agg(
+        F.max("_last_lap").alias("race_laps"),
+        F.max("_pit").alias("pit_loss_time"),
+        F.try_divide(F.sum("_cy"), F.sum("_cn").cast("double")).alias("race_mean"),
     )
-    slope = F.when(F.col("_vx") > 0, F.col("_cxy") / F.col("_vx")).otherwise(F.lit(0.0))
+
+
+def model_from_stats(stats: DataFrame, min_rows: int = 10) -> DataFrame:
+    """Least squares of (lap time - race mean) on lap of stint per track and compound."""
+    means = races_from_stats(stats).select(*RACE, "race_mean")
+    per_race = stats.where(F.col("_tn") > 0).join(means, RACE)
+    m = F.col("race_mean")
+    agg = per_race.groupBy("track_id", "compound_normalized").agg(
+        F.sum("_tn").alias("n"),
+        F.sum("_tx").alias("_sx"),
+        F.sum(F.col("_ty") - F.col("_tn") * m).alias("_sr"),
+        F.sum("_txx").alias("_sxx"),
+        F.sum(F.col("_txy") - m * F.col("_tx")).alias("_sxr"),
+    )
+    n = F.col("n").cast("double")
+    mean_x, mean_r = F.col("_sx") / n, F.col("_sr") / n
+    var_x = F.col("_sxx") / n - mean_x * mean_x
+    cov = F.col("_sxr") / n - mean_x * mean_r
+    slope = F.when(var_x > F.lit(1e-12), cov / var_x).otherwise(F.lit(0.0))
     return agg.where(F.col("n") >= min_rows).select(
         "track_id",
         "compound_normalized",
         "n",
-        (F.col("_my") - slope * F.col("_mx")).alias("offset"),
+        (mean_r - slope * mean_x).alias("offset"),
         slope.alias("slope"),
     )
 
 
+def fit_pace_model(enriched: DataFrame, min_rows: int = 10) -> DataFrame:
+    """Per track and compound: lap time relative to the race's mean unflagged lap,
+    as an offset plus a slope per lap of stint (least squares).
+
+    Track pace moves from season to season, so the model describes how a
+    compound and its wear shift a lap against the pace of the same race.
+    Computed from one pass over the laps (``race_compound_stats``).
+    """
+    return model_from_stats(race_compound_stats(enriched), min_rows)
+
+
 def predict_lap_times(laps: DataFrame, model: DataFrame, race_pace: DataFrame) -> DataFrame:
     """Predicted time of each lap: the race's mean pace (``race_pace``: season,
     event_name, race_mean) plus its compound's offset and wear at its lap of stint."""
@@ -186,7 +223,7 @@ def race_pace(enriched: DataFrame) -> DataFrame:
 
 def predict_strategies(
     enriched: DataFrame,
-    model: DataFrame,
+    model: DataFrame | None = None,
     strategies: Sequence[tuple[str, Sequence[tuple[str, float]]]] = DEFAULT_STRATEGIES,
 ) -> DataFrame:
     """Predicted race time of each race under each pit strategy, ranked per race.
@@ -194,13 +231,13 @@ def predict_strategies(
     A stint of n laps on a compound costs n·(race mean + offset) + slope·n(n+1)/2
     seconds; every stop adds the track's pit-lane loss. The race distance is
     the race's highest lap number. A strategy using a compound the model has
-    not seen at the track gets no prediction.
+    not seen at the track gets no prediction. Without ``model`` the pace model
+    is fitted on the same laps; races and model then share one pass over them.
     """
-    races = (
-        enriched.groupBy(*RACE, "track_id")
-        .agg(F.max("LapNumber").alias("race_laps"), F.max("pit_loss_time").alias("pit_loss_time"))
-        .join(race_pace(enriched), RACE)
-    )
+    stats = race_compound_stats(enriched)
+    races = races_from_stats(stats)
+    if model is None:
+        model = model_from_stats(stats)
     plans = races.withColumn("_s", F.explode(_strategy_literal(strategies))).select(
         *RACE,
         "track_id",
@@ -271,5 +308,4 @@ def run_pace_model(spark: SparkSession, folder: str) -> DataFrame:
 def run_lap_time_prediction(spark: SparkSession, folder: str) -> DataFrame:
     """Race time of every race under the default pit strategies, from the pace
     model fitted on all races."""
-    enriched = enriched_from_folder(spark, folder, lap_columns=())
-    return predict_strategies(enriched, fit_pace_model(enriched))
+    return predict_strategies(enriched_from_folder(spark, folder, lap_columns=()))

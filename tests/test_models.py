@@ -90,3 +90,18 @@ def test_strategy_prediction_shape(spark, data_dir):
         if r.predicted_time is not None:
             assert r.predicted_time > r.race_laps * 30
             assert r.rank >= 1
+
+
+def test_pace_model_matches_numpy_on_relative_times(spark, data_dir):
+    e = enriched_from_folder(spark, f"{data_dir}/sf0.01")
+    clean = unflagged_laps(e).select("season", "event_name", "track_id", "compound_normalized", "stint_lap", "LapTime").toPandas()
+    clean["rel"] = clean.LapTime - clean.groupby(["season", "event_name"]).LapTime.transform("mean")
+    train = clean[clean.stint_lap.notna() & (clean.compound_normalized != "unknown")]
+    got = {(r.track_id, r.compound_normalized): r for r in models.fit_pace_model(e).collect()}
+    assert got
+    for (t, c), r in got.items():
+        g = train[(train.track_id == t) & (train.compound_normalized == c)]
+        slope, offset = np.polyfit(g.stint_lap.astype(float), g.rel, 1)
+        assert r.n == len(g)
+        assert math.isclose(r.slope, slope, rel_tol=1e-6, abs_tol=1e-9)
+        assert math.isclose(r.offset, offset, rel_tol=1e-6, abs_tol=1e-7)

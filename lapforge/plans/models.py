@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from lapforge import lookups
 from lapforge.operators.filters import unflagged_laps
 from lapforge.plans.enrich import enriched_from_folder
+from lapforge.plans.sql import enriched_query
 from lapforge.schemas import SESSION_KEY
 from lapforge.sources import read_laps, table_path
 
@@ -96,6 +97,32 @@ def tyre_degradation_fit(enriched: DataFrame, min_rows: int = 10) -> DataFrame:
     )
 
 
+TYRE_DEGRADATION_FIT_SQL = enriched_query(
+    """
+SELECT track_id, compound_normalized, count(*) AS n,
+    regr_intercept(LapTime, stint_lap) AS intercept, regr_slope(LapTime, stint_lap) AS slope,
+    CASE WHEN var_pop(LapTime) > 0 THEN regr_r2(LapTime, stint_lap) END AS r2
+FROM e
+WHERE NOT is_outlier AND NOT is_safety_car AND stint_lap IS NOT NULL AND compound_normalized <> 'unknown'
+GROUP BY ALL
+HAVING count(*) >= 10 AND count(DISTINCT stint_lap) >= 2
+"""
+)
+
+PACE_MODEL_SQL = enriched_query(
+    """
+, c AS (SELECT *, LapTime - avg(LapTime) OVER (PARTITION BY season, event_name) AS rel
+        FROM e WHERE NOT is_outlier AND NOT is_safety_car)
+SELECT track_id, compound_normalized, count(*) AS n,
+    avg(rel) - (CASE WHEN var_pop(stint_lap) > 1e-12 THEN regr_slope(rel, stint_lap) ELSE 0 END)
+        * avg(stint_lap) AS offset,
+    CASE WHEN var_pop(stint_lap) > 1e-12 THEN regr_slope(rel, stint_lap) ELSE 0 END AS slope
+FROM c WHERE stint_lap IS NOT NULL AND compound_normalized <> 'unknown'
+GROUP BY ALL HAVING count(*) >= 10
+"""
+)
+
+
 # Pit strategies evaluated by default: name and stints as (compound, share of
 # the race distance).
 DEFAULT_STRATEGIES: list[tuple[str, list[tuple[str, float]]]] = [

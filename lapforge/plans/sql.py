@@ -87,3 +87,49 @@ SELECT named.track_id, list_sort(list(named.name)) AS names,
 FROM named LEFT JOIN lap_rows USING (name) LEFT JOIN listed USING (name)
 GROUP BY named.track_id HAVING count(*) >= 2
 """
+
+
+def _circuits_cte() -> str:
+    from lapforge.lookups import CIRCUITS
+
+    rows = ", ".join(f"('{name}', '{track}', {pit}, {km!r})" for name, track, pit, km in CIRCUITS)
+    return f"circuits(name, track_id, pit, km) AS (VALUES {rows})"
+
+
+def _no_nan(column: str) -> str:
+    return f"CASE WHEN CAST({column} AS VARCHAR) IN ('nan', '-nan') THEN NULL ELSE {column} END"
+
+
+SCAN_SCHEDULE_SQL = "SELECT * FROM event_schedule"
+
+SCAN_WEATHER_SQL = f"""
+SELECT sample_id, season, event_name, session_type, wx_seq, Time,
+    {_no_nan('AirTemp')} AS AirTemp, {_no_nan('Humidity')} AS Humidity,
+    {_no_nan('Pressure')} AS Pressure, Rainfall, {_no_nan('TrackTemp')} AS TrackTemp,
+    WindDirection, {_no_nan('WindSpeed')} AS WindSpeed
+FROM session_weather
+"""
+
+CIRCUIT_ENRICH_SQL = f"""
+WITH {_tracks_cte()}, {_circuits_cte()},
+w AS (SELECT DISTINCT season, event_name FROM lap_timing
+      WHERE session_type = 'R' AND (season, event_name) IN
+          (SELECT (season, EventName) FROM event_schedule WHERE EventFormat = 'conventional')),
+t AS (SELECT season, event_name, {track_id_sql('w.event_name')} AS track_id FROM w)
+SELECT t.season, t.event_name, t.track_id,
+    CAST(coalesce((SELECT pit FROM circuits c WHERE c.track_id = t.track_id), 20) AS BIGINT) AS pit_loss_time,
+    CAST(coalesce((SELECT km FROM circuits c WHERE c.track_id = t.track_id), 5.0) AS DOUBLE) AS track_length_km
+FROM t
+"""
+
+DUPLICATE_LAP_RECORDS_SQL = f"""
+WITH g AS (
+    SELECT lap_seq, count(*) AS copies,
+        count(DISTINCT md5(CAST(l AS VARCHAR))) = 1 AS identical,
+        arg_min(season, ingested_at) AS season, arg_min(event_name, ingested_at) AS event_name,
+        arg_min(session_type, ingested_at) AS session_type, arg_min(Driver, ingested_at) AS Driver,
+        arg_min(LapNumber, ingested_at) AS LapNumber
+    FROM lap_timing l GROUP BY lap_seq HAVING count(*) > 1)
+SELECT lap_seq, copies, identical, season, event_name, session_type, Driver, {_no_nan('LapNumber')} AS LapNumber
+FROM g
+"""

@@ -9,11 +9,15 @@ from compare import assert_same_rows
 from conftest import duck_for
 
 from lapforge.jobs import ingest
-from lapforge.plans import analytics, enrich, quality, reports, steps
+from lapforge.plans import analytics, enrich, models, quality, reports, steps
 from lapforge.plans.sql import (
+    CIRCUIT_ENRICH_SQL,
+    DUPLICATE_LAP_RECORDS_SQL,
     ENRICHED_LAPS_SQL,
     ENRICHED_QUALIFYING_LAPS_SQL,
     EVENT_NAME_VARIANTS_SQL,
+    SCAN_SCHEDULE_SQL,
+    SCAN_WEATHER_SQL,
     TRACK_ID_SQL,
 )
 
@@ -70,6 +74,12 @@ PAIRS = {
     "table_roundtrip": (ingest.run_table_roundtrip, ENRICHED_LAPS_SQL),
     "track_id": (steps.run_track_id, TRACK_ID_SQL),
     "event_name_variants": (quality.run_event_name_variants, EVENT_NAME_VARIANTS_SQL),
+    "scan_schedule": (steps.run_scan_schedule, SCAN_SCHEDULE_SQL),
+    "scan_weather": (steps.run_scan_weather, SCAN_WEATHER_SQL),
+    "circuit_enrich": (steps.run_circuit_enrich, CIRCUIT_ENRICH_SQL),
+    "duplicate_lap_records": (quality.run_duplicate_lap_records, DUPLICATE_LAP_RECORDS_SQL),
+    "tyre_degradation_fit": (models.run_tyre_degradation_fit, models.TYRE_DEGRADATION_FIT_SQL),
+    "pace_model": (models.run_pace_model, models.PACE_MODEL_SQL),
 }
 
 

@@ -20,6 +20,7 @@ from lapforge.operators.windows import CHUNK_KEYS, CHUNK_SPAN, HOT_SEQUENCE_ROWS
 from lapforge.plans.enrich import enriched_from_folder
 from lapforge.plans.sql import enriched_query, scanned_query
 from lapforge.schemas import SESSION_KEY
+from lapforge.session import materialize
 from lapforge.sources import read_laps, read_schedule, table_path
 
 K = list(SESSION_KEY)
@@ -110,20 +111,20 @@ FROM e WHERE NOT is_outlier AND NOT is_safety_car AND stint_lap IS NOT NULL GROU
 def fastest_lap_per_session(enriched: DataFrame) -> DataFrame:
     """Fastest lap of each session with its driver(s), ties kept, copies once.
 
-    Drivers' bests are reduced first (one row per session and driver); only
-    that small table is ranked per session, and the winning laps are found by
-    an equi-join on (session, driver, lap time).
+    The laps are reduced once to the best time per (session, driver, lap,
+    compound), which is materialised; the session minimum and the laps that
+    reach it are then found on that small table.
     """
-    timed = enriched.where(F.col("Driver").isNotNull() & F.col("LapTime").isNotNull())
-    best = timed.groupBy(*K, "Driver").agg(F.min("LapTime").alias("LapTime"))
-    winners = (
-        best.withColumn("_session_best", F.min("LapTime").over(Window.partitionBy(*K)))
-        .where(F.col("LapTime") == F.col("_session_best"))
-        .select(*K, "Driver", "LapTime")
+    per_lap = materialize(
+        enriched.where(F.col("Driver").isNotNull() & F.col("LapTime").isNotNull())
+        .groupBy(*K, "Driver", "LapNumber", "compound_normalized")
+        .agg(F.min("LapTime").alias("LapTime"))
     )
-    laps = timed.join(winners, [*K, "Driver", "LapTime"], "left_semi")
-    return laps.groupBy(*K, "Driver", "LapNumber").agg(
-        F.min("LapTime").alias("LapTime"), F.min("compound_normalized").alias("compound_normalized")
+    session_best = per_lap.groupBy(*K).agg(F.min("LapTime").alias("LapTime"))
+    return (
+        per_lap.join(session_best, [*K, "LapTime"], "left_semi")
+        .groupBy(*K, "Driver", "LapNumber")
+        .agg(F.min("LapTime").alias("LapTime"), F.min("compound_normalized").alias("compound_normalized"))
     )
 
 
@@ -559,21 +560,20 @@ def driver_season_summary(enriched: DataFrame) -> DataFrame:
     """Per season and driver: races, laps, flagged laps, and unflagged pace relative to
     each session's median (1.0 = the session median).
 
-    The laps are reduced twice, to per-session medians and to per (season,
-    driver, session) sums; only those small tables are joined, since a
+    The laps are reduced once, with grouping sets, to per-session medians and
+    per (driver, session) sums, materialised; only those small tables are
+    joined, since a
     driver's mean of lap / session median is the sum over sessions of the
     session's lap-time sum divided by its median, over the driver's clean laps.
     """
     clean = ~F.col("is_outlier") & ~F.col("is_safety_car")
-    medians = (
-        unflagged_laps(enriched)
-        .groupBy(*K)
-        .agg(F.percentile("LapTime", F.lit(0.5)).alias("_med"))
-    )
-    per_session = (
-        enriched.where(F.col("Driver").isNotNull())
-        .groupBy("Driver", *K)
+    reduced = materialize(
+        enriched.withColumn("_driver", F.coalesce(F.col("Driver"), F.lit("")))
+        .withColumn("_has_driver", F.col("Driver").isNotNull())
+        .groupingSets([["_has_driver", "_driver", *K], K], "_has_driver", "_driver", *K)
         .agg(
+            F.grouping_id().alias("_gid"),
+            F.percentile(F.when(clean, F.col("LapTime")), F.lit(0.5)).alias("_med"),
             F.count(F.lit(1)).alias("_laps"),
             F.count_if("is_safety_car").alias("_sc"),
             F.count_if("is_outlier").alias("_out"),
@@ -581,6 +581,10 @@ def driver_season_summary(enriched: DataFrame) -> DataFrame:
             F.sum(F.when(clean, F.col("LapTime"))).alias("_cy"),
         )
     )
+    medians = reduced.where(F.col("_gid") != 0).select(*K, "_med")
+    per_session = reduced.where((F.col("_gid") == 0) & F.col("_has_driver")).select(
+        F.col("_driver").alias("Driver"), *K, "_laps", "_sc", "_out", "_cn", "_cy"
+    )
     joined = per_session.join(medians, K, "left")
     return joined.groupBy("season", "Driver").agg(
         F.count_distinct("event_name").alias("races"),

@@ -23,6 +23,7 @@ from lapforge import lookups
 from lapforge.operators.filters import unflagged_laps
 from lapforge.plans.enrich import enriched_from_folder
 from lapforge.plans.sql import enriched_query
+from lapforge.session import materialize
 from lapforge.schemas import SESSION_KEY
 from lapforge.sources import read_laps, table_path
 
@@ -228,7 +229,7 @@ def fit_pace_model(enriched: DataFrame, min_rows: int = 10) -> DataFrame:
     compound and its wear shift a lap against the pace of the same race.
     Computed from one pass over the laps (``race_compound_stats``).
     """
-    return model_from_stats(race_compound_stats(enriched), min_rows)
+    return model_from_stats(materialize(race_compound_stats(enriched)), min_rows)
 
 
 def predict_lap_times(laps: DataFrame, model: DataFrame, race_pace: DataFrame) -> DataFrame:
@@ -261,7 +262,7 @@ def predict_strategies(
     not seen at the track gets no prediction. Without ``model`` the pace model
     is fitted on the same laps; races and model then share one pass over them.
     """
-    stats = race_compound_stats(enriched)
+    stats = materialize(race_compound_stats(enriched))
     races = races_from_stats(stats)
     if model is None:
         model = model_from_stats(stats)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from lapforge import lookups
 from lapforge.plans.enrich import enriched_from_folder
 from lapforge.plans.sql import enriched_query
+from lapforge.session import materialize
 
 
 def race_summary(enriched: DataFrame) -> DataFrame:
@@ -186,16 +187,19 @@ def validation_report(enriched: DataFrame) -> DataFrame:
 
     Sections: overview, quality, lap_times (item NULL), compounds (item is the
     title-cased compound, metric 'laps') and seasons (item is the season,
-    metrics 'laps' and 'races').
+    metrics 'laps' and 'races'). The grouping-sets result (a few rows) is
+    materialised once, so the laps are reduced a single time.
     """
-    g = enriched.groupingSets(
-        [[], ["compound_normalized"], ["season"]], "compound_normalized", "season"
-    ).agg(
-        F.grouping_id().alias("_gid"),
-        *_overview_aggs(),
-        *_quality_counts(),
-        *_stat_aggs(),
-        F.count_distinct("event_name").alias("_races"),
+    g = materialize(
+        enriched.groupingSets(
+            [[], ["compound_normalized"], ["season"]], "compound_normalized", "season"
+        ).agg(
+            F.grouping_id().alias("_gid"),
+            *_overview_aggs(),
+            *_quality_counts(),
+            *_stat_aggs(),
+            F.count_distinct("event_name").alias("_races"),
+        )
     )
     # grouping_id bits: compound is the high bit, season the low bit. The
     # grand-total set yields no row over empty laps, so it is joined onto a

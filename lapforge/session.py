@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that change results or plans; a session made elsewhere should match.
 RECOMMENDED_CONF = {
@@ -44,3 +44,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A fresh folder name under the shared checkpoint folder, unique to this call."""
     return f"{checkpoint_root(spark)}/lapforge/{purpose}-{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and keep it in the shared checkpoint folder.
+
+    Used for small reductions that a report reads in several branches: Spark
+    does not reuse the shuffles of a DataFrame read twice in one plan, so
+    without this every branch would recompute the lap table underneath.
+    """
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(f"{checkpoint_root(df.sparkSession)}/lapforge/rdd")
+    return df.checkpoint(eager=True)

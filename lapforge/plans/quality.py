@@ -65,24 +65,20 @@ def duplicate_records(raw_laps: DataFrame) -> DataFrame:
     (NULL equals NULL, NaN equals NaN), and key fields from the earliest arrival.
 
     ``raw_laps`` should keep NaN as landed so that NaN and NULL stay distinct.
+    Copies first collapse in a map-side hash aggregation; the per-record
+    reduction then sees one row per distinct variant.
     """
     variants = raw_laps.groupBy(*raw_laps.columns).agg(F.count(F.lit(1)).alias("_n"))
-    per_id = (
-        variants.groupBy("lap_seq")
-        .agg(F.sum("_n").alias("copies"), (F.count(F.lit(1)) == 1).alias("identical"))
-        .where(F.col("copies") > 1)
-    )
     first = F.struct(
         F.col("ingested_at"),
         *[F.col(c) for c in ("season", "event_name", "session_type", "Driver", "LapNumber")],
     )
-    # Only repeated ids reach the struct minimum, which needs a sort-based aggregation.
-    earliest = (
-        variants.join(per_id.select("lap_seq"), "lap_seq", "left_semi")
-        .groupBy("lap_seq")
-        .agg(F.min(first).alias("_first"))
+    per_id = variants.groupBy("lap_seq").agg(
+        F.sum("_n").alias("copies"),
+        (F.count(F.lit(1)) == 1).alias("identical"),
+        F.min(first).alias("_first"),
     )
-    return per_id.join(earliest, "lap_seq").select(
+    return per_id.where(F.col("copies") > 1).select(
         "lap_seq",
         "copies",
         "identical",

@@ -6,8 +6,9 @@ Plan, per lap record of the selected sessions:
    the scan, left-semi join to the calendar).
 2. Collapse re-sent copies into one weighted record (map-side combine).
 3. One shuffle on (session, driver) computes the stint position, the driver
-   median and the neighbour values of every record; rows without a driver
-   skip it.
+   median and the neighbour values of every record; a row without a driver
+   is a group of its own, and a sequence too long for one task is cut into
+   chunks whose results are stitched back exactly.
 4. Drop implausible lap times. The windows above have already seen them.
 5. Join the per-session weather intervals (as-of) and the session validity
    marks; laps of sessions with a malformed record leave here.

@@ -517,10 +517,24 @@ FROM e WHERE LapNumber IS NOT NULL GROUP BY ALL HAVING bool_or(is_safety_car)
 )
 
 
-def gap_to_leader(selected: DataFrame) -> DataFrame:
+# Laps with more drivers than this are ranked through clock buckets of this
+# many nanoseconds instead of one window over the whole lap.
+CROWDED_LAP_ROWS = 2_000_000
+CLOCK_BUCKET_NS = 1_000_000
+
+
+def gap_to_leader(
+    selected: DataFrame,
+    crowded_rows: int | None = CROWDED_LAP_ROWS,
+    bucket_ns: int = CLOCK_BUCKET_NS,
+) -> DataFrame:
     """Per session, driver and lap: clock at lap end, gap to the lap's leader, place on the lap.
 
-    ``selected`` is lap records as read (before the lap-time filter).
+    ``selected`` is lap records as read (before the lap-time filter). Places
+    rank the drivers of one lap; a lap with more than ``crowded_rows`` drivers
+    is ranked without gathering it on one task: the place of a clock value is
+    one plus the drivers in earlier clock buckets plus the drivers in its own
+    bucket with a smaller clock.
     """
     per_driver = (
         selected.where(
@@ -530,8 +544,22 @@ def gap_to_leader(selected: DataFrame) -> DataFrame:
         .groupBy(*K, "Driver", "LapNumber")
         .agg(F.min("Time").alias("_t"))
     )
-    lap = Window.partitionBy(*K, "LapNumber")
+    lap_key = [*K, "LapNumber"]
+    lap = Window.partitionBy(*lap_key)
     secs = ns_to_seconds("_t")
+    if crowded_rows is not None:
+        crowded = per_driver.groupBy(*lap_key).count().where(F.col("count") > F.lit(int(crowded_rows)))
+        if not crowded.isEmpty():
+            leaders = per_driver.groupBy(*lap_key).agg(F.min("_t").alias("_lead"))
+            places = _bucketed_places(per_driver, lap_key, bucket_ns)
+            return per_driver.join(leaders, lap_key).join(places, [*lap_key, "_t"]).select(
+                *K,
+                "Driver",
+                "LapNumber",
+                secs.alias("Time"),
+                (secs - ns_to_seconds("_lead")).alias("gap"),
+                F.col("place").cast("int").alias("place"),
+            )
     return per_driver.select(
         *K,
         "Driver",
@@ -542,6 +570,40 @@ def gap_to_leader(selected: DataFrame) -> DataFrame:
     )
 
 
+def _bucketed_places(per_driver: DataFrame, lap_key: list[str], bucket_ns: int) -> DataFrame:
+    """Place of every distinct clock value of a lap: 1 + drivers with a smaller clock."""
+    times = (
+        per_driver.withColumn("_b", F.floor(F.col("_t") / F.lit(int(bucket_ns))))
+        .groupBy(*lap_key, "_b", "_t")
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
+    buckets = times.groupBy(*lap_key, "_b").agg(F.sum("_n").alias("_bn"))
+    earlier = buckets.select(
+        *lap_key,
+        "_b",
+        F.coalesce(
+            F.sum("_bn").over(
+                Window.partitionBy(*lap_key).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+            ),
+            F.lit(0),
+        ).alias("_off"),
+    )
+    inside = times.select(
+        *lap_key,
+        "_b",
+        "_t",
+        F.coalesce(
+            F.sum("_n").over(
+                Window.partitionBy(*lap_key, "_b").orderBy("_t").rowsBetween(Window.unboundedPreceding, -1)
+            ),
+            F.lit(0),
+        ).alias("_before"),
+    )
+    return inside.join(earlier, [*lap_key, "_b"]).select(
+        *lap_key, "_t", (F.lit(1) + F.col("_off") + F.col("_before")).alias("place")
+    )
+
+
 GAP_TO_LEADER_SQL = scanned_query(
     """
 , d AS (

@@ -177,3 +177,16 @@ def test_chunked_pit_stops_match_whole(spark, data_dir, span):
     whole = sorted(map(tuple, pit_stops(sel, hot_rows=None).collect()), key=str)
     chunked = sorted(map(tuple, pit_stops(sel, hot_rows=0, chunk_span=span).collect()), key=str)
     assert whole == chunked and len(whole) > 10
+
+
+@pytest.mark.parametrize("bucket_ns", [1, 1_000_000, 10**12])
+def test_bucketed_places_match_window(spark, data_dir, bucket_ns):
+    from lapforge.operators.filters import scheduled_laps as select
+    from lapforge.plans.analytics import gap_to_leader
+    from lapforge.sources import read_inputs
+
+    cal, lp, _ = read_inputs(spark, f"{data_dir}/odd")
+    sel = select(lp, cal)
+    whole = sorted(map(tuple, gap_to_leader(sel, crowded_rows=None).collect()), key=str)
+    bucketed = sorted(map(tuple, gap_to_leader(sel, crowded_rows=0, bucket_ns=bucket_ns).collect()), key=str)
+    assert whole == bucketed and len(whole) > 100

@@ -426,22 +426,28 @@ FROM e WHERE NOT is_outlier AND NOT is_safety_car AND Driver IS NOT NULL GROUP B
 
 
 def team_pace_gap(enriched: DataFrame) -> DataFrame:
-    """Per session, team and driver: best unflagged lap against the team's best."""
+    """Per session, team and driver: best unflagged lap against the team's best.
+
+    Team figures are an aggregation of the drivers' bests joined back, so no
+    step gathers a team's rows on one task.
+    """
     best = (
         unflagged_laps(enriched)
         .where(F.col("Team").isNotNull() & F.col("Driver").isNotNull())
         .groupBy(*K, "Team", "Driver")
         .agg(F.min("LapTime").alias("best_lap"))
     )
-    team = Window.partitionBy(*K, "Team")
-    return best.select(
+    team = best.groupBy(*K, "Team").agg(
+        F.min("best_lap").alias("team_best"), F.count(F.lit(1)).alias("drivers_in_team")
+    )
+    return best.join(team, [*K, "Team"]).select(
         *K,
         "Team",
         "Driver",
         "best_lap",
-        F.min("best_lap").over(team).alias("team_best"),
-        (F.col("best_lap") - F.min("best_lap").over(team)).alias("gap"),
-        F.count(F.lit(1)).over(team).alias("drivers_in_team"),
+        "team_best",
+        (F.col("best_lap") - F.col("team_best")).alias("gap"),
+        "drivers_in_team",
     )
 
 
@@ -551,7 +557,7 @@ def gap_to_leader(
         crowded = per_driver.groupBy(*lap_key).count().where(F.col("count") > F.lit(int(crowded_rows)))
         if not crowded.isEmpty():
             leaders = per_driver.groupBy(*lap_key).agg(F.min("_t").alias("_lead"))
-            places = _bucketed_places(per_driver, lap_key, bucket_ns)
+            places = bucketed_places(per_driver, lap_key, "_t", bucket_ns)
             return per_driver.join(leaders, lap_key).join(places, [*lap_key, "_t"]).select(
                 *K,
                 "Driver",
@@ -570,37 +576,42 @@ def gap_to_leader(
     )
 
 
-def _bucketed_places(per_driver: DataFrame, lap_key: list[str], bucket_ns: int) -> DataFrame:
-    """Place of every distinct clock value of a lap: 1 + drivers with a smaller clock."""
+def bucketed_places(rows: DataFrame, group: list[str], value: str, width: float) -> DataFrame:
+    """Place of every distinct ``value`` within its group: 1 + rows with a smaller value.
+
+    Values are counted per (group, value) and per bucket of ``width``; a
+    value's place is one plus the rows of earlier buckets plus the rows of
+    its own bucket with a smaller value. No step gathers a whole group.
+    """
     times = (
-        per_driver.withColumn("_b", F.floor(F.col("_t") / F.lit(int(bucket_ns))))
-        .groupBy(*lap_key, "_b", "_t")
+        rows.withColumn("_b", F.floor(F.col(value) / F.lit(width)))
+        .groupBy(*group, "_b", value)
         .agg(F.count(F.lit(1)).alias("_n"))
     )
-    buckets = times.groupBy(*lap_key, "_b").agg(F.sum("_n").alias("_bn"))
+    buckets = times.groupBy(*group, "_b").agg(F.sum("_n").alias("_bn"))
     earlier = buckets.select(
-        *lap_key,
+        *group,
         "_b",
         F.coalesce(
             F.sum("_bn").over(
-                Window.partitionBy(*lap_key).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+                Window.partitionBy(*group).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
             ),
             F.lit(0),
         ).alias("_off"),
     )
     inside = times.select(
-        *lap_key,
+        *group,
         "_b",
-        "_t",
+        value,
         F.coalesce(
             F.sum("_n").over(
-                Window.partitionBy(*lap_key, "_b").orderBy("_t").rowsBetween(Window.unboundedPreceding, -1)
+                Window.partitionBy(*group, "_b").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
             ),
             F.lit(0),
         ).alias("_before"),
     )
-    return inside.join(earlier, [*lap_key, "_b"]).select(
-        *lap_key, "_t", (F.lit(1) + F.col("_off") + F.col("_before")).alias("place")
+    return inside.join(earlier, [*group, "_b"]).select(
+        *group, value, (F.lit(1) + F.col("_off") + F.col("_before")).alias("place")
     )
 
 
@@ -717,8 +728,20 @@ FROM st GROUP BY ALL
 )
 
 
-def qualifying_order(laps: DataFrame) -> DataFrame:
-    """Qualifying classification per weekend from valid, undeleted laps of session Q."""
+CROWDED_WEEKEND_DRIVERS = 2_000_000
+LAP_TIME_BUCKET_S = 0.001
+
+
+def qualifying_order(
+    laps: DataFrame,
+    crowded_rows: int | None = CROWDED_WEEKEND_DRIVERS,
+    bucket_s: float = LAP_TIME_BUCKET_S,
+) -> DataFrame:
+    """Qualifying classification per weekend from valid, undeleted laps of session Q.
+
+    Weekends with more than ``crowded_rows`` drivers are ranked through lap
+    time buckets (``bucketed_places``) instead of one window per weekend.
+    """
     secs = ns_to_seconds("LapTime")
     q = laps.where(
         (F.col("session_type") == F.lit("Q"))
@@ -730,10 +753,23 @@ def qualifying_order(laps: DataFrame) -> DataFrame:
     best = q.groupBy("season", "event_name", "Driver").agg(
         F.min(secs).alias("best_lap"), F.count_distinct("lap_seq").alias("laps")
     )
-    weekend = Window.partitionBy("season", "event_name")
+    weekend_key = ["season", "event_name"]
+    if crowded_rows is not None:
+        crowded = best.groupBy(*weekend_key).count().where(F.col("count") > F.lit(int(crowded_rows)))
+        if not crowded.isEmpty():
+            pole = best.groupBy(*weekend_key).agg(F.min("best_lap").alias("_pole"))
+            places = bucketed_places(best, weekend_key, "best_lap", bucket_s)
+            return best.join(pole, weekend_key).join(places, [*weekend_key, "best_lap"]).select(
+                *weekend_key,
+                "Driver",
+                "best_lap",
+                "laps",
+                F.col("place").cast("int").alias("place"),
+                (F.col("best_lap") - F.col("_pole")).alias("gap"),
+            )
+    weekend = Window.partitionBy(*weekend_key)
     return best.select(
-        "season",
-        "event_name",
+        *weekend_key,
         "Driver",
         "best_lap",
         "laps",

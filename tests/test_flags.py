@@ -190,3 +190,14 @@ def test_bucketed_places_match_window(spark, data_dir, bucket_ns):
     whole = sorted(map(tuple, gap_to_leader(sel, crowded_rows=None).collect()), key=str)
     bucketed = sorted(map(tuple, gap_to_leader(sel, crowded_rows=0, bucket_ns=bucket_ns).collect()), key=str)
     assert whole == bucketed and len(whole) > 100
+
+
+@pytest.mark.parametrize("bucket_s", [0.001, 1.0, 1000.0])
+def test_bucketed_qualifying_matches_window(spark, data_dir, bucket_s):
+    from lapforge.plans.analytics import qualifying_order
+    from lapforge.sources import read_laps, table_path
+
+    lp = read_laps(spark, table_path(f"{data_dir}/odd", "lap_timing"))
+    whole = sorted(map(tuple, qualifying_order(lp, crowded_rows=None).collect()), key=str)
+    bucketed = sorted(map(tuple, qualifying_order(lp, crowded_rows=0, bucket_s=bucket_s).collect()), key=str)
+    assert whole == bucketed and len(whole) > 20

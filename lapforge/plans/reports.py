@@ -290,32 +290,40 @@ SELECT 'seasons', CAST(season AS VARCHAR), 'races', CAST(count(DISTINCT event_na
 
 
 def run_race_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per (season, track, event spelling): laps, mean and best lap time, safety-car laps, from the enriched race laps of a landing folder."""
     return race_summary(enriched_from_folder(spark, folder, lap_columns=()))
 
 
 def run_dataset_overview(spark: SparkSession, folder: str) -> DataFrame:
+    """One row: laps, races (name and season), drivers and tracks, from the enriched race laps of a landing folder."""
     return dataset_overview(enriched_from_folder(spark, folder, lap_columns=()))
 
 
 def run_quality_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """One row: missing, outlier and safety-car lap counts and their shares in percent, from the enriched race laps of a landing folder."""
     return quality_rates(enriched_from_folder(spark, folder, lap_columns=()))
 
 
 def run_lap_time_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """One row: fastest, mean, slowest and sample deviation of non-outlier lap times, from the enriched race laps of a landing folder."""
     return lap_time_stats(enriched_from_folder(spark, folder, lap_columns=()))
 
 
 def run_compound_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Laps per normalised compound other than unknown, most used first, ties by name, from the enriched race laps of a landing folder."""
     return compound_distribution(enriched_from_folder(spark, folder, lap_columns=()))
 
 
 def run_season_breakdown(spark: SparkSession, folder: str) -> DataFrame:
+    """Per season: laps and distinct event names, latest season first, from the enriched race laps of a landing folder."""
     return season_breakdown(enriched_from_folder(spark, folder, lap_columns=()))
 
 
 def run_clean_lap_overview(spark: SparkSession, folder: str) -> DataFrame:
+    """One row: non-outlier laps and their distinct drivers, from the enriched race laps of a landing folder."""
     return clean_lap_overview(enriched_from_folder(spark, folder, lap_columns=()))
 
 
 def run_validation_report(spark: SparkSession, folder: str) -> DataFrame:
+    """All validation figures as (section, item, metric, value) rows, from one pass, from the enriched race laps of a landing folder."""
     return validation_report(enriched_from_folder(spark, folder, lap_columns=()))

@@ -121,15 +121,9 @@ def host_verdicts(measured: DataFrame) -> DataFrame:
     strength = F.when(
         between > 0, F.greatest(noise / between - 1, F.lit(1.0))
     ).otherwise(F.col("all_docs").cast("double"))
-    prior = corpus.select("mean", strength.alias("strength"))
-    return hosts.join(prior, F.lit(True)).select(
-        "host",
-        "n",
-        "failures",
-        ((F.col("failures") + F.col("mean") * F.col("strength")) / (F.col("n") + F.col("strength"))).alias(
-            "host_failure_rate"
-        ),
-    )
+    prior = corpus.select("mean", strength.alias("strength")).first()
+    mean, weight = F.lit(prior["mean"]), F.lit(prior["strength"])
+    return hosts.withColumn("host_failure_rate", (F.col("failures") + mean * weight) / (F.col("n") + weight))
 
 
 def judge(measured: DataFrame, verdicts: DataFrame) -> DataFrame:

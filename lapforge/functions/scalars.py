@@ -63,8 +63,8 @@ def is_whole_int(c: Column | str) -> Column:
 
 
 def whole_to_int(c: Column | str) -> Column:
-    """Whole-valued DOUBLE to INT; NaN and NULL give NULL."""
-    return nan_to_null(c).cast("int")
+    """Whole-valued DOUBLE to INT; NaN, NULL and values outside the INT range give NULL."""
+    return nan_to_null(c).try_cast("int")
 
 
 def track_slug(event_name: Column | str) -> Column:

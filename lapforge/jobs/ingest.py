@@ -109,14 +109,18 @@ def season_ingest(
     Publishes the lap folder (Snappy Parquet by season, replacing earlier
     output), the catalog table ``laps`` over it, the ``circuits`` table (its
     Parquet beside the lap folder, suffixed ``_circuits``) and the
-    ``race_summary`` view. Writes nothing when no lap survives. A run with
-    the same ``output_path``, ``seasons`` and ``run_id`` resumes from its
-    progress log; ``on_step`` is called after each recorded step. With
+    ``race_summary`` view. Writes nothing when no lap survives. A run that was
+    stopped resumes from its progress log when it is called again with the same
+    ``output_path``, ``seasons`` and ``run_id``; once it has finished, the next
+    call starts anew from what has landed by then; ``on_step`` is called after each recorded step. With
     ``quarantine_path``, every landed lap row left out is written there with
     the reason, apart from the lap table.
     """
     seasons = sorted({int(s) for s in seasons}) if seasons is not None else None
     work = work_dir or f"{checkpoint_root(spark)}/lapforge/ingest/{run_key(output_path, seasons, run_id)}"
+    runs = ProgressLog(spark, f"{work}/runs")
+    run = len(runs.done())
+    work = f"{work}/run-{run}"
     log = ProgressLog(spark, f"{work}/progress")
     done = log.done()
 
@@ -127,11 +131,9 @@ def season_ingest(
             on_step(name)
 
     staged_path = f"{work}/staged"
-    if "empty" in done:
-        return IngestResult(False, output_path, None, ())
     if "staged" not in done:
         if not has_enriched_rows(laps, schedule, seasons):
-            step("empty")
+            runs.mark(f"run-{run}")
             return IngestResult(False, output_path, None, ())
         enriched = enrich_laps(laps, schedule, weather, seasons=seasons)
         write_laps_parquet(enriched, staged_path)
@@ -168,6 +170,7 @@ def season_ingest(
         step("catalog")
     else:
         table = f"`{database}`.`laps`" if database else "`laps`"
+    runs.mark(f"run-{run}")
     return IngestResult(True, output_path, table, tuple(published))
 
 
@@ -180,6 +183,7 @@ def upsert_sessions(
     output_path: str,
     *,
     work_dir: str | None = None,
+    table: str | None = None,
 ) -> tuple[int, ...]:
     """Merge a batch of newly landed lap records into the published lap folder.
 
@@ -192,7 +196,8 @@ def upsert_sessions(
     The merged seasons are staged in ``work_dir`` and recorded before the
     published folder is touched, so a merge stopped while publishing is
     finished from the staged copy when it is run again with the same
-    ``work_dir``, never recomputed from a half-written folder.
+    ``work_dir``, never recomputed from a half-written folder. ``table`` names
+    the catalog table over the folder, which then learns of new seasons.
     """
     work = work_dir or scratch_path(spark, "upsert")
     log = ProgressLog(spark, f"{work}/progress")
@@ -201,6 +206,7 @@ def upsert_sessions(
     if "staged" not in done:
         touched = batch.select(*K).distinct()
         seasons = sorted(r["season"] for r in touched.select("season").distinct().collect())
+        log.mark(json.dumps(seasons))
         if not seasons:
             return ()
         recomputed = enrich_laps(
@@ -209,16 +215,26 @@ def upsert_sessions(
         try:
             current = read_laps_parquet(spark, output_path).where(F.col("season").isin(seasons))
             merged = current.join(touched, K, "left_anti").unionByName(recomputed)
-        except AnalysisException:
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
             merged = recomputed
         write_laps_parquet(merged, staging)
         log.mark("staged")
     staged = read_laps_parquet(spark, staging)
     seasons = sorted(r["season"] for r in staged.select("season").distinct().collect())
-    if seasons and "published" not in done:
-        write_laps_parquet(staged, output_path, seasons=seasons)
+    touched_seasons = {s for step in log.done() if step.startswith("[") for s in json.loads(step)}
+    if "published" not in done:
+        if seasons:
+            write_laps_parquet(staged, output_path, seasons=seasons)
+        for season in sorted(touched_seasons - set(seasons)):
+            # No lap of the season is left: its partition becomes empty.
+            staged.drop("season").limit(0).write.mode("overwrite").parquet(f"{output_path}/season={season}")
         log.mark("published")
-    return tuple(seasons)
+    if table:
+        spark.catalog.recoverPartitions(table)
+        spark.catalog.refreshTable(table)
+    return tuple(sorted(touched_seasons | set(seasons)))
 
 
 def _fresh_database(spark: SparkSession, location: str) -> str:

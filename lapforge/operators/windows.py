@@ -86,7 +86,6 @@ def driver_windows(
         .where(F.col("_rows") > F.lit(int(hot_rows)))
         .select(*key)
     )
-    hot = F.broadcast(hot)
     regular = records.join(hot, key, "left_anti")
     long_runs = records.join(hot, key, "left_semi")
     return whole_sequence_windows(regular, value, weight).unionByName(

@@ -230,8 +230,8 @@ def pit_stops(
             *K,
             "Driver",
             "lap_seq",
-            F.col("LapNumber").cast("int").alias("LapNumber"),
-            F.col("Stint").cast("int").alias("Stint"),
+            F.col("LapNumber").try_cast("int").alias("LapNumber"),
+            F.col("Stint").try_cast("int").alias("Stint"),
             compound_normalized("Compound").alias("compound"),
         )
         .distinct()
@@ -241,7 +241,7 @@ def pit_stops(
             recs.groupBy(*K, "Driver").count().where(F.col("count") > F.lit(int(hot_rows)))
         )
         if not long_runs.isEmpty():
-            hot = F.broadcast(long_runs.select(*K, "Driver"))
+            hot = long_runs.select(*K, "Driver")
             regular = recs.join(hot, [*K, "Driver"], "left_anti")
             chunked = _chunked_stops(recs.join(hot, [*K, "Driver"], "left_semi"), chunk_span)
             return _with_pit_loss(_whole_stops(regular).unionByName(chunked))
@@ -546,7 +546,7 @@ def gap_to_leader(
         selected.where(
             F.col("Driver").isNotNull() & F.col("LapNumber").isNotNull() & F.col("Time").isNotNull()
         )
-        .select(*K, "Driver", F.col("LapNumber").cast("int").alias("LapNumber"), "Time")
+        .select(*K, "Driver", F.col("LapNumber").try_cast("int").alias("LapNumber"), "Time")
         .groupBy(*K, "Driver", "LapNumber")
         .agg(F.min("Time").alias("_t"))
     )

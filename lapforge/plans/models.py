@@ -119,7 +119,7 @@ SELECT track_id, compound_normalized, count(*) AS n,
         * avg(stint_lap) AS offset,
     CASE WHEN var_pop(stint_lap) > 1e-12 THEN regr_slope(rel, stint_lap) ELSE 0 END AS slope
 FROM c WHERE stint_lap IS NOT NULL AND compound_normalized <> 'unknown'
-GROUP BY ALL HAVING count(*) >= 10
+GROUP BY ALL
 """
 )
 
@@ -195,7 +195,7 @@ def races_from_stats(stats: DataFrame) -> DataFrame:
     )
 
 
-def model_from_stats(stats: DataFrame, min_rows: int = 10) -> DataFrame:
+def model_from_stats(stats: DataFrame, min_rows: int = 1) -> DataFrame:
     """Least squares of (lap time - race mean) on lap of stint per track and compound."""
     means = races_from_stats(stats).select(*RACE, "race_mean")
     per_race = stats.where(F.col("_tn") > 0).join(means, RACE)
@@ -221,7 +221,7 @@ def model_from_stats(stats: DataFrame, min_rows: int = 10) -> DataFrame:
     )
 
 
-def fit_pace_model(enriched: DataFrame, min_rows: int = 10) -> DataFrame:
+def fit_pace_model(enriched: DataFrame, min_rows: int = 1) -> DataFrame:
     """Per track and compound: lap time relative to the race's mean unflagged lap,
     as an offset plus a slope per lap of stint (least squares).
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lapforge import lookups
 from lapforge.functions import is_whole_int, nan_to_null, ns_to_seconds, plausible_lap, track_id
@@ -176,8 +177,8 @@ def lap_gaps(laps: DataFrame) -> DataFrame:
     return per.where(F.col("_first").isNotNull()).select(
         *K,
         "Driver",
-        F.col("_first").cast("int").alias("first_lap"),
-        F.col("_last").cast("int").alias("last_lap"),
+        F.col("_first").try_cast("int").alias("first_lap"),
+        F.col("_last").try_cast("int").alias("last_lap"),
         "distinct_laps",
         (F.col("_last").cast("long") - F.col("_first").cast("long") + 1 - F.col("distinct_laps")).alias(
             "missing"
@@ -343,8 +344,9 @@ def write_quarantine(dropped: DataFrame, path: str) -> str:
     return path
 
 
-def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(
+def read_quarantine(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Quarantined lap rows; ``schema`` is theirs, as a folder without any has none."""
+    return spark.read.schema(schema).parquet(path).select(
         "lap_seq", *K, "Driver", "LapNumber", "LapTime", "reason"
     )
 
@@ -353,8 +355,9 @@ def run_dropped_laps_report(spark: SparkSession, folder: str) -> DataFrame:
     """Lap rows the enrichment leaves out, with the first reason, written to a
     quarantine folder and read back from it."""
     schedule, laps, _ = read_inputs(spark, folder)
-    path = write_quarantine(dropped_laps(laps, schedule), scratch_path(spark, "quarantine"))
-    return read_quarantine(spark, path)
+    dropped = dropped_laps(laps, schedule)
+    path = write_quarantine(dropped, scratch_path(spark, "quarantine"))
+    return read_quarantine(spark, path, dropped.schema)
 
 
 def run_duplicate_lap_records(spark: SparkSession, folder: str) -> DataFrame:

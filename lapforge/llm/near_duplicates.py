@@ -277,7 +277,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         least, (same[0] == F.col("s0")) & (same[1] == F.col("s1")) & (F.col("doc_id") == F.col("id"))
     )
     clusters = stored(candidate_clusters(standing.select("id", "keys")), "clusters")
-    texts = docs.join(clusters, F.col("doc_id") == F.col("node")).select(
+    # Clustered documents grow with the corpus, so they are merged, never broadcast.
+    texts = docs.join(clusters.hint("merge"), F.col("doc_id") == F.col("node")).select(
         F.col("component").alias("cluster"), F.col("doc_id").alias("id"), "text"
     )
     sets = texts.mapInArrow(_hash_sets, "cluster long, id long, shingles binary").where("length(shingles) > 0")

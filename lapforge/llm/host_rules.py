@@ -106,6 +106,7 @@ def host_verdicts(measured: DataFrame) -> DataFrame:
         .groupBy(F.col("source").alias("host"))
         .agg(F.count("*").alias("n"), F.sum(F.col("base_failed").cast("long")).alias("failures"))
     )
+    hosts = stored(hosts, "host-failures")
     corpus = hosts.agg(
         F.sum("n").alias("all_docs"),
         F.count("*").alias("n_hosts"),

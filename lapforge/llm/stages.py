@@ -23,8 +23,7 @@ def drop_poor_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
     """Keep the documents that pass the text rules and whose host does."""
     row = docs.select(F.struct("*").alias("row"), "source", "text")
     measured = host_rules.with_measures(row)
-    verdicts = stored(host_rules.host_verdicts(measured), "host-verdicts")
-    return host_rules.judge(measured, verdicts).where("kept").select("row.*")
+    return host_rules.judge(measured, host_rules.host_verdicts(measured)).where("kept").select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

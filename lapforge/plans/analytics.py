@@ -523,24 +523,14 @@ FROM e WHERE LapNumber IS NOT NULL GROUP BY ALL HAVING bool_or(is_safety_car)
 )
 
 
-# Laps with more drivers than this are ranked through clock buckets of this
-# many nanoseconds instead of one window over the whole lap.
-CROWDED_LAP_ROWS = 2_000_000
+# Places are ranked inside clock buckets of this many nanoseconds first.
 CLOCK_BUCKET_NS = 1_000_000
 
 
-def gap_to_leader(
-    selected: DataFrame,
-    crowded_rows: int | None = CROWDED_LAP_ROWS,
-    bucket_ns: int = CLOCK_BUCKET_NS,
-) -> DataFrame:
+def gap_to_leader(selected: DataFrame, bucket_ns: int = CLOCK_BUCKET_NS) -> DataFrame:
     """Per session, driver and lap: clock at lap end, gap to the lap's leader, place on the lap.
 
-    ``selected`` is lap records as read (before the lap-time filter). Places
-    rank the drivers of one lap; a lap with more than ``crowded_rows`` drivers
-    is ranked without gathering it on one task: the place of a clock value is
-    one plus the drivers in earlier clock buckets plus the drivers in its own
-    bucket with a smaller clock.
+    ``selected`` is lap records as read (before the lap-time filter).
     """
     per_driver = (
         selected.where(
@@ -550,68 +540,37 @@ def gap_to_leader(
         .groupBy(*K, "Driver", "LapNumber")
         .agg(F.min("Time").alias("_t"))
     )
-    lap_key = [*K, "LapNumber"]
-    lap = Window.partitionBy(*lap_key)
     secs = ns_to_seconds("_t")
-    if crowded_rows is not None:
-        crowded = per_driver.groupBy(*lap_key).count().where(F.col("count") > F.lit(int(crowded_rows)))
-        if not crowded.isEmpty():
-            leaders = per_driver.groupBy(*lap_key).agg(F.min("_t").alias("_lead"))
-            places = bucketed_places(per_driver, lap_key, "_t", bucket_ns)
-            return per_driver.join(leaders, lap_key).join(places, [*lap_key, "_t"]).select(
-                *K,
-                "Driver",
-                "LapNumber",
-                secs.alias("Time"),
-                (secs - ns_to_seconds("_lead")).alias("gap"),
-                F.col("place").cast("int").alias("place"),
-            )
-    return per_driver.select(
+    return with_places(per_driver, [*K, "LapNumber"], "_t", bucket_ns).select(
         *K,
         "Driver",
         "LapNumber",
         secs.alias("Time"),
-        (secs - ns_to_seconds(F.min("_t").over(lap))).alias("gap"),
-        F.rank().over(lap.orderBy("_t")).cast("int").alias("place"),
+        (secs - ns_to_seconds("_first")).alias("gap"),
+        F.col("_place").cast("int").alias("place"),
     )
 
 
-def bucketed_places(rows: DataFrame, group: list[str], value: str, width: float) -> DataFrame:
-    """Place of every distinct ``value`` within its group: 1 + rows with a smaller value.
+def with_places(rows: DataFrame, group: list[str], value: str, width: float) -> DataFrame:
+    """``rows`` with their ``_place`` by ``value`` in their group and its least value ``_first``.
 
-    Values are counted per (group, value) and per bucket of ``width``; a
-    value's place is one plus the rows of earlier buckets plus the rows of
-    its own bucket with a smaller value. No step gathers a whole group.
+    A place is one plus the rows of earlier buckets of ``width`` plus the rows
+    of its own bucket with a smaller value, so no task gathers a whole group.
+    Equal values share a place; NULL group keys form a group.
     """
-    times = (
-        rows.withColumn("_b", F.floor(F.col(value) / F.lit(width)))
-        .groupBy(*group, "_b", value)
-        .agg(F.count(F.lit(1)).alias("_n"))
-    )
-    buckets = times.groupBy(*group, "_b").agg(F.sum("_n").alias("_bn"))
-    earlier = buckets.select(
-        *group,
-        "_b",
-        F.coalesce(
-            F.sum("_bn").over(
-                Window.partitionBy(*group).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        ).alias("_off"),
-    )
-    inside = times.select(
-        *group,
-        "_b",
-        value,
-        F.coalesce(
-            F.sum("_n").over(
-                Window.partitionBy(*group, "_b").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        ).alias("_before"),
+    rows = materialize(rows.withColumn("_b", F.floor(F.col(value) / F.lit(width))))
+    everything = Window.partitionBy(*group)
+    earlier = everything.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    buckets = (
+        rows.groupBy(*group, "_b")
+        .agg(F.count(F.lit(1)).alias("_n"), F.min(value).alias("_least"))
+        .withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+        .withColumn("_first", F.min("_least").over(everything))
     )
-    return inside.join(earlier, [*group, "_b"]).select(
-        *group, value, (F.lit(1) + F.col("_off") + F.col("_before")).alias("place")
+    ranked = rows.withColumn("_rank", F.rank().over(Window.partitionBy(*group, "_b").orderBy(value)))
+    same = F.expr(" AND ".join(f"r.`{k}` <=> b.`{k}`" for k in [*group, "_b"]))
+    return ranked.alias("r").join(buckets.alias("b"), same).select(
+        "r.*", "b._first", (F.col("b._before") + F.col("r._rank")).alias("_place")
     )
 
 
@@ -728,20 +687,11 @@ FROM st GROUP BY ALL
 )
 
 
-CROWDED_WEEKEND_DRIVERS = 2_000_000
 LAP_TIME_BUCKET_S = 0.001
 
 
-def qualifying_order(
-    laps: DataFrame,
-    crowded_rows: int | None = CROWDED_WEEKEND_DRIVERS,
-    bucket_s: float = LAP_TIME_BUCKET_S,
-) -> DataFrame:
-    """Qualifying classification per weekend from valid, undeleted laps of session Q.
-
-    Weekends with more than ``crowded_rows`` drivers are ranked through lap
-    time buckets (``bucketed_places``) instead of one window per weekend.
-    """
+def qualifying_order(laps: DataFrame, bucket_s: float = LAP_TIME_BUCKET_S) -> DataFrame:
+    """Qualifying classification per weekend from valid, undeleted laps of session Q."""
     secs = ns_to_seconds("LapTime")
     q = laps.where(
         (F.col("session_type") == F.lit("Q"))
@@ -753,28 +703,14 @@ def qualifying_order(
     best = q.groupBy("season", "event_name", "Driver").agg(
         F.min(secs).alias("best_lap"), F.count_distinct("lap_seq").alias("laps")
     )
-    weekend_key = ["season", "event_name"]
-    if crowded_rows is not None:
-        crowded = best.groupBy(*weekend_key).count().where(F.col("count") > F.lit(int(crowded_rows)))
-        if not crowded.isEmpty():
-            pole = best.groupBy(*weekend_key).agg(F.min("best_lap").alias("_pole"))
-            places = bucketed_places(best, weekend_key, "best_lap", bucket_s)
-            return best.join(pole, weekend_key).join(places, [*weekend_key, "best_lap"]).select(
-                *weekend_key,
-                "Driver",
-                "best_lap",
-                "laps",
-                F.col("place").cast("int").alias("place"),
-                (F.col("best_lap") - F.col("_pole")).alias("gap"),
-            )
-    weekend = Window.partitionBy(*weekend_key)
-    return best.select(
-        *weekend_key,
+    return with_places(best, ["season", "event_name"], "best_lap", bucket_s).select(
+        "season",
+        "event_name",
         "Driver",
         "best_lap",
         "laps",
-        F.rank().over(weekend.orderBy("best_lap")).cast("int").alias("place"),
-        (F.col("best_lap") - F.min("best_lap").over(weekend)).alias("gap"),
+        F.col("_place").cast("int").alias("place"),
+        (F.col("best_lap") - F.col("_first")).alias("gap"),
     )
 
 

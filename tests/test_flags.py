@@ -179,25 +179,35 @@ def test_chunked_pit_stops_match_whole(spark, data_dir, span):
     assert whole == chunked and len(whole) > 10
 
 
+def assert_places(rows, group, value):
+    """Each row's place is one plus the rows of its group with a smaller value."""
+    values = {}
+    for r in rows:
+        values.setdefault(tuple(r[k] for k in group), []).append(r[value])
+    for r in rows:
+        own = values[tuple(r[k] for k in group)]
+        assert r.place == 1 + sum(v < r[value] for v in own)
+        assert r.gap == pytest.approx(r[value] - min(own), abs=1e-6)
+
+
 @pytest.mark.parametrize("bucket_ns", [1, 1_000_000, 10**12])
-def test_bucketed_places_match_window(spark, data_dir, bucket_ns):
+def test_places_on_each_lap(spark, data_dir, bucket_ns):
     from lapforge.operators.filters import scheduled_laps as select
     from lapforge.plans.analytics import gap_to_leader
     from lapforge.sources import read_inputs
 
     cal, lp, _ = read_inputs(spark, f"{data_dir}/odd")
-    sel = select(lp, cal)
-    whole = sorted(map(tuple, gap_to_leader(sel, crowded_rows=None).collect()), key=str)
-    bucketed = sorted(map(tuple, gap_to_leader(sel, crowded_rows=0, bucket_ns=bucket_ns).collect()), key=str)
-    assert whole == bucketed and len(whole) > 100
+    rows = gap_to_leader(select(lp, cal), bucket_ns=bucket_ns).collect()
+    assert len(rows) > 100
+    assert_places(rows, ["season", "event_name", "session_type", "LapNumber"], "Time")
 
 
 @pytest.mark.parametrize("bucket_s", [0.001, 1.0, 1000.0])
-def test_bucketed_qualifying_matches_window(spark, data_dir, bucket_s):
+def test_places_in_qualifying(spark, data_dir, bucket_s):
     from lapforge.plans.analytics import qualifying_order
     from lapforge.sources import read_laps, table_path
 
     lp = read_laps(spark, table_path(f"{data_dir}/odd", "lap_timing"))
-    whole = sorted(map(tuple, qualifying_order(lp, crowded_rows=None).collect()), key=str)
-    bucketed = sorted(map(tuple, qualifying_order(lp, crowded_rows=0, bucket_s=bucket_s).collect()), key=str)
-    assert whole == bucketed and len(whole) > 20
+    rows = qualifying_order(lp, bucket_s=bucket_s).collect()
+    assert len(rows) > 20
+    assert_places(rows, ["season", "event_name"], "best_lap")

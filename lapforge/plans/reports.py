@@ -118,6 +118,29 @@ def _stat_aggs() -> list[Column]:
     ]
 
 
+def _partial_stats() -> list[Column]:
+    """Figures of one group of laps from which ``_merged_stats`` derives those of many."""
+    t = F.when(F.col("LapTime").isNotNull() & ~F.col("is_outlier"), F.col("LapTime"))
+    return [
+        F.min(t).alias("_min"),
+        F.max(t).alias("_max"),
+        F.count(t).alias("_n"),
+        F.avg(t).alias("_mean"),
+        F.var_pop(t).alias("_var"),
+    ]
+
+
+def _merged_stats() -> list[Column]:
+    n, mean = F.sum("_n"), F.sum(F.col("_n") * F.col("_mean")) / F.nullif(F.sum("_n"), F.lit(0))
+    squares = F.sum(F.col("_n") * (F.col("_var") + F.col("_mean") * F.col("_mean")))
+    return [
+        F.min("_min").alias("fastest"),
+        mean.alias("average"),
+        F.max("_max").alias("slowest"),
+        F.sqrt(F.greatest(squares - n * mean * mean, F.lit(0.0)) / F.nullif(n - 1, F.lit(0))).alias("std_dev"),
+    ]
+
+
 def lap_time_stats(enriched: DataFrame) -> DataFrame:
     """One row: fastest, mean, slowest and sample deviation of non-outlier lap times."""
     return enriched.agg(*_stat_aggs())
@@ -187,17 +210,23 @@ def validation_report(enriched: DataFrame) -> DataFrame:
 
     Sections: overview, quality, lap_times (item NULL), compounds (item is the
     title-cased compound, metric 'laps') and seasons (item is the season,
-    metrics 'laps' and 'races'). The grouping-sets result (a few rows) is
-    materialised once, so the laps are reduced a single time.
+    metrics 'laps' and 'races'). The laps are reduced once, to partial figures
+    per race, driver and compound; every figure follows from that small table.
     """
+    reduced = materialize(
+        enriched.groupBy("season", "event_name", "track_id", "Driver", "compound_normalized").agg(
+            F.count(F.lit(1)).alias("_laps"), *_quality_counts(), *_partial_stats()
+        )
+    )
     g = materialize(
-        enriched.groupingSets(
+        reduced.groupingSets(
             [[], ["compound_normalized"], ["season"]], "compound_normalized", "season"
         ).agg(
             F.grouping_id().alias("_gid"),
-            *_overview_aggs(),
-            *_quality_counts(),
-            *_stat_aggs(),
+            F.sum("_laps").alias("total_laps"),
+            *_overview_aggs()[1:],
+            *[F.sum(c).alias(c) for c in ("null_laptimes", "outlier_laps", "sc_laps")],
+            *_merged_stats(),
             F.count_distinct("event_name").alias("_races"),
         )
     )

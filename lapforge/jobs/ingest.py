@@ -189,7 +189,7 @@ def upsert_sessions(
 
     ``landed_laps`` holds every landed record, the batch included. Each session
     the batch touches is recomputed from all of its landed records and
-    replaces its earlier rows; seasons without a touched session are not
+    replaces its earlier rows; seasons without a touched race are not
     rewritten. Applying the same batch again leaves the same state. Returns the
     seasons rewritten.
 
@@ -204,7 +204,8 @@ def upsert_sessions(
     done = log.done()
     staging = f"{work}/staged"
     if "staged" not in done:
-        touched = batch.select(*K).distinct()
+        # Only races are published, so no other session has rows to replace.
+        touched = batch.where(F.col("session_type") == F.lit(lookups.RACE_SESSION)).select(*K).distinct()
         seasons = sorted(r["season"] for r in touched.select("season").distinct().collect())
         log.mark(json.dumps(seasons))
         if not seasons:

@@ -1,9 +1,10 @@
 """Continuous ingest of landed lap records with Structured Streaming.
 
 New lap files in the landing folder are read as a stream. Each micro-batch is
-first landed in a raw table (one partition per batch id, overwritten on
-replay), then the sessions it touches are recomputed from every record landed
-so far and merged into the published lap table (see ``upsert_sessions``).
+first landed in a raw table, split by session and batch id (overwritten on
+replay), then the sessions it touches are recomputed from their records landed
+so far and merged into the published lap table (see ``upsert_sessions``). Only
+the parts of the raw table that hold those sessions are read.
 Late records, even weeks late, simply touch their session again. Optionally a
 race summary table is kept current for the seasons each batch touches.
 
@@ -20,11 +21,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lapforge.jobs.ingest import ProgressLog, upsert_sessions
 from lapforge.plans.reports import race_summary
-from lapforge.schemas import LAP_REQUIRED, LAP_SCHEMA
+from lapforge.schemas import LAP_REQUIRED, LAP_SCHEMA, SESSION_KEY
 from lapforge.sinks import read_laps_parquet
 from lapforge.sources import conform
 
 BATCH = "_batch"
+# Sessions are spread over this many parts of the raw table by a hash of their key.
+PART = "_part"
+PARTS = 4096
 
 
 def lap_stream(spark: SparkSession, landing_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -35,6 +39,11 @@ def lap_stream(spark: SparkSession, landing_path: str, max_files_per_trigger: in
     return conform(reader.parquet(landing_path), LAP_SCHEMA, LAP_REQUIRED, source="lap stream")
 
 
+def read_parts(spark: SparkSession, raw_path: str, parts: list[int]) -> DataFrame:
+    """The raw records of some parts; the folders of all others are not even listed."""
+    return spark.read.option("basePath", raw_path).parquet(*[f"{raw_path}/{PART}={p}" for p in parts])
+
+
 def summary_path_of(output_path: str) -> str:
     return output_path.rstrip("/") + "_race_summary"
 
@@ -58,17 +67,21 @@ def start_lap_ingest(
     def process(batch: DataFrame, batch_id: int) -> None:
         log = ProgressLog(spark, f"{state_path}/batches/{batch_id}/progress")
         done = log.done()
+        batch = batch.withColumn(PART, F.pmod(F.xxhash64(*SESSION_KEY), F.lit(PARTS)).cast("int"))
+        parts = [r[PART] for r in batch.select(PART).distinct().collect()]
+        if not parts:
+            return
         if "landed" not in done:
             batch.withColumn(BATCH, F.lit(batch_id)).write.mode("overwrite").option(
                 "partitionOverwriteMode", "dynamic"
-            ).partitionBy(BATCH).parquet(raw_path)
+            ).partitionBy(PART, BATCH).parquet(raw_path)
             log.mark("landed")
-        landed = spark.read.parquet(raw_path)
+        landed = read_parts(spark, raw_path, parts)
         arrived = landed.where(F.col(BATCH) == F.lit(batch_id))
         seasons = upsert_sessions(
             spark,
-            landed.drop(BATCH),
-            arrived.drop(BATCH),
+            landed.drop(BATCH, PART),
+            arrived.drop(BATCH, PART),
             schedule,
             weather,
             output_path,

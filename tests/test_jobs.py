@@ -91,3 +91,13 @@ def test_session_merge_equals_full_rebuild(spark, tmp_path):
     upsert_sessions(spark, landed, new, cal, wx, out, work_dir=str(tmp_path / "m2"))
     assert _sorted(read_laps_parquet(spark, out)) == _sorted(enrich_laps(landed, cal, wx))
     assert _sorted(read_laps_parquet(spark, out).where(F.col("season") == 2023)) == untouched
+
+
+def test_merge_of_other_sessions_rewrites_nothing(spark, tmp_path):
+    cal, lp, wx = _inputs(spark)
+    out = str(tmp_path / "laps")
+    write_laps_parquet(enrich_laps(lp, cal, wx), out)
+    files = sorted(read_laps_parquet(spark, out).inputFiles())
+    practice = lp.withColumn("session_type", F.lit("FP1"))
+    assert upsert_sessions(spark, lp.unionByName(practice), practice, cal, wx, out) == ()
+    assert sorted(read_laps_parquet(spark, out).inputFiles()) == files

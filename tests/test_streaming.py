@@ -5,6 +5,7 @@ from builders import laps, schedule, weather
 from lapforge.plans.enrich import enrich_laps
 from lapforge.sinks import read_laps_parquet
 from lapforge.streaming import read_race_summary, start_lap_ingest
+from lapforge.streaming.lap_stream import BATCH, PART, read_parts
 
 
 def test_stream_equals_batch_and_restart_is_harmless(spark, tmp_path):
@@ -38,3 +39,12 @@ def test_stream_equals_batch_and_restart_is_harmless(spark, tmp_path):
     assert got == want
     summary = {r.event_name: r.total_laps for r in read_race_summary(spark, kw["summary_path"]).collect()}
     assert summary == {"Monaco Grand Prix": 12, "Qatar Grand Prix": 12}
+
+
+def test_only_touched_parts_are_read(spark, tmp_path):
+    raw = str(tmp_path / "raw")
+    landed = spark.createDataFrame([(1, 7, 0), (2, 7, 1), (3, 9, 1)], f"lap_seq long, {PART} int, {BATCH} int")
+    landed.write.partitionBy(PART, BATCH).parquet(raw)
+    found = read_parts(spark, raw, [7])
+    assert sorted(r.lap_seq for r in found.collect()) == [1, 2]
+    assert all(f"{PART}=7" in name for name in found.inputFiles())

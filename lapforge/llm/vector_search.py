@@ -34,6 +34,10 @@ RERANKED_SHARE = 0.2
 RERANKED_LEAST = 1000
 BLOCK_VECTORS = 4096
 BLOCK_QUERIES = 2048
+# Queries compared with a block at a time.
+COMPARED_QUERIES = 256
+# Ranks are compared by which of these they are below; near pivots tell most.
+RANK_LEVELS = (4, 12, 28, 60)
 
 
 def usable(vectors: DataFrame) -> DataFrame:
@@ -88,16 +92,39 @@ def _matrix(column: pd.Series, dtype: type) -> np.ndarray:
     return np.frombuffer(b"".join(column), dtype=dtype).reshape(len(column), -1)
 
 
-def search_file(ids: np.ndarray, vectors: np.ndarray, ranks: np.ndarray, query: tuple, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ``k`` best of one inverted file for a query, and their scores; ``ids`` ascend."""
-    own_id, vector, own_ranks = query
-    footrule = (np.maximum(ranks, own_ranks) - np.minimum(ranks, own_ranks)).sum(axis=1, dtype=np.uint32)
+def _closeness(ranks: np.ndarray) -> np.ndarray:
+    """Per vector and level, which pivots rank below that level, as a row of 0 and 1.
+
+    As many pivots rank below a level in every order, so the product of two rows
+    falls as the footrule distance of the ranks, rounded to levels, grows.
+    """
+    return np.concatenate([ranks < level for level in RANK_LEVELS], axis=1).astype(np.float32)
+
+
+def search_file(file: tuple, queries: tuple, k: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each query, the ``k`` best of one inverted file and their scores.
+
+    ``file`` and ``queries`` are identifiers, vectors and ranks; those of the file ascend by identifier.
+    """
+    (ids, vectors, ranks), (own_ids, own_vectors, own_ranks) = file, queries
     wanted = max(RERANKED_LEAST, int(RERANKED_SHARE * len(ids)))
-    best = np.argsort(footrule, kind="stable")[:wanted] if wanted < len(ids) else np.arange(len(ids))
-    best = best[ids[best] != own_id]
-    scores = (vectors[best] * vector).sum(axis=1)
-    top = np.lexsort((ids[best], -scores))[:k]
-    return ids[best][top], scores[top]
+    close = _closeness(ranks).T if wanted < len(ids) else None
+    for start in range(0, len(own_ids), COMPARED_QUERIES):
+        if close is not None:
+            near = -(_closeness(own_ranks[start : start + COMPARED_QUERIES]) @ close)
+        for i in range(start, min(start + COMPARED_QUERIES, len(own_ids))):
+            best = np.arange(len(ids))
+            if close is not None:
+                best = np.sort(np.argpartition(near[i - start], wanted)[:wanted])
+            best = best[ids[best] != own_ids[i]]
+            if len(best) > k:
+                # Products of whole matrices may differ in the last digits between equal vectors.
+                rough = vectors[best] @ own_vectors[i]
+                least = np.partition(rough, -k)[-k]
+                best = best[rough >= least - 1e-9 * np.abs(rough).max()]
+            scores = (vectors[best] * own_vectors[i]).sum(axis=1)
+            top = np.argsort(-scores, kind="stable")[:k]
+            yield own_ids[i], ids[best[top]], scores[top]
 
 
 def _blocks(counts: dict[int, int], size: int) -> Column:
@@ -128,22 +155,23 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
     asked = asked.withColumn("group", F.pmod(spread, groups).cast("int")).withColumn("block", upto(blocks))
 
     def search(rows: pd.DataFrame) -> pd.DataFrame:
-        queries = rows[rows["asks"]]
-        file = rows[~rows["asks"]].sort_values("vec_id")
-        found = []
-        if len(queries) and len(file):
-            ids = file["vec_id"].to_numpy()
-            data, ranks = _matrix(file["vector"], np.float64), _matrix(file["ranks"], np.uint8)
-            asked = zip(
-                queries["vec_id"], _matrix(queries["vector"], np.float64), _matrix(queries["ranks"], np.uint8),
-                strict=True,
-            )
-            for query in asked:
-                near, scores = search_file(ids, data, ranks, query, k)
-                found.append(pd.DataFrame({"query_id": query[0], "vec_id": near, "score": scores}))
+        rows = rows.sort_values("vec_id")
+        sides = [
+            (part["vec_id"].to_numpy(), _matrix(part["vector"], np.float64), _matrix(part["ranks"], np.uint8))
+            for part in (rows[~rows["asks"]], rows[rows["asks"]])
+            if len(part)
+        ]
+        found = list(search_file(*sides, k)) if len(sides) == 2 else []
         if not found:
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
-        return pd.concat(found)
+        asked, near, scores = zip(*found, strict=True)
+        return pd.DataFrame(
+            {
+                "query_id": np.repeat(asked, [len(n) for n in near]),
+                "vec_id": np.concatenate(near),
+                "score": np.concatenate(scores),
+            }
+        )
 
     found = (
         posted.select(*columns, F.lit(False).alias("asks"))

@@ -22,7 +22,8 @@ def _with_text(docs: DataFrame, text: str, columns: list[str]) -> DataFrame:
 def drop_poor_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the documents that pass the text rules and whose host does."""
     row = docs.select(F.struct("*").alias("row"), "source", "text")
-    measured = host_rules.with_measures(row)
+    # Rows travel with their verdict: without a row key, texts would be measured again for each use.
+    measured = stored(host_rules.with_measures(row).select("row", "source", "base_failed"), "measured-texts")
     return host_rules.judge(measured, host_rules.host_verdicts(measured)).where("kept").select("row.*")
 
 
@@ -49,7 +50,7 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> D
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat, keep, shorten or leave out documents so that sources meet their targets."""
     row = docs.select(F.struct("*").alias("row"), "doc_id", "source", word_count(F.col("text")).alias("size"))
-    mixed = mixing.mix(row).where("taken > 0")
+    mixed = mixing.mix(stored(row, "sized-texts")).where("taken > 0")
     whole, part = F.floor(F.col("taken") / F.col("size")), F.col("taken") % F.col("size")
     copies = F.concat(
         F.array_repeat(F.col("size"), whole.cast("int")),

@@ -135,18 +135,6 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _hash_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replaces the last column, a text, by its shingle set as bytes."""
-    for batch in batches:
-        texts = batch.column(batch.num_columns - 1).to_pylist()
-        for a, b in _blocks(texts):
-            sets = pa.array([s.tobytes() for s in shingle_sets(texts[a:b])], pa.binary())
-            part = batch.slice(a, b - a)
-            yield pa.RecordBatch.from_arrays(
-                [*part.columns[:-1], sets], names=[*batch.schema.names[:-1], "shingles"]
-            )
-
-
 def link_sets(sets: list[np.ndarray], groups: np.ndarray, left: np.ndarray) -> list[tuple[int, int]]:
     """Links between sets of different groups, enough to join all that belong together.
 
@@ -178,7 +166,9 @@ def link_sets(sets: list[np.ndarray], groups: np.ndarray, left: np.ndarray) -> l
 
 
 def _link_block(rows: pd.DataFrame) -> pd.DataFrame:
-    sets = [np.frombuffer(s, dtype=np.uint64) for s in rows["shingles"]]
+    # Texts travel instead of their sets, which are larger and do not compress.
+    texts = rows["text"].tolist()
+    sets = [s for a, b in _blocks(texts) for s in shingle_sets(texts[a:b])]
     _, groups = np.unique(rows["component"].to_numpy(), return_inverse=True)
     links = link_sets(sets, groups, rows["looked_up"].to_numpy(dtype=bool))
     ids = rows["id"].to_numpy()
@@ -210,25 +200,25 @@ def candidate_clusters(signed: DataFrame) -> DataFrame:
     )
 
 
-def exact_links(members: DataFrame) -> DataFrame:
-    """Links among the sets of each cluster (``cluster``, ``id``, ``shingles``)."""
-    spread = F.xxhash64("id")
-    sizes = members.groupBy(F.col("cluster").alias("of")).agg(
-        F.ceil(F.count("*") / BLOCK_SETS).alias("blocks"), F.min(spread).alias("least")
+def in_blocks(clusters: DataFrame) -> DataFrame:
+    """``clusters`` with the number of blocks of each cluster and the block of each document."""
+    sizes = clusters.groupBy(F.col("component").alias("cluster")).agg(
+        F.ceil(F.count("*") / BLOCK_SETS).alias("blocks")
     )
-    members = stored(
-        members.join(sizes, F.col("cluster") == F.col("of"))
-        .drop("of")
-        .withColumn("block", F.pmod(spread, F.col("blocks"))),
-        "cluster-sets",
+    return clusters.join(sizes, F.col("component") == F.col("cluster")).select(
+        "node", "cluster", "blocks", F.pmod(F.xxhash64("node"), F.col("blocks")).alias("block")
     )
+
+
+def exact_links(members: DataFrame) -> DataFrame:
+    """Links among the sets of each cluster (``cluster``, ``blocks``, ``block``, ``id``, ``text``)."""
     schema = "a long, b long"
     own = F.col("id").alias("component")
     # Pivots: members whose hashes fall into a slice that holds about PIVOTS of them.
     pivot = F.pmod(F.xxhash64("id", F.lit(1)), F.col("blocks") * BLOCK_SETS) < PIVOTS
     copies = F.when(pivot, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array("block"))
     first = (
-        members.select("cluster", F.explode(copies).alias("at"), "id", own, F.lit(True).alias("looked_up"), "shingles")
+        members.select("cluster", F.explode(copies).alias("at"), "id", own, F.lit(True).alias("looked_up"), "text")
         .groupBy("cluster", "at")
         .applyInPandas(_link_block, schema)
     )
@@ -252,13 +242,15 @@ def exact_links(members: DataFrame) -> DataFrame:
     group = F.pmod(F.xxhash64("id", F.lit(2)), F.col("groups"))
     looked_up = apart.where("looked_up").select(
         "cluster", group.alias("group"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("at"),
-        "id", "component", "looked_up", "shingles",
+        "id", "component", "looked_up", "text",
     )
     others = apart.select(
         "cluster", F.explode(F.sequence(F.lit(0), F.col("groups") - 1)).alias("group"), F.col("block").alias("at"),
-        "id", "component", F.lit(False).alias("looked_up"), "shingles",
+        "id", "component", F.lit(False).alias("looked_up"), "text",
     )
-    rest = looked_up.unionByName(others).groupBy("cluster", "group", "at").applyInPandas(_link_block, schema)
+    # The joins above deal rows by cluster; without a new deal, one task would get a whole cluster.
+    dealt = looked_up.unionByName(others).repartition("cluster", "group", "at")
+    rest = dealt.groupBy("cluster", "group", "at").applyInPandas(_link_block, schema)
     return first.unionByName(stored(rest, "links"))
 
 
@@ -278,14 +270,13 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     )
     clusters = stored(candidate_clusters(standing.select("id", "keys")), "clusters")
     # Clustered documents grow with the corpus, so they are merged, never broadcast.
-    texts = docs.join(clusters.hint("merge"), F.col("doc_id") == F.col("node")).select(
-        F.col("component").alias("cluster"), F.col("doc_id").alias("id"), "text"
+    members = docs.join(in_blocks(clusters).hint("merge"), F.col("doc_id") == F.col("node")).select(
+        "cluster", "blocks", "block", F.col("doc_id").alias("id"), "text"
     )
-    sets = texts.mapInArrow(_hash_sets, "cluster long, id long, shingles binary").where("length(shingles) > 0")
     copies = signed.where("n_shingles > 0 AND doc_id IS NOT NULL").join(
         least, (same[0] == F.col("s0")) & (same[1] == F.col("s1"))
     )
-    links = exact_links(sets)
+    links = exact_links(stored(members, "cluster-texts"))
     found = stored(
         components(
             links.unionByName(

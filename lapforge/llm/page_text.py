@@ -3,9 +3,11 @@
 Every paragraph passes points for its length and commas to the elements around
 it, fewer with distance and with the share of its text that is links. The
 element with the most points is the article's container; it is kept together
-with those of its siblings that also carry text. Menus, headers, footers,
-sidebars, notices, adverts, forms, scripts and reader comments are left out
-wherever they stand.
+with those of its siblings that also carry points or hold running text, however
+short. Menus, headers, footers, forms and scripts are left out wherever they
+stand. Elements whose class, id or role speaks of sidebars, notices, adverts or
+reader comments count for a tenth and are left out if little remains beside the
+article; where they hold the article itself, they stay.
 
 Results for odd rows: NULL or empty HTML, and pages without text, give the
 empty string; unclosed and stray tags are read as a browser would; text without
@@ -55,7 +57,12 @@ ASIDE_WORDS = set(
     "newsletter notice pagination popup promo promoted related replies reply respond search share sharing "
     "sidebar signup skip social sponsor sponsored subscribe subscription toolbar widget".split()
 )
+# Such a word in a class like "no-sidebar" tells what stands elsewhere or is missing.
+ELSEWHERE = re.compile(r"(?:^|[-_])(?:no|non|without|with|has)[-_]")
+NEVER_MARKED = set("html body main article p pre blockquote h1 h2 h3 h4 h5 h6".split())
+MARKED_WEIGHT = 0.1
 SIBLING_SHARE = 0.2
+SENTENCE_END = re.compile(r"[.!?:;…。！？][\"'”’»)\]]*$")
 
 
 @dataclass(slots=True)
@@ -63,6 +70,9 @@ class Element:
     name: str
     parent: int
     left_out: bool
+    marked: bool = False
+    weight: float = 1.0
+    prose: bool = False
     points: float = 0.0
     chars: int = 0
     linked: int = 0
@@ -76,23 +86,37 @@ class Block:
 
 
 def _left_out(name: str, attributes: str, in_article: bool) -> bool:
+    """Whether an element is never part of the text: by its name, or as it is hidden."""
     if name in NEVER_TEXT or (name == "header" and not in_article):
         return True
-    if name in ("html", "body", "main", "article") and "comment" not in attributes.lower():
+    if name in ("html", "body", "main", "article"):
         return False
     for key, value in ATTRIBUTE.findall(attributes):
         value = value.strip("\"'").lower()
-        if key.lower() == "style":
-            if "display:none" in value.replace(" ", ""):
-                return True
-        elif key.lower() == "aria-hidden":
-            if value == "true":
-                return True
-        elif not ASIDE_WORDS.isdisjoint(re.split(r"[^a-z]+", value)):
+        if key.lower() == "style" and "display:none" in value.replace(" ", ""):
+            return True
+        if key.lower() == "aria-hidden" and value == "true":
             return True
     return False
 
 
+def _marked(name: str, attributes: str) -> bool:
+    """Whether class, id or role speak of something beside the article."""
+    if name in NEVER_MARKED:
+        return False
+    for key, value in ATTRIBUTE.findall(attributes):
+        if key.lower() not in ("class", "id", "role"):
+            continue
+        for label in value.strip("\"'").lower().split():
+            words = re.split(r"[^a-z]+", label)
+            # A section's id of several words is a link target made from its heading.
+            if (name == "section" and key.lower() == "id" and len(words) > 1) or ELSEWHERE.search(label):
+                continue
+            if not ASIDE_WORDS.isdisjoint(words):
+                return True
+    return False
+
+
 def parse(html: str) -> tuple[list[Element], list[Block]]:
     """Block-level elements of a page and its blocks of text, both in page order."""
     elements = [Element("", -1, False)]
@@ -133,7 +157,9 @@ def parse(html: str) -> tuple[list[Element], list[Block]]:
                     while at > 0 and not in_article:
                         in_article, at = elements[at].name in ("article", "main"), elements[at].parent
                     out = elements[top].left_out or _left_out(name, tag[4], in_article)
-                    elements.append(Element(name, top, out))
+                    marked = _marked(name, tag[4])
+                    weight = elements[top].weight * (MARKED_WEIGHT if marked else 1)
+                    elements.append(Element(name, top, out, marked, weight))
                     top = len(elements) - 1
             blocks.append(Block(top))
     add(html[end:])
@@ -150,12 +176,15 @@ def main_text(html: str | None) -> str:
             continue
         found.append((block.element, text))
         at = block.element
+        prose = elements[at].name in ("p", "pre", "blockquote") or SENTENCE_END.search(text) is not None
         while at >= 0:
             elements[at].chars += len(text)
             elements[at].linked += min(block.linked, len(text))
+            elements[at].prose |= prose
             at = elements[at].parent
         points = (1 + text.count(",") + min(len(text) / 100, 3)) * (1 - min(block.linked / len(text), 1))
         at = block.element
+        points *= elements[at].weight
         if elements[at].name in PARAGRAPHS:
             at = elements[at].parent
         distance = 1
@@ -167,17 +196,25 @@ def main_text(html: str | None) -> str:
     for e in elements:
         e.points *= 1 - e.linked / max(e.chars, 1)
     best = max(range(len(elements)), key=lambda i: (elements[i].points, -i))
-    # An article element around the best container is the author's own boundary.
-    at = best
+    enough = SIBLING_SHARE * elements[best].points
+    # Elements that hold the best container stay, whatever they are called.
+    around_best, at = set(), best
     while at >= 0:
+        around_best.add(at)
+        # An article element around the best container is the author's own boundary.
         if elements[at].name in ("article", "main"):
             best = at
         at = elements[at].parent
-    around, enough = elements[best].parent, SIBLING_SHARE * elements[best].points
+    # Elements with no text besides hide the container's siblings.
+    while elements[best].parent > 0 and elements[elements[best].parent].chars == elements[best].chars:
+        best = elements[best].parent
+    around = elements[best].parent
     kept = [False] * len(elements)
     for i, e in enumerate(elements):
+        if e.marked and i not in around_best and e.points < enough:
+            continue
         sibling = e.parent == around and i > 0 and (
-            e.points >= enough or (e.name in PARAGRAPHS and e.linked * 2 < e.chars)
+            e.points >= enough or ((e.prose or e.name in PARAGRAPHS) and e.linked * 2 < e.chars)
         )
         kept[i] = i == best or sibling or (e.parent >= 0 and kept[e.parent])
     return "\n\n".join(text for i, text in found if kept[i])

@@ -29,6 +29,27 @@ def test_odd_pages(html, text):
     assert page_text.main_text(html) == text
 
 
+LONG = "<p>" + "A long part, with commas, and words that tell a lot. " * 8 + "</p>"
+
+
+# Pages made up for this test: what must stay, and what must go.
+@pytest.mark.parametrize(
+    "html",
+    [
+        f'<div class="content no-sidebar">{LONG}<p>STAYS</p></div><div class="sidebar"><p>GOES, away.</p></div>',
+        f'<div class="page sidebar-left">{LONG}<p>STAYS</p></div><div class="sidebar"><p>GOES, away.</p></div>',
+        f'<body class="single comments-closed"><div>{LONG}<p>STAYS</p></div><nav>GOES</nav></body>',
+        f'<article class="comments-open">{LONG}<h2 id="related-work">STAYS</h2>{LONG}</article>',
+        f'<div><section>{LONG * 9}</section><section id="related-work"><h2>STAYS</h2><p>Short.</p></section></div>',
+        f'<div><div><div>{LONG * 9}</div></div><div>STAYS, as it is short.</div><div><a href="/">GOES.</a></div></div>',
+        f'<div><p>STAYS</p>{LONG}</div><div id="comments"><ol><li class="comment">{LONG * 5}GOES</li></ol></div>',
+    ],
+)
+def test_marker_words_and_short_sections_do_not_lose_the_article(html):
+    text = page_text.main_text(html)
+    assert "STAYS" in text and "A long part" in text and "GOES" not in text
+
+
 def sentences(draw, syllables, n):
     return " ".join("".join(draw.choices(syllables, k=2)) for _ in range(n))
 

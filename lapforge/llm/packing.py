@@ -15,6 +15,7 @@ an empty table gives no pieces. Only the id and text columns are read.
 from __future__ import annotations
 
 import base64
+import json
 import os
 import re
 from collections import deque
@@ -57,7 +58,9 @@ class WordEncoder:
 
     The split pattern never joins characters across a single space between two
     visible characters, so a text's ids are those of its space-led words in a
-    row, and most words have been seen before.
+    row, and most words have been seen before. Added tokens, such as a marker of
+    a text's end, are no bytes to merge: texts are split at them first. They are
+    read from the vocabulary's JSON file, which lies beside the ranks.
     """
 
     def __init__(self, ranks_path: str):
@@ -69,12 +72,16 @@ class WordEncoder:
         self.bpe = tiktoken.Encoding(
             "ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=self.ranks, special_tokens={}
         )
+        with open(os.path.splitext(ranks_path)[0] + ".json", encoding="utf-8") as vocabulary:
+            self.added = {t["content"]: t["id"] for t in json.load(vocabulary)["added_tokens"]}
+        longest_first = sorted(self.added, key=len, reverse=True)
+        self.at_added = re.compile(f"({'|'.join(map(re.escape, longest_first))})") if self.added else None
         self.words: dict[str, bytes] = {}
         self.space_led = self._tokens(lambda token: token.startswith(b" "))
         self.sentence_end = self._tokens(lambda token: token[-1:] in b".!?\n")
 
     def _tokens(self, test: Callable[[bytes], bool]) -> np.ndarray:
-        found = np.zeros(max(self.ranks.values()) + 1, dtype=bool)
+        found = np.zeros(max([*self.ranks.values(), *self.added.values()]) + 1, dtype=bool)
         found[[rank for token, rank in self.ranks.items() if test(token)]] = True
         return found
 
@@ -94,6 +101,16 @@ class WordEncoder:
             self.words.update((w, data[a:b]) for w, a, b in zip(plain, starts, ends, strict=True))
 
     def encode(self, text: str) -> bytes:
+        parts = self.at_added.split(text) if self.at_added else [text]
+        if len(parts) == 1:
+            return self._between(text)
+        # Every other part is an added token.
+        return b"".join(
+            np.array([self.added[part]], dtype="<u4").tobytes() if i % 2 else self._between(part)
+            for i, part in enumerate(parts)
+        )
+
+    def _between(self, text: str) -> bytes:
         if INNER_SPACE.search(text):
             return self._whole(text)
         head, *parts = text.split(" ")

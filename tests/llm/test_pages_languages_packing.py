@@ -78,6 +78,8 @@ def test_marginals_equal_enumeration():
 
 
 ODD = ["", "  ", " a", "a ", "a   b  ", "x\n  y \n z\t w\n", "x \n\ny", "d'accord it's", "日本 語 🙂 é", "a\x85 b"]
+# Texts made up for this test, with the vocabulary's marker of a text's end.
+ODD += ["The end.<|endoftext|>Next one", "<|endoftext|>", "a  <|endoftext|><|endoftext|> b <|endoftext| >", "x <|endoftext|>\n"]
 
 
 def test_ids_are_those_of_the_whole_text():

@@ -1,9 +1,10 @@
 """Licences of the files of source trees.
 
-Licence files count with their whole text, other files with the lines in which
-they name a licence or copyright. These statements are compared with licence
-templates by the cosine of their TF-IDF vectors. Files that state nothing
-inherit the licence of the licence file nearest above them in their tree.
+Files are read by the lines in which they name a licence or copyright, licence
+files also by their whole text; the better match counts. These readings are
+compared with short notices and full licence texts by the cosine of their TF-IDF
+vectors. Files that state nothing inherit the licence of the licence file
+nearest above them in their tree.
 
 Equal statements are compared once, however many files carry them. Results for
 odd rows: a NULL text states nothing; a file without a path keeps what it
@@ -14,6 +15,9 @@ an empty table gives an empty result.
 
 from __future__ import annotations
 
+from functools import lru_cache
+from importlib.resources import files as packaged
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,6 +41,15 @@ NOTICES = [
 LICENSE_FILE = r"(?i)(^|/)(licen[cs]e|copying|notice)[^/]*$"
 STATES_LICENSE = r"(?i)licen[cs]e|copyright|spdx"
 LEAST_SIMILARITY = 0.4
+# Legal texts resemble each other: different licences reach 0.8, a licence with other names in it 0.95.
+LEAST_FULL_SIMILARITY = 0.85
+
+
+@lru_cache(maxsize=1)
+def full_texts() -> list[tuple[str, str]]:
+    """Names and full texts of the common licences."""
+    found = (f for f in packaged("lapforge.llm").joinpath("license_texts").iterdir() if f.name.endswith(".txt"))
+    return sorted((f.name.removesuffix(".txt"), f.read_text(encoding="utf-8")) for f in found)
 
 
 def _terms(text: Column) -> Column:
@@ -57,34 +70,45 @@ def _weighted(terms: DataFrame, frequency: DataFrame, files: int) -> DataFrame:
 
 
 def matched_statements(statements: DataFrame, notices: list[tuple[str, str]] | None = None) -> DataFrame:
-    """Best template of each distinct ``statement``, with its similarity."""
-    distinct = stored(statements.where("statement IS NOT NULL").groupBy("statement").agg(F.count("*").alias("files")), "statements")
-    total = distinct.agg(F.sum("files")).first()[0] or 0
-    terms = distinct.select(F.col("statement").alias("key"), "files", F.explode(_terms(F.col("statement"))).alias("term"))
+    """Best template of each distinct statement (``stated``, its key, and ``readings``), with its similarity."""
+    distinct = stored(
+        statements.where("stated IS NOT NULL").groupBy("stated")
+        .agg(F.any_value("readings").alias("readings"), F.count("*").alias("files")),
+        "statements",
+    )
+    total = distinct.agg(F.sum(F.col("files") * F.size("readings"))).first()[0] or 0
+    terms = distinct.select("stated", "files", F.posexplode("readings").alias("reading", "text")).select(
+        F.struct("stated", "reading").alias("key"), "files", F.explode(_terms(F.col("text"))).alias("term")
+    )
     terms = terms.groupBy("key", "files", "term").agg(F.count("*").alias("n"))
     frequency = terms.groupBy("term").agg(F.sum("files").alias("files"))
+    known = [(name, text, LEAST_SIMILARITY) for name, text in notices or NOTICES]
+    known += [(name, text, LEAST_FULL_SIMILARITY) for name, text in full_texts()]
     rows = F.array(
-        *[F.struct(F.lit(name).alias("name"), F.lit(text).alias("text")) for name, text in notices or NOTICES]
+        *[
+            F.struct(F.struct(F.lit(i).alias("at"), F.lit(name).alias("name"), F.lit(least).alias("least")).alias("key"), F.lit(text).alias("text"))
+            for i, (name, text, least) in enumerate(known)
+        ]
     )
     templates = (
         statements.sparkSession.range(1)
         .select(F.explode(rows).alias("t"))
-        .select(F.col("t").alias("key"), F.explode(_terms(F.col("t.text"))).alias("term"))
+        .select("t.key", F.explode(_terms(F.col("t.text"))).alias("term"))
         .groupBy("key", "term")
         .agg(F.count("*").alias("n"))
     )
-    known = _weighted(templates, frequency, total).select(
-        F.col("key").alias("notice"), "term", F.col("weight").alias("template_weight")
+    weights = _weighted(templates, frequency, total).select(
+        F.col("key").alias("template"), "term", F.col("weight").alias("template_weight")
     )
     similar = (
         _weighted(terms.drop("files"), frequency, total)
-        .join(known, "term")
-        .groupBy("key", "notice")
+        .join(F.broadcast(weights), "term")
+        .groupBy("key", "template")
         .agg(F.sum(F.col("weight") * F.col("template_weight")).alias("similarity"))
-        .where(F.col("similarity") >= LEAST_SIMILARITY)
-        .select("key", F.col("notice.name").alias("license"), "similarity")
+        .where(F.col("similarity") >= F.col("template.least"))
+        .select("key.stated", F.col("template.name").alias("license"), "similarity")
     )
-    return similar.groupBy(F.col("key").alias("stated")).agg(
+    return similar.groupBy("stated").agg(
         F.max("similarity").alias("similarity"),
         F.min_by("license", F.struct(-F.round("similarity", 9), F.col("license"))).alias("license"),
     )
@@ -96,15 +120,16 @@ def scan_licenses(files: DataFrame, notices: list[tuple[str, str]] | None = None
         F.filter(F.split("text", "\n"), lambda line: line.rlike(STATES_LICENSE)), "\n"
     )
     is_license = F.coalesce(F.col("path").rlike(LICENSE_FILE), F.lit(False))
+    readings = F.array_distinct(F.when(is_license, F.array(naming, "text")).otherwise(F.array(naming)))
     stated = stored(
         files.select(
             F.col("doc_id").cast("long").alias("doc_id"), "path", is_license.alias("is_license_file"),
-            F.nullif(F.when(is_license, F.col("text")).otherwise(naming), F.lit("")).alias("statement"),
-        ),
+            F.filter(readings, lambda t: t != "").alias("readings"),
+        ).withColumn("stated", F.when(F.size("readings") > 0, F.sha2(F.to_json("readings"), 256))),
         "license-files",
     )
     matched = stored(matched_statements(stated, notices), "license-matches")
-    own = stated.join(matched, F.col("statement") == F.col("stated"), "left").drop("statement", "stated")
+    own = stated.drop("readings").join(matched, "stated", "left").drop("stated")
     folder = F.regexp_replace("path", "[^/]*$", "")
     by_folder = (
         own.where("is_license_file AND license IS NOT NULL")

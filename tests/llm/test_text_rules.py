@@ -2,6 +2,7 @@
 
 import collections
 import re
+import textwrap
 
 import pytest
 from pyspark.sql import functions as F
@@ -106,3 +107,20 @@ def test_licences_are_found_and_inherited(spark):
     assert {r["doc_id"]: (r["license"], r["inherited_from"]) for r in found.collect()} == {
         1: ("MIT", None), 2: ("MIT", "a/"), 3: ("Apache-2.0", None), 4: (None, None), 5: ("CC-BY-NC-4.0", None),
     }
+
+
+def test_full_licence_files_are_recognised(spark):
+    # Holders are made up, and lines are wrapped anew, as in files of real projects.
+    named = {"<year>": "2019", "<copyright holders>": "Ann Example", "the Regents of the University of California": "B. Sample"}
+    rows = []
+    for i, (name, text) in enumerate(licenses.full_texts()):
+        for old, new in named.items():
+            text = text.replace(old, new)
+        rows += [(2 * i, f"{name}/LICENSE", "\n".join(textwrap.wrap(text, 60))), (2 * i + 1, f"{name}/src/x.py", "code")]
+    # A long text with one stating line.
+    prose = "\n".join(f"word{i} the other of and to" for i in range(500))
+    rows += [(1000, "long/NOTICE", f"Released under the MIT License.\n{prose}"), (1001, "none/NOTICE", prose)]
+    found = licenses.scan_licenses(spark.createDataFrame(rows, "doc_id long, path string, text string")).collect()
+    assert {r["path"]: r["license"] for r in found} == {
+        **{path: path.split("/")[0] for _, path, _ in rows[:-2]}, "long/NOTICE": "MIT", "none/NOTICE": None,
+    }

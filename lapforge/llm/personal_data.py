@@ -4,8 +4,8 @@ Fixed patterns find emails, IP addresses, payment cards and phone numbers that
 pass their format's own test. Wider generators propose further spans, such as
 phone numbers without a country prefix or spelled-out email addresses. Boosted
 trees, trained on how the validated spans look and what stands around them,
-score these; per kind, a threshold calibrated on held-out spans decides which
-are added.
+score these; per kind, a threshold calibrated on all candidate spans decides which
+are added. Of those that overlap, the one with the best score stays.
 
 Results for odd rows: a NULL or empty text has no spans; repeated rows are
 treated alike; an empty table, or one without both validated and other
@@ -42,7 +42,7 @@ SPELLED_EMAIL = (
 NUMBER_GROUPS = r"(?<![0-9+])(?<![0-9][\x20.-])(?:\([0-9]{2,4}\)[\x20.-]?)?[0-9](?:[\x20.-]?[0-9]){6,}+"
 CUE = r"(?i)\b(?:tel|phone|call|fax|mobile|mail|contact|card|visa|ip|host|address)\b\W*$"
 
-# Most candidate spans that training and calibration see.
+# Most distinct kinds of span, each weighted by its number, that the trees are fitted on.
 SAMPLE_SPANS = 20_000
 # Share of the spans above a threshold that must be validated ones.
 PRECISION = 0.95
@@ -200,10 +200,11 @@ def proposed_spans(text: Column) -> Column:
 
 
 def _apart(spans: Column) -> Column:
-    """``spans`` less the proposed ones that overlap a validated or an earlier one."""
+    """``spans`` less the proposed ones that overlap a validated one."""
 
     def keep(ordered: Column) -> Column:
-        ends = running(F.transform(ordered, lambda s: s["end"]), F.greatest, 0)
+        base_ends = F.transform(ordered, lambda s: F.when(s["base"], s["end"]).otherwise(F.lit(0).cast("long")))
+        ends = running(base_ends, F.greatest, 0)
         far = 1 << 62
         backwards = F.transform(
             F.reverse(ordered), lambda s: F.when(s["base"], s["start"]).otherwise(F.lit(far).cast("long"))
@@ -236,13 +237,62 @@ def _apart(spans: Column) -> Column:
 
 
 def candidate_spans(text: Column) -> Column:
-    """Validated spans and the proposed ones that overlap nothing else."""
+    """Validated spans and the proposed ones that overlap none of them."""
     return bind(
         F.coalesce(text, F.lit("")),
         lambda t: bind(F.concat(base_spans(t), proposed_spans(t)), _apart),
     )
 
 
+def _best_apart(spans: Column) -> Column:
+    """``spans`` less the proposed ones that overlap one with a better score, longer ones first on ties."""
+
+    def overlapping(ordered: Column) -> Column:
+        """Whether each span, in order of position, overlaps another."""
+        ends = running(F.transform(ordered, lambda s: s["end"]), F.greatest, 0)
+        return bind(
+            ends,
+            lambda ends: F.transform(
+                ordered,
+                lambda s, i: ~s["base"]
+                & (
+                    (F.coalesce(F.get(ends, i - 1), F.lit(0).cast("long")) > s["start"])
+                    | F.coalesce(F.get(ordered, i + 1)["start"] < s["end"], F.lit(False))
+                ),
+            ),
+        )
+
+    def best_first(rivals: Column) -> Column:
+        ranked = F.array_sort(
+            F.transform(
+                rivals,
+                lambda s: F.struct(
+                    (-s["score"]).alias("rank"), (s["start"] - s["end"]).alias("shortness"), s.alias("span")
+                ),
+            )
+        )
+        none = F.filter(rivals, lambda s: F.lit(False))
+        return F.aggregate(
+            ranked,
+            none,
+            lambda kept, x: F.when(
+                F.exists(kept, lambda k: (k["start"] < x["span"]["end"]) & (x["span"]["start"] < k["end"])), kept
+            ).otherwise(F.concat(kept, F.array(x["span"]))),
+        )
+
+    def resolve(ordered: Column) -> Column:
+        return bind(
+            overlapping(ordered),
+            lambda rival: F.concat(
+                F.filter(ordered, lambda s, i: ~F.get(rival, i)),
+                bind(F.filter(ordered, lambda s, i: F.get(rival, i)), best_first),
+            ),
+        )
+
+    only_base = F.forall(spans, lambda s: s["base"])
+    return F.when(only_base, spans).otherwise(bind(F.array_sort(spans), resolve))
+
+
 def _tree(node, features: Column) -> Column:
     """A trained tree as nested conditions."""
     if node.getClass().getSimpleName() == "LeafNode":
@@ -265,12 +315,25 @@ class SpanModel:
             margin = margin + weight * _tree(tree, features)
         return 1 / (1 + F.exp(-2 * margin))
 
-    def accepts(self, span: Column) -> Column:
-        """Whether a span is personal data: validated, or scored above its kind's threshold."""
-        found = span["base"]
-        for kind, threshold in self.thresholds.items():
-            found = found | ((span["kind"] == kind) & (self.score(span["features"]) >= threshold))
-        return found
+    def accepted(self, spans: Column) -> Column:
+        """Validated spans and those scored above their kind's threshold, none of which overlap."""
+        if not self.thresholds:
+            return F.filter(spans, lambda s: s["base"])
+        scored = F.transform(
+            spans,
+            lambda s: F.struct(
+                s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"), s["base"].alias("base"),
+                F.when(s["base"], 1.0).otherwise(self.score(s["features"])).alias("score"),
+            ),
+        )
+
+        def enough(s: Column) -> Column:
+            found = s["base"]
+            for kind, threshold in self.thresholds.items():
+                found = found | ((s["kind"] == kind) & (s["score"] >= threshold))
+            return found
+
+        return bind(F.filter(scored, enough), _best_apart)
 
 
 def train(docs: DataFrame, precision: float = PRECISION, sample_spans: int = SAMPLE_SPANS) -> SpanModel:
@@ -314,7 +377,7 @@ def train(docs: DataFrame, precision: float = PRECISION, sample_spans: int = SAM
 
 def with_spans(docs: DataFrame, model: SpanModel) -> DataFrame:
     """``docs`` plus ``spans``: kind, start, end (code points) and whether the span is validated."""
-    found = F.filter(candidate_spans(F.col("text")), model.accepts)
+    found = bind(candidate_spans(F.col("text")), model.accepted)
     order = F.array(*map(F.lit, KINDS))
     return docs.withColumn(
         "spans",

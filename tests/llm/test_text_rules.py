@@ -95,6 +95,15 @@ def test_training_needs_both_kinds_of_spans(spark):
     assert personal_data.train(corpus(spark, PRIVATE).limit(0)).thresholds == {}
 
 
+def test_overlaps_are_resolved_after_scoring(spark):
+    # Made-up addresses whose local part looks like a number.
+    docs = corpus(spark, ["12345678 [at] mail.example", "call 7654321 or 12345678 [at] mail.example, 2345678"])
+    for thresholds, more in (({"email": 0.5}, []), ({"email": 0.5, "phone": 0.5}, [("phone", 5, 12), ("phone", 44, 51)])):
+        found = personal_data.with_spans(docs, personal_data.SpanModel([], [], thresholds)).orderBy("doc_id").collect()
+        spans = [[(s["kind"], s["start"], s["end"]) for s in r["spans"]] for r in found]
+        assert spans == [[("email", 0, 26)], [("email", 16, 42), *more]]
+
+
 def test_licences_are_found_and_inherited(spark):
     rows = [
         (1, "a/LICENSE", "Released under the MIT License."),

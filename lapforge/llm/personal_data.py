@@ -337,33 +337,32 @@ class SpanModel:
 
 
 def train(docs: DataFrame, precision: float = PRECISION, sample_spans: int = SAMPLE_SPANS) -> SpanModel:
-    """Fit the span model on a bounded sample of candidates of ``docs``.
+    """Fit the span model on the candidates of ``docs``.
 
-    Two thirds of the sample train the trees; the rest sets for each kind the
-    lowest threshold above which at least ``precision`` of the spans are
-    validated ones. A kind without such a threshold gets no additions.
+    Spans that look the same are counted together. The trees are fitted on a
+    bounded sample of these looks, weighted by their counts; all spans set for
+    each kind the lowest threshold above which at least ``precision`` of them
+    are validated ones. A kind without such a threshold gets no additions.
     """
-    spans = docs.select(F.explode(candidate_spans(F.col("text"))).alias("s")).select(
-        "s.kind", F.col("s.base").cast("double").alias("label"), "s.features",
-        F.xxhash64("s.features", "s.start").alias("draw"),
+    spans = docs.select(F.explode(candidate_spans(F.col("text"))).alias("s"))
+    looks = stored(
+        spans.groupBy("s.kind", F.col("s.base").cast("double").alias("label"), "s.features")
+        .agg(F.count("*").cast("double").alias("n")),
+        "span-looks",
     )
-    sample = stored(spans.orderBy("draw", "label").limit(sample_spans), "span-sample")
-    labels = {r["label"] for r in sample.select("label").distinct().collect()}
-    if len(labels) < 2:
+    sample = stored(looks.orderBy(F.xxhash64("features", "kind"), "features", "kind", "label").limit(sample_spans), "span-sample")
+    if sample.select("label").distinct().count() < 2:
         return SpanModel([], [], {})
     named = sample.select("*", *[F.get("features", F.lit(i)).alias(f) for i, f in enumerate(FEATURES)])
-    part = VectorAssembler(inputCols=FEATURES, outputCol="vector").transform(named)
-    fitting = part.where(F.pmod("draw", F.lit(3)) != 0)
-    if fitting.select("label").distinct().count() < 2:
-        return SpanModel([], [], {})
-    fitted = GBTClassifier(featuresCol="vector", labelCol="label", maxIter=10, maxDepth=3, seed=7).fit(fitting)
+    fitting = VectorAssembler(inputCols=FEATURES, outputCol="vector").transform(named)
+    trees = GBTClassifier(featuresCol="vector", labelCol="label", weightCol="n", maxIter=10, maxDepth=3, seed=7)
+    fitted = trees.fit(fitting)
     model = SpanModel(
         [t._call_java("rootNode") for t in fitted.trees], list(fitted.treeWeights), {}
     )
     steps = (
-        sample.where(F.pmod("draw", F.lit(3)) == 0)
-        .groupBy("kind", F.floor(model.score(F.col("features")) * 20).alias("step"))
-        .agg(F.sum("label").alias("right"), F.count("*").alias("n"))
+        looks.groupBy("kind", F.floor(model.score(F.col("features")) * 20).alias("step"))
+        .agg(F.sum(F.col("label") * F.col("n")).alias("right"), F.sum("n").alias("n"))
         .collect()
     )
     for kind in KINDS:

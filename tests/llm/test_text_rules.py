@@ -95,6 +95,13 @@ def test_training_needs_both_kinds_of_spans(spark):
     assert personal_data.train(corpus(spark, PRIVATE).limit(0)).thresholds == {}
 
 
+def test_a_rare_kind_gets_its_threshold_from_all_spans(spark):
+    # Contact details made up for this test: phone numbers everywhere, few addresses.
+    texts = [f"+1 (017) 555-{i:04d} and {1000000 + i}" for i in range(3000)]
+    texts += [f"write to ann{i}@mail.example.com" for i in range(40)]
+    assert "email" in personal_data.train(corpus(spark, texts), sample_spans=60).thresholds
+
+
 def test_overlaps_are_resolved_after_scoring(spark):
     # Made-up addresses whose local part looks like a number.
     docs = corpus(spark, ["12345678 [at] mail.example", "call 7654321 or 12345678 [at] mail.example, 2345678"])

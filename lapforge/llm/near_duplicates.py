@@ -1,6 +1,6 @@
 """Near-duplicate documents: MinHash signatures joined on nearly equal parts.
 
-A document's set of four-word shingles is summed up in a signature of 64
+A document's set of word shingles, five words long by default, is summed up in a signature of 64
 minima. Sets with a similarity of 0.8 or more differ in more than
 ``MAX_DIFFERENT`` minima only about once in 5,000 times. The signature is cut
 into so many chunks that signatures within that distance agree, but for one
@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from lapforge.llm.common import stored, table
 from lapforge.llm.components import components
 
-SHINGLE_WORDS = 4
+SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 80
 MINIMA = 64
 # Expected difference at the similarity asked for is 12.8 minima, give or take 3.2.
@@ -42,7 +42,6 @@ HASHED_BYTES = 1 << 21
 BLOCK_SETS = 1500
 PIVOTS = 48
 
-MULTIPLIERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93], np.uint64)
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -51,8 +50,9 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def shingle_sets(texts: list[str | None]) -> list[np.ndarray]:
+def shingle_sets(texts: list[str | None], shingle_words: int = SHINGLE_WORDS) -> list[np.ndarray]:
     """Sorted distinct shingle hashes of each text; a text of fewer words is one shingle."""
+    multipliers = _mixed(np.arange(1, shingle_words + 1, dtype=np.uint64)) | np.uint64(1)
     parts = [(t or "").encode("utf-8", "surrogatepass").lower() for t in texts]
     data = np.frombuffer(b" ".join([b"", *parts, b""]), dtype=np.uint8)
     begin = np.cumsum([1] + [len(p) + 1 for p in parts])
@@ -67,15 +67,15 @@ def shingle_sets(texts: list[str | None]) -> list[np.ndarray]:
     powers = np.cumprod(np.full(int(place.max()) + 1, 0x100000001B3, dtype=np.uint64))
     words = _mixed(np.add.reduceat(data[at] * powers[place], first))
     bounds = np.searchsorted(starts, begin)
-    padded = np.concatenate([words, np.zeros(SHINGLE_WORDS, np.uint64)])
+    padded = np.concatenate([words, np.zeros(shingle_words, np.uint64)])
     n = len(words)
-    joined = _mixed(sum(padded[k : n + k] * MULTIPLIERS[k] for k in range(SHINGLE_WORDS)))
+    joined = _mixed(sum(padded[k : n + k] * multipliers[k] for k in range(shingle_words)))
     out = []
     for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
-        if b - a >= SHINGLE_WORDS:
-            out.append(np.unique(joined[a : b - SHINGLE_WORDS + 1]))
+        if b - a >= shingle_words:
+            out.append(np.unique(joined[a : b - shingle_words + 1]))
         elif b > a:
-            out.append(_mixed(np.sum(words[a:b] * MULTIPLIERS[: b - a], dtype=np.uint64, keepdims=True) + np.uint64(b - a)))
+            out.append(_mixed(np.sum(words[a:b] * multipliers[: b - a], dtype=np.uint64, keepdims=True) + np.uint64(b - a)))
         else:
             out.append(np.zeros(0, np.uint64))
     return out
@@ -115,11 +115,11 @@ def _blocks(texts: list[str | None]) -> Iterator[tuple[int, int]]:
         at = end
 
 
-def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sign(batches: Iterator[pa.RecordBatch], shingle_words: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = batch.column(1).to_pylist()
         for a, b in _blocks(texts):
-            sets = shingle_sets(texts[a:b])
+            sets = shingle_sets(texts[a:b], shingle_words)
             some = [s for s in sets if len(s)]
             keys = iter(chunk_keys(signatures(some)) if some else ())
             # Two sums over a set tell it from any other.
@@ -165,10 +165,10 @@ def link_sets(sets: list[np.ndarray], groups: np.ndarray, left: np.ndarray) -> l
     return links
 
 
-def _link_block(rows: pd.DataFrame) -> pd.DataFrame:
+def _link_block(rows: pd.DataFrame, shingle_words: int) -> pd.DataFrame:
     # Texts travel instead of their sets, which are larger and do not compress.
     texts = rows["text"].tolist()
-    sets = [s for a, b in _blocks(texts) for s in shingle_sets(texts[a:b])]
+    sets = [s for a, b in _blocks(texts) for s in shingle_sets(texts[a:b], shingle_words)]
     _, groups = np.unique(rows["component"].to_numpy(), return_inverse=True)
     links = link_sets(sets, groups, rows["looked_up"].to_numpy(dtype=bool))
     ids = rows["id"].to_numpy()
@@ -210,7 +210,7 @@ def in_blocks(clusters: DataFrame) -> DataFrame:
     )
 
 
-def exact_links(members: DataFrame) -> DataFrame:
+def exact_links(members: DataFrame, shingle_words: int) -> DataFrame:
     """Links among the sets of each cluster (``cluster``, ``blocks``, ``block``, ``id``, ``text``)."""
     schema = "a long, b long"
     own = F.col("id").alias("component")
@@ -220,7 +220,7 @@ def exact_links(members: DataFrame) -> DataFrame:
     first = (
         members.select("cluster", F.explode(copies).alias("at"), "id", own, F.lit(True).alias("looked_up"), "text")
         .groupBy("cluster", "at")
-        .applyInPandas(_link_block, schema)
+        .applyInPandas(lambda rows: _link_block(rows, shingle_words), schema)
     )
     first = stored(first, "links")
     # What is still apart from its cluster's largest part is compared with every block.
@@ -250,15 +250,19 @@ def exact_links(members: DataFrame) -> DataFrame:
     )
     # The joins above deal rows by cluster; without a new deal, one task would get a whole cluster.
     dealt = looked_up.unionByName(others).repartition("cluster", "group", "at")
-    rest = dealt.groupBy("cluster", "group", "at").applyInPandas(_link_block, schema)
+    rest = dealt.groupBy("cluster", "group", "at").applyInPandas(lambda rows: _link_block(rows, shingle_words), schema)
     return first.unionByName(stored(rest, "links"))
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
+def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` of every document (``doc_id``, ``text``)."""
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     signed = stored(
-        docs.mapInArrow(_sign, "doc_id long, n_shingles long, same array<long>, keys array<long>"), "signatures"
+        docs.mapInArrow(
+            lambda batches: _sign(batches, shingle_words),
+            "doc_id long, n_shingles long, same array<long>, keys array<long>",
+        ),
+        "signatures",
     )
     same = F.col("same")
     some = signed.where("n_shingles > 0 AND doc_id IS NOT NULL")
@@ -276,7 +280,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     copies = signed.where("n_shingles > 0 AND doc_id IS NOT NULL").join(
         least, (same[0] == F.col("s0")) & (same[1] == F.col("s1"))
     )
-    links = exact_links(stored(members, "cluster-texts"))
+    links = exact_links(stored(members, "cluster-texts"), shingle_words)
     found = stored(
         components(
             links.unionByName(
@@ -292,5 +296,5 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 def run_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate group of every document of a corpus folder, and whether it stands for it."""
-    found = near_duplicates(table(spark, folder, "documents"))
+    found = near_duplicates(table(spark, folder, "documents"), shingle_words=4)
     return found.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))

@@ -6,7 +6,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
-from lapforge.llm import near_duplicates, repeated_passages, vector_search
+from lapforge.llm import near_duplicates, repeated_passages, stages, vector_search
 from lapforge.llm.components import components
 
 
@@ -49,10 +49,19 @@ def test_near_duplicates_equal_brute_force(spark, monkeypatch):
                 a, b = root(i), root(j)
                 parent[max(a, b)] = min(a, b)
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    found = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in near_duplicates.near_duplicates(docs).collect()}
+    found = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in near_duplicates.near_duplicates(docs, shingle_words=4).collect()}
     assert found == {i: (len(sets[i]), root(i)) for i in range(len(texts))}
 
 
+def test_scattered_changes_keep_texts_apart(spark):
+    # 0.82 of the four-word shingles are shared, but 0.78 of the five-word ones.
+    words = [f"w{i}" for i in range(1000)]
+    changed = [f"x{i}" if i % 40 == 20 else w for i, w in enumerate(words)]
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(changed))], "doc_id long, text string")
+    assert stages.drop_near_duplicates(spark, docs, "").count() == 2
+    assert {r["component_id"] for r in near_duplicates.near_duplicates(docs, shingle_words=4).collect()} == {1}
+
+
 def test_repeated_passages_equal_brute_force(spark):
     draw = random.Random(4)
     prose = lambda n: "".join(draw.choice("abcdefgh é\n") for _ in range(n))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapforge.llm import host_rules, mixing, near_duplicates, packing, personal_data
-from lapforge.llm.common import stored, word_array, word_count
+from lapforge.llm.common import stored, word_count
 
 
 def _with_text(docs: DataFrame, text: str, columns: list[str]) -> DataFrame:
@@ -48,18 +48,12 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Repeat, keep, shorten or leave out documents so that sources meet their targets."""
+    """Repeat, keep or leave out whole documents so that sources come near their targets."""
     row = docs.select(F.struct("*").alias("row"), "doc_id", "source", word_count(F.col("text")).alias("size"))
     mixed = mixing.mix(stored(row, "sized-texts")).where("taken > 0")
-    whole, part = F.floor(F.col("taken") / F.col("size")), F.col("taken") % F.col("size")
-    copies = F.concat(
-        F.array_repeat(F.col("size"), whole.cast("int")),
-        F.when(part > 0, F.array(part)).otherwise(F.array().cast("array<bigint>")),
-    )
-    cut = F.array_join(F.slice(word_array(F.col("row.text")), 1, F.col("words").cast("int")), " ")
-    text = F.when(F.col("words") < F.col("size"), cut).otherwise(F.col("row.text"))
-    repeated = mixed.select("row", "size", F.explode(copies).alias("words")).select("row", text.alias("cut"))
-    return _with_text(repeated.select("row.*", F.col("cut").alias("__text")), "__text", docs.columns)
+    # A part of a document is taken whole or left out, whichever is nearer to the target.
+    copies = F.floor((2 * F.col("taken") + F.col("size")) / (2 * F.col("size"))).cast("int")
+    return mixed.select("row", F.explode(F.array_repeat(F.lit(1), copies))).select("row.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

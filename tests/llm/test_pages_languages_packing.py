@@ -122,3 +122,10 @@ def test_stages_keep_the_columns_and_clean_documents(spark):
     mixed = stages.mix_sources(spark, kept, "")
     assert mixed.columns == docs.columns and mixed.count() == 6
     assert stages.pack_sequences(spark, mixed, "").select("doc_id").distinct().count() == 6
+
+
+def test_mixing_keeps_documents_whole(spark):
+    texts = [f"line {i}\n\n  " + "word " * (5 + i % 11) + "\nend" for i in range(60)]
+    rows = [(i, t, "abc"[i % 7 % 3]) for i, t in enumerate(texts)]
+    mixed = stages.mix_sources(spark, spark.createDataFrame(rows, "doc_id long, text string, source string"), "").collect()
+    assert mixed and all(r["text"] == texts[r["doc_id"]] for r in mixed)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Iterator
+from itertools import chain, count
 
 import numpy as np
 
@@ -28,9 +30,8 @@ class Numbered:
     def __init__(self, texts: list[bytes], words: Callable[[bytes], list[bytes]] = bytes.split):
         self.words = [words(t) for t in texts]
         self.lengths = np.array([len(w) for w in self.words], dtype=np.int64)
-        known: dict[bytes, int] = {}
-        self.ids = np.fromiter(
-            (known.setdefault(w, len(known)) for text in self.words for w in text), np.int64, int(self.lengths.sum())
-        )
+        known: defaultdict[bytes, int] = defaultdict(count().__next__)
+        every = chain.from_iterable(self.words)
+        self.ids = np.fromiter(map(known.__getitem__, every), np.int64, int(self.lengths.sum()))
         self.vocabulary = list(known)
         self.text = np.repeat(np.arange(len(texts)), self.lengths)

@@ -1,12 +1,11 @@
 """The ingest job: enrich, publish, and keep the published lap table current.
 
-``season_ingest`` builds the enriched lap table once, writes it to a staging
-folder in the shared checkpoint area (which also cuts the long lineage of the
-enrichment), then publishes it season by season into the lap folder and points
-the catalog at it. Every finished step is recorded in a small progress log, so
-a run stopped at any point resumes where it stopped and ends in the same state
-as an uninterrupted run: no season is published twice or half, and seasons
-from earlier runs that are no longer selected disappear.
+``season_ingest`` writes the enriched lap table to a folder of its own and then
+switches readers to it in one step (see ``sinks.releases``), so until the end they
+see what the last finished run published. Every finished step is recorded in a
+small progress log: a run stopped at any point resumes where it stopped and ends in
+the same state as an uninterrupted run, and seasons that are no longer selected
+disappear.
 
 ``upsert_sessions`` merges newly landed lap records: it recomputes only the
 sessions the batch touches, from all landed records of those sessions, and
@@ -33,10 +32,11 @@ from lapforge.session import checkpoint_root, scratch_path
 from lapforge.sources import read_inputs
 from lapforge.sinks import (
     create_race_summary_view,
+    publish_run,
     read_laps_parquet,
     read_laps_table,
     replace_laps_table,
-    write_circuits_table,
+    run_folder,
     write_laps_parquet,
 )
 
@@ -45,7 +45,7 @@ K = list(SESSION_KEY)
 
 @dataclass(frozen=True)
 class IngestResult:
-    """What a run published: the lap folder, the catalog table, or nothing."""
+    """What a run published: its lap folder and the view that shows it, or nothing."""
 
     published: bool
     laps_path: str
@@ -102,26 +102,31 @@ def season_ingest(
     run_id: str | None = None,
     work_dir: str | None = None,
     quarantine_path: str | None = None,
+    seasons_at_once: int | None = None,
     on_step: Callable[[str], None] | None = None,
 ) -> IngestResult:
     """Select seasons and conventional weekends, enrich race laps, publish.
 
-    Publishes the lap folder (Snappy Parquet by season, replacing earlier
-    output), the catalog table ``laps`` over it, the ``circuits`` table (its
-    Parquet beside the lap folder, suffixed ``_circuits``) and the
-    ``race_summary`` view. Writes nothing when no lap survives. A run that was
-    stopped resumes from its progress log when it is called again with the same
-    ``output_path``, ``seasons`` and ``run_id``; once it has finished, the next
-    call starts anew from what has landed by then; ``on_step`` is called after each recorded step. With
-    ``quarantine_path``, every landed lap row left out is written there with
-    the reason, apart from the lap table.
+    Publishes the views ``laps``, ``circuits`` and ``race_summary`` together. The laps
+    lie in a folder of this run below ``output_path``, as Snappy Parquet by season;
+    earlier runs' folders stay for queries that still read them. Publishes nothing
+    when no lap survives.
+
+    A run that was stopped resumes from its progress log when it is called again with
+    the same ``output_path``, ``seasons`` and ``run_id``; once it has finished, the next
+    call starts anew from what has landed by then. With ``seasons_at_once`` the laps are
+    written that many seasons at a time, so less is lost by a stop, at the price of one
+    more pass over the landed laps for each part. ``on_step`` is called after each
+    recorded step. With ``quarantine_path``, every landed lap row left out is written
+    there with the reason, apart from the lap table.
     """
     seasons = sorted({int(s) for s in seasons}) if seasons is not None else None
     work = work_dir or f"{checkpoint_root(spark)}/lapforge/ingest/{run_key(output_path, seasons, run_id)}"
     runs = ProgressLog(spark, f"{work}/runs")
-    run = len(runs.done())
-    work = f"{work}/run-{run}"
-    log = ProgressLog(spark, f"{work}/progress")
+    number = len(runs.done())
+    run = hashlib.sha1(f"{work}/{number}".encode()).hexdigest()[:16]
+    folder = run_folder(output_path, run)
+    log = ProgressLog(spark, f"{work}/run-{number}/progress")
     done = log.done()
 
     def step(name: str) -> None:
@@ -130,29 +135,17 @@ def season_ingest(
         if on_step:
             on_step(name)
 
-    staged_path = f"{work}/staged"
-    if "staged" not in done:
+    if "selected" not in done:
         if not has_enriched_rows(laps, schedule, seasons):
-            runs.mark(f"run-{run}")
-            return IngestResult(False, output_path, None, ())
-        enriched = enrich_laps(laps, schedule, weather, seasons=seasons)
-        write_laps_parquet(enriched, staged_path)
-        step("staged")
-
-    staged = read_laps_parquet(spark, staged_path)
-    published = sorted(r["season"] for r in staged.select("season").distinct().collect())
-    for season in published:
-        key = f"season={season}"
-        if key in done:
-            continue
-        part = staged.where(F.col("season") == F.lit(season))
-        if "cleared" not in done:
-            # The first season replaces the whole folder, dropping stale seasons.
-            write_laps_parquet(part, output_path)
-            step("cleared")
-        else:
-            write_laps_parquet(part, output_path, seasons=[season])
-        step(key)
+            runs.mark(f"run-{number}")
+            return IngestResult(False, folder, None, ())
+        step("selected")
+    for part in _season_parts(laps, seasons, seasons_at_once):
+        name = "laps" if part is None else f"laps {part}"
+        if name not in done:
+            # A part half written by a stopped attempt is replaced.
+            write_laps_parquet(enrich_laps(laps, schedule, weather, seasons=part), folder, seasons=part)
+            step(name)
 
     if quarantine_path and "quarantine" not in done:
         from lapforge.plans.quality import dropped_laps, write_quarantine
@@ -160,18 +153,20 @@ def season_ingest(
         write_quarantine(dropped_laps(laps, schedule), quarantine_path)
         step("quarantine")
 
-    table = None
-    if "catalog" not in done:
-        if database:
-            spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
-        table = replace_laps_table(spark, output_path, "laps", database)
-        write_circuits_table(spark, output_path.rstrip("/") + "_circuits", "circuits", database)
-        create_race_summary_view(spark, "race_summary", "laps", database)
-        step("catalog")
-    else:
-        table = f"`{database}`.`laps`" if database else "`laps`"
-    runs.mark(f"run-{run}")
-    return IngestResult(True, output_path, table, tuple(published))
+    written = tuple(sorted(r["season"] for r in read_laps_parquet(spark, folder).select("season").distinct().collect()))
+    if database:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    publish_run(spark, output_path, run, written, database)
+    runs.mark(f"run-{number}")
+    return IngestResult(True, folder, f"`{database}`.`laps`" if database else "`laps`", written)
+
+
+def _season_parts(laps: DataFrame, seasons: list[int] | None, at_once: int | None) -> list[list[int] | None]:
+    """Seasons to write together; None stands for all that landed."""
+    if at_once is None:
+        return [seasons]
+    landed = seasons or sorted(r["season"] for r in laps.select("season").distinct().collect())
+    return [landed[i : i + at_once] for i in range(0, len(landed), at_once)]
 
 
 def upsert_sessions(
@@ -197,7 +192,8 @@ def upsert_sessions(
     published folder is touched, so a merge stopped while publishing is
     finished from the staged copy when it is run again with the same
     ``work_dir``, never recomputed from a half-written folder. ``table`` names
-    the catalog table over the folder, which then learns of new seasons.
+    the catalog table over the folder, which then learns of new seasons. To merge
+    into what ``season_ingest`` published, give its ``laps_path`` and ``lap_runs``.
     """
     work = work_dir or scratch_path(spark, "upsert")
     log = ProgressLog(spark, f"{work}/progress")

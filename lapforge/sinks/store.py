@@ -21,7 +21,7 @@ class MissingTableError(LookupError):
     """A catalog table the job reads does not exist."""
 
 
-def _ddl(schema: T.StructType) -> str:
+def ddl(schema: T.StructType) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
 
 
@@ -62,7 +62,7 @@ def replace_laps_table(
     table = qualified(name, database)
     spark.sql(f"DROP TABLE IF EXISTS {table}")
     spark.sql(
-        f"CREATE TABLE {table} ({_ddl(ENRICHED_SCHEMA)}) USING parquet "
+        f"CREATE TABLE {table} ({ddl(ENRICHED_SCHEMA)}) USING parquet "
         f"PARTITIONED BY (season) LOCATION '{path}'"
     )
     spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
@@ -89,7 +89,7 @@ def write_circuits_table(
     circuits_frame(spark, rows).coalesce(1).write.mode("overwrite").parquet(path)
     table = qualified(name, database)
     spark.sql(f"DROP TABLE IF EXISTS {table}")
-    spark.sql(f"CREATE TABLE {table} ({_ddl(CIRCUITS_SCHEMA)}) USING parquet LOCATION '{path}'")
+    spark.sql(f"CREATE TABLE {table} ({ddl(CIRCUITS_SCHEMA)}) USING parquet LOCATION '{path}'")
     return table
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from lapforge.jobs.ingest import season_ingest, upsert_sessions
 from lapforge.plans.enrich import enrich_laps
-from lapforge.sinks import MissingTableError, read_laps_parquet, read_laps_table, write_laps_parquet
+from lapforge.sinks import MissingTableError, read_laps_parquet, read_laps_table, replace_laps_table, write_laps_parquet
 from lapforge.schemas import ENRICHED_SCHEMA
 
 
@@ -54,10 +54,12 @@ def test_ingest_restart_matches_clean_run(spark, tmp_path):
         pass
 
     def stop(step):
-        if step.startswith("season="):
+        if step.startswith("laps"):
             raise Stop
 
-    kw = dict(output_path=str(tmp_path / "laps"), database="restart_test", work_dir=str(tmp_path / "work"))
+    kw = dict(
+        output_path=str(tmp_path / "laps"), database="restart_test", work_dir=str(tmp_path / "work"), seasons_at_once=1
+    )
     with pytest.raises(Stop):
         season_ingest(spark, cal, lp, wx, on_step=stop, **kw)
     assert season_ingest(spark, cal, lp, wx, **kw).published
@@ -68,6 +70,44 @@ def test_ingest_restart_matches_clean_run(spark, tmp_path):
     assert spark.table("restart_test.circuits").count() == 22
 
 
+def test_readers_see_one_whole_run(spark, tmp_path):
+    cal, lp, wx = _inputs(spark)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS cutover_test LOCATION '{tmp_path}/db'")
+    # A table left by another job stands where the view goes.
+    write_laps_parquet(enrich_laps(lp.limit(0), cal, wx), str(tmp_path / "plain"))
+    replace_laps_table(spark, str(tmp_path / "plain"), "laps", "cutover_test")
+
+    class Stop(Exception):
+        pass
+
+    def seen():
+        laps_seen = spark.table("cutover_test.laps").groupBy("season").count().collect()
+        summary = spark.table("cutover_test.race_summary").collect()
+        assert {r["season"]: r["count"] for r in laps_seen} == {r.season: r.total_laps for r in summary}
+        assert spark.table("cutover_test.circuits").count() == 22
+        return sum(r["count"] for r in laps_seen)
+
+    kw = dict(output_path=str(tmp_path / "laps"), database="cutover_test", seasons_at_once=1)
+    season_ingest(spark, cal, lp.where("lap_seq % 2 = 0"), wx, work_dir=str(tmp_path / "a"), **kw)
+    before = spark.table("cutover_test.laps")
+    assert seen() == 8
+    stops = []
+    while True:
+        # Stops after every step in turn, between seasons too.
+        def stop(step):
+            if step not in stops:
+                stops.append(step)
+                raise Stop
+
+        try:
+            season_ingest(spark, cal, lp, wx, work_dir=str(tmp_path / "b"), on_step=stop, **kw)
+            break
+        except Stop:
+            assert seen() == 8
+    assert len(stops) == 3 and seen() == 16
+    assert before.count() == 8
+
+
 def test_empty_ingest_writes_nothing(spark, tmp_path):
     cal, lp, wx = _inputs(spark)
     out = str(tmp_path / "laps")

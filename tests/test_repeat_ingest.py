@@ -16,7 +16,8 @@ def test_seasons_follow_the_last_call(spark, data_dir):
     path = scratch_path(spark, "repeat")
     for season in (2023, 2024, 2023):
         result = season_ingest(spark, calendar, records, samples, output_path=path, seasons=[season])
-        assert result.published and published(spark, path) == [season]
+        assert result.published and published(spark, result.laps_path) == [season]
+        assert {r["season"] for r in spark.table("laps").select("season").distinct().collect()} == {season}
 
 
 def test_later_laps_are_published_by_the_same_call(spark, data_dir):
@@ -26,6 +27,7 @@ def test_later_laps_are_published_by_the_same_call(spark, data_dir):
     path = scratch_path(spark, "later")
     counts = []
     for landed in (records.limit(0), records.where("season = 2023"), records):
-        season_ingest(spark, calendar, landed, samples, output_path=path)
-        counts.append(read_laps_parquet(spark, path).count() if counts or landed.count() else 0)
+        result = season_ingest(spark, calendar, landed, samples, output_path=path)
+        counts.append(read_laps_parquet(spark, result.laps_path).count() if result.published else 0)
+        assert not result.published or spark.table("laps").count() == counts[-1]
     assert 0 == counts[0] < counts[1] < counts[2]

@@ -527,21 +527,24 @@ FROM e WHERE LapNumber IS NOT NULL GROUP BY ALL HAVING bool_or(is_safety_car)
 CLOCK_BUCKET_NS = 1_000_000
 
 
+def lap_clocks(selected: DataFrame) -> DataFrame:
+    """Session clock ``_t`` (nanoseconds) at which each driver completed each lap."""
+    timed = F.col("Driver").isNotNull() & F.col("LapNumber").isNotNull() & F.col("Time").isNotNull()
+    return (
+        selected.where(timed)
+        .select(*K, "Driver", F.col("LapNumber").try_cast("int").alias("LapNumber"), "Time")
+        .groupBy(*K, "Driver", "LapNumber")
+        .agg(F.min("Time").alias("_t"))
+    )
+
+
 def gap_to_leader(selected: DataFrame, bucket_ns: int = CLOCK_BUCKET_NS) -> DataFrame:
     """Per session, driver and lap: clock at lap end, gap to the lap's leader, place on the lap.
 
     ``selected`` is lap records as read (before the lap-time filter).
     """
-    per_driver = (
-        selected.where(
-            F.col("Driver").isNotNull() & F.col("LapNumber").isNotNull() & F.col("Time").isNotNull()
-        )
-        .select(*K, "Driver", F.col("LapNumber").try_cast("int").alias("LapNumber"), "Time")
-        .groupBy(*K, "Driver", "LapNumber")
-        .agg(F.min("Time").alias("_t"))
-    )
     secs = ns_to_seconds("_t")
-    return with_places(per_driver, [*K, "LapNumber"], "_t", bucket_ns).select(
+    return with_places(lap_clocks(selected), [*K, "LapNumber"], "_t", bucket_ns).select(
         *K,
         "Driver",
         "LapNumber",

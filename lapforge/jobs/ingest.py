@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from lapforge import lookups
 from lapforge.functions import ns_to_seconds, plausible_lap
 from lapforge.operators.filters import scheduled_laps
-from lapforge.plans.enrich import enrich_laps, enriched_from_folder, invalid_sessions
+from lapforge.plans.enrich import enrich_laps, enriched_from_folder, invalid_sessions, landing_problems
 from lapforge.schemas import ENRICHED_SCHEMA, SESSION_KEY
 from lapforge.session import checkpoint_root, scratch_path
 from lapforge.sources import read_inputs
@@ -102,6 +102,7 @@ def season_ingest(
     run_id: str | None = None,
     work_dir: str | None = None,
     quarantine_path: str | None = None,
+    problems_path: str | None = None,
     seasons_at_once: int | None = None,
     on_step: Callable[[str], None] | None = None,
 ) -> IngestResult:
@@ -118,7 +119,8 @@ def season_ingest(
     written that many seasons at a time, so less is lost by a stop, at the price of one
     more pass over the landed laps for each part. ``on_step`` is called after each
     recorded step. With ``quarantine_path``, every landed lap row left out is written
-    there with the reason, apart from the lap table.
+    there with the reason, apart from the lap table; with ``problems_path``, every
+    session that malformed records cost its laps or its weather (``landing_problems``).
     """
     seasons = sorted({int(s) for s in seasons}) if seasons is not None else None
     work = work_dir or f"{checkpoint_root(spark)}/lapforge/ingest/{run_key(output_path, seasons, run_id)}"
@@ -153,6 +155,10 @@ def season_ingest(
         write_quarantine(dropped_laps(laps, schedule), quarantine_path)
         step("quarantine")
 
+    if problems_path and "problems" not in done:
+        landing_problems(laps, schedule, weather).write.mode("overwrite").parquet(problems_path)
+        step("problems")
+
     written = tuple(sorted(r["season"] for r in read_laps_parquet(spark, folder).select("season").distinct().collect()))
     if database:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")

@@ -9,10 +9,16 @@ from pyspark.sql import functions as F
 
 from lapforge import lookups
 from lapforge.functions import ns_to_seconds, plausible_lap
+from lapforge.sources import MALFORMED
 
 
 def conventional_events(schedule: DataFrame, event_format: str = lookups.CONVENTIONAL_FORMAT) -> DataFrame:
-    """Calendar rows whose format is exactly the given one (case and spaces count)."""
+    """Calendar rows whose format is exactly the given one (case and spaces count).
+
+    Rows that a text source marks as malformed are left out.
+    """
+    if MALFORMED in schedule.columns:
+        schedule = schedule.where(~F.col(MALFORMED)).drop(MALFORMED)
     return schedule.where(F.col("EventFormat") == F.lit(event_format))
 
 

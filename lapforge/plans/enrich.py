@@ -21,8 +21,9 @@ more groups, not bigger ones.
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapforge import lookups
@@ -43,13 +44,43 @@ from lapforge.schemas import ENRICHED_COLUMNS, LAP_DURATIONS, SESSION_KEY
 from lapforge.sources import MALFORMED, read_inputs
 
 
-def invalid_sessions(laps: DataFrame) -> DataFrame:
-    """Session keys holding a record whose LapNumber or Stint is not a whole INT,
-    or, for text sources, any value that failed to cast."""
+def malformed_lap(laps: DataFrame) -> Column:
+    """Whether a lap's LapNumber or Stint is not a whole INT or, for text sources, any
+    of its values failed to cast."""
     bad = ~is_whole_int("LapNumber") | ~is_whole_int("Stint")
-    if MALFORMED in laps.columns:
-        bad = bad | F.col(MALFORMED)
-    return laps.where(bad).select(*SESSION_KEY).distinct()
+    return bad | F.col(MALFORMED) if MALFORMED in laps.columns else bad
+
+
+def invalid_sessions(laps: DataFrame) -> DataFrame:
+    """Keys of the sessions that hold a malformed lap record."""
+    return laps.where(malformed_lap(laps)).select(*SESSION_KEY).distinct()
+
+
+def sound_weather(weather: DataFrame) -> DataFrame:
+    """Weather samples of the sessions without a malformed sample; the laps of the others
+    then have no weather."""
+    if MALFORMED not in weather.columns:
+        return weather
+    spoiled = weather.where(F.col(MALFORMED)).select(*SESSION_KEY).distinct()
+    return weather.join(spoiled, list(SESSION_KEY), "left_anti").select(*weather.columns).drop(MALFORMED)
+
+
+def landing_problems(laps: DataFrame, schedule: DataFrame, weather: DataFrame) -> DataFrame:
+    """What malformed records cost: per session and ``problem`` the number of such records.
+
+    'laps left out' and 'weekend left out' mean that the session gives no rows, 'weather
+    left out' that its laps have no weather. A calendar entry has no session type.
+    """
+    found = [(laps.where(malformed_lap(laps)), "laps left out")]
+    if MALFORMED in weather.columns:
+        found.append((weather.where(F.col(MALFORMED)), "weather left out"))
+    if MALFORMED in schedule.columns:
+        named = schedule.where(F.col(MALFORMED)).withColumn("event_name", F.col("EventName"))
+        found.append((named.withColumn("session_type", F.lit(None).cast("string")), "weekend left out"))
+    return reduce(
+        DataFrame.unionByName,
+        [rows.groupBy(*SESSION_KEY).agg(F.lit(name).alias("problem"), F.count(F.lit(1)).alias("records")) for rows, name in found],
+    )
 
 
 def has_long_sequences(selected: DataFrame, hot_rows: int) -> bool:
@@ -146,7 +177,7 @@ def enrich_selected(
     kept = attach_circuits(kept, circuits)
 
     invalid = invalid_sessions(selected) if drop_invalid else None
-    context = asof.session_context(asof.weather_steps(weather), invalid)
+    context = asof.session_context(asof.weather_steps(sound_weather(weather)), invalid)
     joined = asof.attach_weather(kept, context, clock="Time")
 
     copies = expand_copies(joined)

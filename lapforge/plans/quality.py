@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lapforge import lookups
-from lapforge.functions import is_whole_int, nan_to_null, ns_to_seconds, plausible_lap, track_id
+from lapforge.functions import nan_to_null, ns_to_seconds, plausible_lap, track_id
 from lapforge.operators.filters import selected_weekends
-from lapforge.plans.enrich import enrich_laps, enriched_from_folder, invalid_sessions
+from lapforge.plans.enrich import enrich_laps, enriched_from_folder, invalid_sessions, malformed_lap
 from lapforge.plans.sql import enriched_query, scanned_query
 from lapforge.schemas import SESSION_KEY, WEATHER_MEASURES
 from lapforge.session import scratch_path
@@ -161,7 +161,10 @@ FROM lap_timing GROUP BY ALL
 
 
 def lap_gaps(laps: DataFrame) -> DataFrame:
-    """Per session and driver: lap range, distinct laps, missing laps, repeated rows, rows without a lap number."""
+    """Per session and driver: lap range, distinct laps, missing laps, repeated rows, rows without a lap number.
+
+    Lap numbers beyond the range of their type leave the figures that need them NULL.
+    """
     per = (
         laps.where(F.col("Driver").isNotNull())
         .groupBy(*K, "Driver")
@@ -180,9 +183,9 @@ def lap_gaps(laps: DataFrame) -> DataFrame:
         F.col("_first").try_cast("int").alias("first_lap"),
         F.col("_last").try_cast("int").alias("last_lap"),
         "distinct_laps",
-        (F.col("_last").cast("long") - F.col("_first").cast("long") + 1 - F.col("distinct_laps")).alias(
-            "missing"
-        ),
+        F.try_subtract(
+            F.try_subtract(F.col("_last").try_cast("long"), F.col("_first").try_cast("long")), F.col("distinct_laps") - 1
+        ).alias("missing"),
         (F.col("_rows") - F.col("_records")).alias("repeated_rows"),
         "null_laps",
     )
@@ -295,10 +298,8 @@ def session_status(
     """
     sessions = selected_weekends(schedule).withColumn("session_type", F.lit(lookups.RACE_SESSION))
     race = laps.where(F.col("session_type") == F.lit(lookups.RACE_SESSION))
-    bad = ~is_whole_int("LapNumber") | ~is_whole_int("Stint")
-    if "_malformed" in race.columns:
-        bad = bad | F.col("_malformed")
-    raw = race.groupBy(*K).agg(F.count(F.lit(1)).alias("raw_laps"), F.max(bad.cast("int")).alias("_bad"))
+    bad = F.max(malformed_lap(race).cast("int"))
+    raw = race.groupBy(*K).agg(F.count(F.lit(1)).alias("raw_laps"), bad.alias("_bad"))
     kept = enriched.groupBy(*K).agg(F.count(F.lit(1)).alias("kept_laps"))
     wx = weather.select(*K).distinct().withColumn("has_weather", F.lit(True))
     out = sessions.join(raw, K, "left").join(kept, K, "left").join(wx, K, "left")

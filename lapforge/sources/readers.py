@@ -5,9 +5,10 @@ required columns must exist (else the read fails before any job runs),
 declared columns are cast to their declared types, DOUBLE NaN becomes NULL,
 absent optional columns appear as typed NULL columns, and any other column
 passes through. Parquet keeps its own types. CSV and JSON are read as text and
-cast with ``try_cast``; a non-NULL value that does not cast marks its row in a
-boolean ``_malformed`` column rather than turning silently into NULL, so the
-session it belongs to can be rejected as a whole.
+cast with ``try_cast``. There ``NaN`` is missing in every column but text, and any
+other value that does not cast marks its row in a boolean ``_malformed`` column
+rather than turning silently into NULL, so that it costs its session (see
+``plans.enrich``), not the run.
 """
 
 from __future__ import annotations
@@ -77,6 +78,7 @@ def conform(
             if isinstance(dtype, T.StringType):
                 typed = raw
             else:
+                raw = f"nullif({raw}, 'NaN')"
                 typed = f"try_cast({raw} AS {ddl})"
                 bad_flags.append(f"coalesce({raw} IS NOT NULL AND {typed} IS NULL, false)")
         else:

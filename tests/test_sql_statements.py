@@ -9,7 +9,7 @@ from compare import assert_same_rows
 from conftest import duck_for
 
 from lapforge.jobs import ingest
-from lapforge.plans import analytics, enrich, models, quality, reports, steps
+from lapforge.plans import analytics, enrich, models, quality, races, reports, steps
 from lapforge.plans.sql import (
     CIRCUIT_ENRICH_SQL,
     DUPLICATE_LAP_RECORDS_SQL,
@@ -62,6 +62,9 @@ PAIRS = {
     "driver_season_summary": (analytics.run_driver_season_summary, analytics.DRIVER_SEASON_SUMMARY_SQL),
     "compound_stint_lengths": (analytics.run_compound_stint_lengths, analytics.COMPOUND_STINT_LENGTHS_SQL),
     "qualifying_order": (analytics.run_qualifying_order, analytics.QUALIFYING_ORDER_SQL),
+    "race_classification": (races.run_race_classification, races.RACE_CLASSIFICATION_SQL),
+    "safety_car_periods": (races.run_safety_car_periods, races.SAFETY_CAR_PERIODS_SQL),
+    "undercut_outcomes": (races.run_undercut_outcomes, races.UNDERCUT_OUTCOMES_SQL),
     "dropped_laps_report": (quality.run_dropped_laps_report, quality.DROPPED_LAPS_REPORT_SQL),
     "orphan_sessions": (quality.run_orphan_sessions, quality.ORPHAN_SESSIONS_SQL),
     "schedule_anomalies": (quality.run_schedule_anomalies, quality.SCHEDULE_ANOMALIES_SQL),

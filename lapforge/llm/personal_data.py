@@ -40,6 +40,7 @@ SPELLED_EMAIL = (
     r"(?:\x20?(?:\.|[\[(](?:dot|DOT)[\])])\x20?[A-Za-z0-9-]++)++"
 )
 NUMBER_GROUPS = r"(?<![0-9+])(?<![0-9][\x20.-])(?:\([0-9]{2,4}\)[\x20.-]?)?[0-9](?:[\x20.-]?[0-9]){6,}+"
+CARD_DIGITS = (13, 19)
 CUE = r"(?i)\b(?:tel|phone|call|fax|mobile|mail|contact|card|visa|ip|host|address)\b\W*$"
 
 # Most distinct kinds of span, each weighted by its number, that the trees are fitted on.
@@ -85,15 +86,19 @@ def _digits(value: Column) -> Column:
 
 
 def luhn(digits: Column) -> Column:
-    """Whether a string of digits passes the Luhn check."""
+    """Whether a string of digits is as long as a card number and passes the Luhn check."""
 
-    def add(total: Column, i: Column) -> Column:
-        d = F.ascii(F.substring(digits, -i, F.lit(1))) - 48
-        twice = F.when(d > 4, 2 * d - 9).otherwise(2 * d)
-        return total + F.when(i % 2 == 0, twice).otherwise(d)
+    def total(digits: Column) -> Column:
+        def add(total: Column, i: Column) -> Column:
+            d = F.ascii(F.substring(digits, -i, F.lit(1))) - 48
+            twice = F.when(d > 4, 2 * d - 9).otherwise(2 * d)
+            return total + F.when(i % 2 == 0, twice).otherwise(d)
 
-    total = F.aggregate(F.sequence(F.lit(1), F.length(digits)), F.lit(0), add)
-    return (F.length(digits) > 0) & (total % 10 == 0)
+        return F.when(
+            F.length(digits).between(*CARD_DIGITS), F.aggregate(F.sequence(F.lit(1), F.length(digits)), F.lit(0), add)
+        )
+
+    return F.coalesce(bind(digits, total) % 10 == 0, F.lit(False))
 
 
 def _matches(text: Column, pattern: str) -> Column:
@@ -177,7 +182,7 @@ def base_spans(text: Column) -> Column:
     passing = {
         "email": _matches(text, EMAIL),
         "ip": F.filter(_matches(text, IP), lambda s: s["value"].rlike(IP_VALUE)),
-        "card": F.filter(_matches(text, CARD), lambda s: (n_digits(s) <= 19) & luhn(_digits(s["value"]))),
+        "card": F.filter(_matches(text, CARD), lambda s: luhn(_digits(s["value"]))),
         "phone": F.filter(_matches(text, PHONE), lambda s: n_digits(s).between(9, 15)),
     }
     return F.concat(*[_typed(passing[k], F.lit(k), True) for k in KINDS])
@@ -189,7 +194,7 @@ def proposed_spans(text: Column) -> Column:
     def number_kind(value: Column) -> Column:
         return (
             F.when(value.rlike(IP_VALUE), "ip")
-            .when(F.length(_digits(value)).between(13, 19), "card")
+            .when(F.length(_digits(value)).between(*CARD_DIGITS), "card")
             .otherwise("phone")
         )
 
@@ -245,22 +250,10 @@ def candidate_spans(text: Column) -> Column:
 
 
 def _best_apart(spans: Column) -> Column:
-    """``spans`` less the proposed ones that overlap one with a better score, longer ones first on ties."""
+    """``spans`` less the proposed ones that overlap one with a better score, longer ones first on ties.
 
-    def overlapping(ordered: Column) -> Column:
-        """Whether each span, in order of position, overlaps another."""
-        ends = running(F.transform(ordered, lambda s: s["end"]), F.greatest, 0)
-        return bind(
-            ends,
-            lambda ends: F.transform(
-                ordered,
-                lambda s, i: ~s["base"]
-                & (
-                    (F.coalesce(F.get(ends, i - 1), F.lit(0).cast("long")) > s["start"])
-                    | F.coalesce(F.get(ordered, i + 1)["start"] < s["end"], F.lit(False))
-                ),
-            ),
-        )
+    Proposed spans overlap no validated one, so a stretch of overlapping spans is all of one sort.
+    """
 
     def best_first(rivals: Column) -> Column:
         ranked = F.array_sort(
@@ -281,13 +274,23 @@ def _best_apart(spans: Column) -> Column:
         )
 
     def resolve(ordered: Column) -> Column:
-        return bind(
-            overlapping(ordered),
-            lambda rival: F.concat(
-                F.filter(ordered, lambda s, i: ~F.get(rival, i)),
-                bind(F.filter(ordered, lambda s, i: F.get(rival, i)), best_first),
+        ends = running(F.transform(ordered, lambda s: s["end"]), F.greatest, 0)
+        # Stretches begin where no earlier span reaches over.
+        starts = bind(
+            ends,
+            lambda ends: F.filter(
+                F.sequence(F.lit(0), F.size(ordered) - 1),
+                lambda i: (i == 0) | (F.get(ends, i - 1) <= F.get(ordered, i)["start"]),
+            ),
+        )
+        stretches = bind(
+            starts,
+            lambda starts: F.transform(
+                starts, lambda s, i: F.slice(ordered, s + 1, F.coalesce(F.get(starts, i + 1), F.size(ordered)) - s)
             ),
         )
+        alone = lambda part: (F.size(part) == 1) | part[0]["base"]
+        return F.flatten(F.transform(stretches, lambda part: F.when(alone(part), part).otherwise(best_first(part))))
 
     only_base = F.forall(spans, lambda s: s["base"])
     return F.when(only_base, spans).otherwise(bind(F.array_sort(spans), resolve))

@@ -1,8 +1,10 @@
 """Quality rules, source mix, personal data and licences on small tables."""
 
 import collections
+import random
 import re
 import textwrap
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -140,3 +142,45 @@ def test_full_licence_files_are_recognised(spark):
     assert {r["path"]: r["license"] for r in found} == {
         **{path: path.split("/")[0] for _, path, _ in rows[:-2]}, "long/NOTICE": "MIT", "none/NOTICE": None,
     }
+
+
+# Made-up texts that once took minutes: one long number, tables of numbers, many overlapping spans.
+LONG_TEXTS = {
+    "7" * 1_000_000: 0,
+    " ".join(str(i % 1000) for i in range(250_000)): 0,
+    "1234567 [at] mail.example, " * 10_000: 10_000,
+}
+
+
+def test_long_numbers_and_tables_take_seconds(spark):
+    model = personal_data.SpanModel([], [], {"email": 0.5})
+    docs = spark.createDataFrame(list(enumerate(LONG_TEXTS)), "doc_id long, text string")
+    begun = time.monotonic()
+    found = personal_data.with_spans(docs, model).select("doc_id", F.size("spans").alias("n")).orderBy("doc_id").collect()
+    assert [r["n"] for r in found] == list(LONG_TEXTS.values())
+    assert time.monotonic() - begun < 90
+
+
+def luhn(digits):
+    folded = [int(d) * (1 + i % 2) for i, d in enumerate(reversed(digits))]
+    return sum(d - 9 if d > 9 else d for d in folded) % 10 == 0
+
+
+def plain_spans(text):
+    """Validated spans by the plain patterns."""
+    kinds = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda v: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda v: all(int(x) <= 255 for x in v.split("."))),
+        "card": (r"[0-9]([\x20-]?[0-9])+", lambda v: 13 <= len(re.sub("[^0-9]", "", v)) <= 19 and luhn(re.sub("[^0-9]", "", v))),
+        "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda v: 9 <= len(re.sub("[^0-9]", "", v)) <= 15),
+    }
+    return [(k, m.start(), m.end()) for k, (p, test) in kinds.items() for m in re.finditer(p, text, re.ASCII) if test(m[0])]
+
+
+def test_validated_spans_equal_plain_patterns(spark):
+    draw = random.Random(8)
+    pieces = ["4111 1111 1111 1111", "4111-1111", "1.2.3.4", "255.255.1.1.9", "a.b@c.de", "@", "+", "+1 (555) 010-", ".", "-", " ", "\n", "é", "x", "0", "12", "999"]
+    texts = ["".join(draw.choices(pieces, k=draw.randint(0, 25))) for _ in range(3000)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for r in personal_data.with_spans(docs, personal_data.SpanModel([], [], {})).collect():
+        assert [(s["kind"], s["start"], s["end"]) for s in r["spans"]] == plain_spans(texts[r["doc_id"]])

@@ -4,10 +4,10 @@ Every paragraph passes points for its length and commas to the elements around
 it, fewer with distance and with the share of its text that is links. The
 element with the most points is the article's container; it is kept together
 with those of its siblings that also carry points or hold running text, however
-short. Menus, headers, footers, forms and scripts are left out wherever they
-stand. Elements whose class, id or role speaks of sidebars, notices, adverts or
-reader comments count for a tenth and are left out if little remains beside the
-article; where they hold the article itself, they stay.
+short. Menus, headers, footers, forms, buttons and scripts are left out wherever
+they stand. Elements whose class, id or role speaks of sidebars, notices or adverts
+count for a tenth, reader comments for next to nothing. Beside the article they are
+left out, however long; where they hold the article itself, they stay.
 
 Results for odd rows: NULL or empty HTML, and pages without text, give the
 empty string; unclosed and stray tags are read as a browser would; text without
@@ -18,6 +18,7 @@ empty result. Only the identifier, address and HTML columns are read.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 from html import unescape
 
@@ -31,6 +32,7 @@ from lapforge.llm.common import table
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(script|style|template|noscript|textarea|svg|iframe|object|title|select)\b[^>]*(?:/>|>.*?(?:</\1\s*>|\Z)|\Z)"
+    r"|<(button|label)\b[^>]*>(?:(?!</?(?:p|div|section|article|main|body|h[1-6])\b).){0,300}?</\2\s*>"
     r"|<(/?)([a-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)"
     r"|<[/!?a-z][^>]*(?:>|\Z)",
     re.IGNORECASE | re.DOTALL,
@@ -49,7 +51,7 @@ PARAGRAPHS = set("p pre blockquote td dd li h1 h2 h3 h4 h5 h6 figcaption".split(
 IMPLIED_ENDS = {
     "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"tr"},
 }
-NEVER_TEXT = set("nav aside footer form menu dialog search".split())
+NEVER_TEXT = set("nav aside footer form fieldset menu dialog search".split())
 # Words in class, id or role that mark an element as no part of the article.
 ASIDE_WORDS = set(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments complementary consent "
@@ -57,10 +59,14 @@ ASIDE_WORDS = set(
     "newsletter notice pagination popup promo promoted related replies reply respond search share sharing "
     "sidebar signup skip social sponsor sponsored subscribe subscription toolbar widget".split()
 )
-# Such a word in a class like "no-sidebar" tells what stands elsewhere or is missing.
-ELSEWHERE = re.compile(r"(?:^|[-_])(?:no|non|without|with|has)[-_]")
+COMMENT_WORDS = set("comment comments disqus replies reply respond".split())
+# What follows such a word, as in "no-sidebar", stands elsewhere or is missing.
+ELSEWHERE = re.compile(r"(?:^|[-_])(?:no|non|without|with|has)[-_].*")
 NEVER_MARKED = set("html body main article p pre blockquote h1 h2 h3 h4 h5 h6".split())
 MARKED_WEIGHT = 0.1
+COMMENT_WEIGHT = 1e-6
+# How many elements around a paragraph get points from it.
+LEVELS = 8
 SIBLING_SHARE = 0.2
 SENTENCE_END = re.compile(r"[.!?:;…。！？][\"'”’»)\]]*$")
 
@@ -70,6 +76,7 @@ class Element:
     name: str
     parent: int
     left_out: bool
+    in_article: bool = False
     marked: bool = False
     weight: float = 1.0
     prose: bool = False
@@ -100,21 +107,24 @@ def _left_out(name: str, attributes: str, in_article: bool) -> bool:
     return False
 
 
-def _marked(name: str, attributes: str) -> bool:
-    """Whether class, id or role speak of something beside the article."""
+def _mark(name: str, attributes: str) -> float:
+    """What an element's text counts: less if class, id or role speak of something beside the article."""
     if name in NEVER_MARKED:
-        return False
+        return 1.0
+    weight = 1.0
     for key, value in ATTRIBUTE.findall(attributes):
         if key.lower() not in ("class", "id", "role"):
             continue
         for label in value.strip("\"'").lower().split():
-            words = re.split(r"[^a-z]+", label)
+            words = re.split(r"[^a-z]+", ELSEWHERE.sub("", label))
             # A section's id of several words is a link target made from its heading.
-            if (name == "section" and key.lower() == "id" and len(words) > 1) or ELSEWHERE.search(label):
+            if name == "section" and key.lower() == "id" and len(words) > 1:
                 continue
+            if not COMMENT_WORDS.isdisjoint(words):
+                return COMMENT_WEIGHT
             if not ASIDE_WORDS.isdisjoint(words):
-                return True
-    return False
+                weight = MARKED_WEIGHT
+    return weight
 
 
 def parse(html: str) -> tuple[list[Element], list[Block]]:
@@ -122,6 +132,7 @@ def parse(html: str) -> tuple[list[Element], list[Block]]:
     elements = [Element("", -1, False)]
     blocks: list[Block] = [Block(0)]
     top, links, end = 0, 0, 0
+    unclosed: Counter[str] = Counter()
 
     def add(text: str) -> None:
         if text:
@@ -132,34 +143,36 @@ def parse(html: str) -> tuple[list[Element], list[Block]]:
     for tag in MARKUP.finditer(html):
         add(html[end : tag.start()])
         end = tag.end()
-        name = (tag[3] or "").lower()
+        name = (tag[4] or "").lower()
         if not name:
             continue
         if name == "a":
-            links = 0 if tag[2] else 1
+            links = 0 if tag[3] else 1
         elif name == "br":
             add(" ")
         elif name in BLOCKS:
             links = 0
-            if tag[2]:
-                at = top
-                while at > 0 and elements[at].name != name:
-                    at = elements[at].parent
-                top = elements[at].parent if at > 0 else top
+            if tag[3]:
+                while unclosed[name]:
+                    closed = elements[top]
+                    unclosed[closed.name] -= 1
+                    top = closed.parent
+                    if closed.name == name:
+                        break
             else:
                 ends = IMPLIED_ENDS.get(name, ())
-                if elements[top].name == "p" or elements[top].name in ends:
-                    top = elements[top].parent
-                    if elements[top].name in ends:
+                for ended in ({"p", *ends}, set(ends)):
+                    if elements[top].name in ended:
+                        unclosed[elements[top].name] -= 1
                         top = elements[top].parent
                 if name != "hr":
-                    at, in_article = top, False
-                    while at > 0 and not in_article:
-                        in_article, at = elements[at].name in ("article", "main"), elements[at].parent
-                    out = elements[top].left_out or _left_out(name, tag[4], in_article)
-                    marked = _marked(name, tag[4])
-                    weight = elements[top].weight * (MARKED_WEIGHT if marked else 1)
-                    elements.append(Element(name, top, out, marked, weight))
+                    around = elements[top]
+                    out = around.left_out or _left_out(name, tag[5], around.in_article)
+                    weight = _mark(name, tag[5])
+                    in_article = around.in_article or name in ("article", "main")
+                    # However deep comments nest, they keep some weight.
+                    elements.append(Element(name, top, out, in_article, weight < 1, max(around.weight * weight, 1e-9)))
+                    unclosed[name] += 1
                     top = len(elements) - 1
             blocks.append(Block(top))
     add(html[end:])
@@ -176,29 +189,29 @@ def main_text(html: str | None) -> str:
             continue
         found.append((block.element, text))
         at = block.element
-        prose = elements[at].name in ("p", "pre", "blockquote") or SENTENCE_END.search(text) is not None
-        while at >= 0:
-            elements[at].chars += len(text)
-            elements[at].linked += min(block.linked, len(text))
-            elements[at].prose |= prose
-            at = elements[at].parent
+        elements[at].prose |= elements[at].name in ("p", "pre", "blockquote") or SENTENCE_END.search(text) is not None
+        elements[at].chars += len(text)
+        elements[at].linked += min(block.linked, len(text))
         points = (1 + text.count(",") + min(len(text) / 100, 3)) * (1 - min(block.linked / len(text), 1))
-        at = block.element
         points *= elements[at].weight
         if elements[at].name in PARAGRAPHS:
             at = elements[at].parent
-        distance = 1
-        while at >= 0:
-            elements[at].points += points / distance
-            at, distance = elements[at].parent, distance * 2
+        for level in range(LEVELS):
+            if at >= 0:
+                elements[at].points += points / 2**level
+                at = elements[at].parent
     if not found:
         return ""
+    # An element comes after the one around it.
+    for e in reversed(elements[1:]):
+        around = elements[e.parent]
+        around.chars, around.linked, around.prose = around.chars + e.chars, around.linked + e.linked, around.prose or e.prose
     for e in elements:
         e.points *= 1 - e.linked / max(e.chars, 1)
     best = max(range(len(elements)), key=lambda i: (elements[i].points, -i))
     enough = SIBLING_SHARE * elements[best].points
     # Elements that hold the best container stay, whatever they are called.
-    around_best, at = set(), best
+    around_best, at, in_marked = set(), best, elements[best].weight < 1
     while at >= 0:
         around_best.add(at)
         # An article element around the best container is the author's own boundary.
@@ -211,7 +224,8 @@ def main_text(html: str | None) -> str:
     around = elements[best].parent
     kept = [False] * len(elements)
     for i, e in enumerate(elements):
-        if e.marked and i not in around_best and e.points < enough:
+        # Where the article itself lies in a marked element, so may other parts of it.
+        if e.marked and i not in around_best and (e.points < enough or not in_marked):
             continue
         sibling = e.parent == around and i > 0 and (
             e.points >= enough or ((e.prose or e.name in PARAGRAPHS) and e.linked * 2 < e.chars)

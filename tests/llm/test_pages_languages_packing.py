@@ -2,6 +2,7 @@
 
 import os
 import random
+import time
 
 import numpy as np
 import pytest
@@ -50,6 +51,30 @@ def test_marker_words_and_short_sections_do_not_lose_the_article(html):
     assert "STAYS" in text and "A long part" in text and "GOES" not in text
 
 
+# Made up for this test: what once leaked beside a short article.
+@pytest.mark.parametrize(
+    "beside",
+    [
+        f'<div class="comments">{LONG * 40}</div>',
+        f'<div><div class="comment-list"><div class="comment">{LONG * 400}</div></div></div>',
+        f'<div class="notice-with-icon">{LONG}</div>',
+        "<button>Read more, now.</button>",
+        '<label for="q">Search, please.</label>',
+        "<fieldset><legend>Your data</legend><p>Name, address.</p></fieldset>",
+    ],
+)
+@pytest.mark.parametrize("article", ["<article><p>STAYS, all of it.</p></article>{}", "<div><p>STAYS, all of it.</p>{}</div>"])
+def test_nothing_else_survives_beside_a_short_article(article, beside):
+    assert page_text.main_text(article.format(beside)) == "STAYS, all of it."
+
+
+@pytest.mark.parametrize("nested", ["<div>", "<ul><li>", "<div><p>A sentence.</p>", "<div></p>", "<b><button>", '<div class="comment">'])
+def test_deeply_nested_pages_take_seconds(nested):
+    begun = time.monotonic()
+    assert page_text.main_text(nested * 100_000 + "<p>The end.</p>").endswith("The end.")
+    assert time.monotonic() - begun < 30
+
+
 def sentences(draw, syllables, n):
     return " ".join("".join(draw.choices(syllables, k=2)) for _ in range(n))
 

@@ -144,6 +144,54 @@ def test_full_licence_files_are_recognised(spark):
     }
 
 
+GNU_HEADER = """    This program is free software: you can redistribute it and/or modify
+    it under the terms of the GNU {name} as published by
+    the Free Software Foundation, either version {version} of the License, or
+    (at your option) any later version.
+
+    This program is distributed in the hope that it will be useful,
+    but WITHOUT ANY WARRANTY; without even the implied warranty of
+    MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+    GNU {name} for more details.
+
+    You should have received a copy of the GNU {name}
+    along with this program.  If not, see <https://www.gnu.org/licenses/>.
+"""
+STATED = [
+    ("GPL-2.0", "Licensed under the GNU GPL, version 2."),
+    ("LGPL-2.1", "This library is licensed under the GNU LGPL, version 2.1"),
+    (None, "Licensed under the GNU Affero GPL, version 3"),
+    (None, "This work is licensed under the GNU Affero General Public License, version 3."),
+    ("CC-BY-SA-4.0", "Licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
+    (None, "Licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License."),
+    ("GPL-3.0", GNU_HEADER.format(name="General Public License", version=3)),
+    ("GPL-2.0", GNU_HEADER.format(name="General Public License", version=2)),
+    ("LGPL-2.1", GNU_HEADER.format(name="Lesser General Public License", version=2.1)),
+    (None, GNU_HEADER.format(name="Affero General Public License", version=3)),
+    (None, "Licensed under the Eclipse Public License, version 2.0."),
+    (None, "SPDX-License-Identifier: ISC"),
+    ("GPL-3.0", "// SPDX-License-Identifier: GPL-3.0-or-later"),
+    ("GPL-2.0", "# SPDX-License-Identifier: GPL-2.0-only"),
+    (None, "All rights reserved. Copyright 2020."),
+]
+
+
+def test_each_licence_is_told_from_its_relatives(spark):
+    stated = STATED + licenses.notices() + [(n, f"/* SPDX-License-Identifier: {n} */") for n in licenses.LICENSES]
+    rows = [(i, f"{i}/a.c", f"int main;\n{text}\nreturn;") for i, (_, text) in enumerate(stated)]
+    found = licenses.scan_licenses(spark.createDataFrame(rows, "doc_id long, path string, text string")).collect()
+    wrong = [(stated[r["doc_id"]], r["license"]) for r in found if r["license"] != stated[r["doc_id"]][0]]
+    assert len(found) == len(rows) and not wrong
+
+
+def test_whole_text_counts_and_empty_tables(spark):
+    # Made-up text; the licence is stated in the middle.
+    rows = [(i, f"a/{i}.txt", "Released under the MIT License.\nmore words\nand an end") for i in range(5)]
+    files = spark.createDataFrame(rows, "doc_id long, path string, text string")
+    assert {r["license"] for r in licenses.scan_licenses(files).collect()} == {"MIT"}
+    assert licenses.scan_licenses(files.where("false")).count() == 0
+
+
 # Made-up texts that once took minutes: one long number, tables of numbers, many overlapping spans.
 LONG_TEXTS = {
     "7" * 1_000_000: 0,

@@ -65,7 +65,7 @@ SHORT_NAMES = [
 # Names of licences, listed above or not. "X public license" names any other.
 NAMED = (
     r"\b(agpl|lgpl|gpl|mpl|apache|cc0|cc by(?: nc)?(?: sa| nd)?|bsd|mit|artistic|boost|cddl|eupl|isc|odbl|ofl|php|python|unlicense"
-    r"|wtfpl|zlib|[a-z]+(?= public licen[cs]e\b))(?![a-uw-z])"
+    r"|wtfpl|zlib|(?!(?:a|any|commons|international|our|such|the|this)\b)[a-z]+(?= public licen[cs]e\b))(?![a-uw-z])"
 )
 # Licences whose name alone tells which.
 WITHOUT_VERSION = ["mit", "cc0"]

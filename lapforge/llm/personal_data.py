@@ -319,9 +319,7 @@ class SpanModel:
         return 1 / (1 + F.exp(-2 * margin))
 
     def accepted(self, spans: Column) -> Column:
-        """Validated spans and those scored above their kind's threshold, none of which overlap."""
-        if not self.thresholds:
-            return F.filter(spans, lambda s: s["base"])
+        """Validated spans and those scored above their kind's threshold, with their ``score``."""
         scored = F.transform(
             spans,
             lambda s: F.struct(
@@ -336,7 +334,7 @@ class SpanModel:
                 found = found | ((s["kind"] == kind) & (s["score"] >= threshold))
             return found
 
-        return bind(F.filter(scored, enough), _best_apart)
+        return F.filter(scored, enough)
 
 
 def train(docs: DataFrame, precision: float = PRECISION, sample_spans: int = SAMPLE_SPANS) -> SpanModel:
@@ -379,14 +377,17 @@ def train(docs: DataFrame, precision: float = PRECISION, sample_spans: int = SAM
 
 def with_spans(docs: DataFrame, model: SpanModel) -> DataFrame:
     """``docs`` plus ``spans``: kind, start, end (code points) and whether the span is validated."""
-    found = bind(candidate_spans(F.col("text")), model.accepted)
     order = F.array(*map(F.lit, KINDS))
-    return docs.withColumn(
+    # Step by step: Spark resolves lambdas within lambdas only to a certain depth.
+    found = docs.withColumn("spans", candidate_spans(F.col("text")))
+    found = found.withColumn("spans", model.accepted(F.col("spans")))
+    found = found.withColumn("spans", _best_apart(F.col("spans")))
+    return found.withColumn(
         "spans",
         F.transform(
             F.array_sort(
                 F.transform(
-                    found,
+                    "spans",
                     lambda s: F.struct(
                         F.array_position(order, s["kind"]).alias("rank"), s["start"].alias("start"),
                         s["end"].alias("end"), s["kind"].alias("kind"), s["base"].alias("base"),

@@ -59,21 +59,26 @@ def source_targets(sources: DataFrame, max_epochs: float = MAX_EPOCHS) -> DataFr
     )
 
 
-def _order(seed: int) -> Column:
-    return F.xxhash64(F.lit(seed), F.col("doc_id"), F.col("size"))
+def _place(seed: int) -> Column:
+    """Place of a document in the seeded order of its source, led by the part of the order it lies in."""
+    key = F.xxhash64(F.lit(seed), F.col("doc_id"), F.col("size"))
+    return F.struct(F.pmod(key, F.lit(ORDER_BUCKETS)).alias("bucket"), key.alias("key"), "doc_id", "size")
 
 
 def mix(docs: DataFrame, max_epochs: float = MAX_EPOCHS, seed: int = 17) -> DataFrame:
     """``docs`` (with ``doc_id``, ``source``, ``size``) plus ``source_size``, ``target`` and ``taken``.
 
     ``taken`` is the number of words the mix takes of a document: whole
-    repetitions, and for one document per source possibly a part.
+    repetitions, and for one document per source possibly a part. Rows that
+    share ``doc_id`` and ``size`` stand at one place and take equal parts.
+
+    Only ids and sizes are shuffled and sorted, to find where each source's
+    order is cut; the documents themselves are read once and stay where they are.
     """
-    docs = without(docs, "source_size", "target", "taken").withColumn(
-        "__bucket", F.pmod(_order(seed), F.lit(ORDER_BUCKETS))
-    )
+    docs = without(docs, "source_size", "target", "taken")
+    places = docs.select("source", "size", _place(seed).alias("place"))
     parts = stored(
-        docs.groupBy("source", "__bucket").agg(F.sum("size").alias("part")), "mixing-parts"
+        places.groupBy("source", F.col("place.bucket").alias("bucket")).agg(F.sum("size").alias("part")), "mixing-parts"
     )
     sources = parts.groupBy("source").agg(F.sum("part").alias("source_size"))
     targets = source_targets(cycled_weights(sources), max_epochs)
@@ -82,32 +87,37 @@ def mix(docs: DataFrame, max_epochs: float = MAX_EPOCHS, seed: int = 17) -> Data
         "__rest", F.round(F.col("target") - F.col("__whole") * F.col("source_size")).cast("long")
     )
     # The part of the seeded order in which the remainder of the target is met.
-    upto = Window.partitionBy("source").orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
-    running = parts.withColumn("__before", F.coalesce(F.sum("part").over(upto), F.lit(0).cast("long")))
+    upto = Window.partitionBy("source").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    running = parts.withColumn("before", F.coalesce(F.sum("part").over(upto), F.lit(0).cast("long")))
     t, r = targets.alias("t"), running.alias("r")
-    cuts = (
-        t.join(r, F.expr("t.source <=> r.source AND r.__before <= t.__rest"))
+    cut_parts = (
+        t.join(r, F.expr("t.source <=> r.source AND r.before <= t.__rest"))
         .groupBy(F.col("t.source").alias("__source"), "source_size", "target", "__whole", "__rest")
-        .agg(F.max(F.struct("r.__bucket", "r.__before")).alias("__cut"))
+        .agg(F.max(F.struct("r.bucket", "r.before")).alias("part"))
     )
-    cuts = stored(cuts, "mixing-cuts")
-    joined = docs.join(cuts, F.col("source").eqNullSafe(F.col("__source")))
-    cut = F.col("__cut")["__bucket"]
-    clear = joined.where(F.col("__bucket") != cut).withColumn(
-        "__extra", F.when(F.col("__bucket") < cut, F.col("size")).otherwise(0)
-    )
-    order = Window.partitionBy("source").orderBy(_order(seed), "doc_id", "size")
-    earlier = F.coalesce(
-        F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0).cast("long")
+    cut_parts = stored(cut_parts, "mixing-cut-parts")
+    # The place within that part, and what is left for the rows that stand there.
+    of_source = ["__source", "source_size", "target", "__whole"]
+    here = F.col("source").eqNullSafe(F.col("__source")) & (F.col("place.bucket") == F.col("part.bucket"))
+    earlier = Window.partitionBy("__source").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
+    cuts = (
+        places.join(cut_parts, here)
+        .groupBy(*of_source, (F.col("__rest") - F.col("part.before")).alias("left"), "place")
+        .agg(F.sum("size").alias("words"), F.count(F.lit(1)).alias("rows"))
+        .withColumn("left", F.col("left") - F.coalesce(F.sum("words").over(earlier), F.lit(0).cast("long")))
+        .where("left >= 0")
+        .groupBy(*of_source)
+        .agg(F.max(F.struct("place", F.floor(F.col("left") / F.col("rows")).alias("share"))).alias("__cut"))
     )
-    left = F.col("__rest") - F.col("__cut")["__before"] - earlier
-    at_cut = joined.where(F.col("__bucket") == cut).withColumn(
-        "__extra", F.greatest(F.lit(0), F.least(F.col("size"), left))
+    cuts = stored(cuts, "mixing-cuts")
+    place = _place(seed)
+    extra = F.when(place < F.col("__cut.place"), F.col("size")).when(
+        place == F.col("__cut.place"), F.least("size", "__cut.share")
     )
     return (
-        clear.unionByName(at_cut)
-        .withColumn("taken", (F.col("__whole") * F.col("size") + F.col("__extra")).cast("long"))
-        .drop("__bucket", "__source", "__whole", "__rest", "__cut", "__extra")
+        docs.join(cuts, F.col("source").eqNullSafe(F.col("__source")))
+        .withColumn("taken", (F.col("__whole") * F.col("size") + F.coalesce(extra, F.lit(0))).cast("long"))
+        .drop("__source", "__whole", "__cut")
     )
 
 

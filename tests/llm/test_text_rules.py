@@ -71,6 +71,15 @@ def test_mix_meets_targets_and_limits(spark):
     assert mixing.mix(docs.limit(0)).count() == 0
 
 
+def test_mix_shares_evenly_among_rows_without_ids(spark):
+    rows = [(None, "a", 10)] * 300 + [(i, "b", 10) for i in range(300)] + [(7, None, 0)]
+    found = mixing.mix(spark.createDataFrame(rows, "doc_id long, source string, size long")).collect()
+    by_source = {s: [r for r in found if r["source"] == s] for s in ("a", "b", None)}
+    assert len({r["taken"] for r in by_source["a"]}) == 1 and [r["taken"] for r in by_source[None]] == [0]
+    for rows in (by_source["a"], by_source["b"]):
+        assert abs(sum(r["taken"] for r in rows) - rows[0]["target"]) < len(rows)
+
+
 # Contact details below are invented.
 PRIVATE = [
     None,

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from lapforge import lookups
 from lapforge.functions import ns_to_seconds, plausible_lap
+from lapforge.operators.circuits import CIRCUITS_SCHEMA
 from lapforge.operators.filters import scheduled_laps
 from lapforge.plans.enrich import enrich_laps, enriched_from_folder, invalid_sessions, landing_problems
 from lapforge.schemas import ENRICHED_SCHEMA, SESSION_KEY
@@ -246,18 +247,28 @@ def _fresh_database(spark: SparkSession, location: str) -> str:
     return name
 
 
-def run_season_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """Ingest every season of a landing folder into a fresh publication area and
-    return the published catalog lap table."""
+def _ingest_folder(spark: SparkSession, folder: str) -> str | None:
+    """Ingest every season of a landing folder into a fresh publication area; returns its
+    database, or None when there was nothing to publish."""
     schedule, laps, weather = read_inputs(spark, folder)
     area = scratch_path(spark, "ingest")
     database = _fresh_database(spark, f"{area}/catalog")
     result = season_ingest(
         spark, schedule, laps, weather, output_path=f"{area}/laps", database=database, work_dir=f"{area}/work"
     )
-    if not result.published:
-        return spark.createDataFrame([], ENRICHED_SCHEMA)
-    return read_laps_table(spark, "laps", database)
+    return database if result.published else None
+
+
+def run_season_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest every season of a landing folder and return the published catalog lap table."""
+    database = _ingest_folder(spark, folder)
+    return read_laps_table(spark, "laps", database) if database else spark.createDataFrame([], ENRICHED_SCHEMA)
+
+
+def run_circuits(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest every season of a landing folder and return the circuit list published with it."""
+    database = _ingest_folder(spark, folder)
+    return spark.table(f"`{database}`.`circuits`") if database else spark.createDataFrame([], CIRCUITS_SCHEMA)
 
 
 def run_parquet_roundtrip(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,6 +1,6 @@
-"""What happened in each race: its result, safety-car periods and undercuts.
+"""What happened in each race: result, safety-car periods, undercuts, passes and the cost of stops.
 
-All three read the race laps of conventional weekends before the lap-time filter,
+All of them read the race laps of conventional weekends before the lap-time filter,
 without sessions that hold a malformed record. Laps are first reduced to one row per
 driver, per lap number, or per driver and lap; races, drivers and laps are ordered
 only in these small tables.
@@ -11,14 +11,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lapforge.functions import compound_normalized, ns_to_seconds
+from lapforge.functions import compound_normalized, ns_to_seconds, plausible_lap, track_id
+from lapforge.operators.circuits import attach_circuits
 from lapforge.operators.filters import scheduled_laps
-from lapforge.plans.analytics import GAP_TO_LEADER_SQL, PIT_STOP_LAPS_SQL, lap_clocks, pit_stops
-from lapforge.plans.enrich import flag_records, invalid_sessions
+from lapforge.plans.analytics import (
+    DRIVER_SESSION_PACE_SQL,
+    GAP_TO_LEADER_SQL,
+    PIT_STOP_LAPS_SQL,
+    driver_session_pace,
+    lap_clocks,
+    pit_stops,
+)
+from lapforge.plans.enrich import enriched_from_folder, flag_records, invalid_sessions
 from lapforge.operators import windows
 from lapforge.operators.copies import COPIES, COPY_INDEX, expand_copies
 from lapforge.plans.quality import SESSION_STATUS_SQL
-from lapforge.plans.sql import SCANNED_LAPS_SQL, scheduled_query
+from lapforge.plans.sql import CIRCUIT_ENRICH_SQL, SCANNED_LAPS_SQL, scheduled_query
 from lapforge.schemas import SESSION_KEY
 from lapforge.session import materialize
 from lapforge.sources import read_laps, read_schedule, table_path
@@ -233,6 +241,119 @@ WHERE b.rival_lap > b.lap AND b.rival_lap <= b.lap + 5
 """
 
 
+def on_track_passes(selected: DataFrame) -> DataFrame:
+    """Places that each driver of a race won and lost on the track, on laps without a pit visit.
+
+    A pass on a lap is a pair of cars whose order differs between its start and its end.
+    Pairs are counted, not listed: cars are numbered by their order at the start, and at
+    each binary digit of that number those of one half count who of the other half of
+    their block got past them.
+    """
+    visit = F.col("PitInTime").isNotNull() | F.col("PitOutTime").isNotNull()
+    known = selected.where("Driver IS NOT NULL AND LapNumber IS NOT NULL")
+    clocks = (
+        known.groupBy(*RACE, "Driver", F.col("LapNumber").cast("int").alias("lap"))
+        .agg(F.min("Time").alias("end"), F.bool_or(visit).alias("pit"))
+        .where("end IS NOT NULL")
+    )
+    by_lap = Window.partitionBy(*RACE, "Driver").orderBy("lap")
+    follows = (F.lag("lap").over(by_lap) == F.col("lap") - 1) & ~F.col("pit")
+    clocks = materialize(clocks.withColumn("start", F.when(follows, F.lag("end").over(by_lap))))
+    on_lap = Window.partitionBy(*RACE, "lap")
+    # Cars that start a lap together are numbered as they end it, so they do not pass each other.
+    numbered = clocks.where("start IS NOT NULL").withColumns(
+        {"number": F.row_number().over(on_lap.orderBy("start", "end")) - 1, "cars": F.count(F.lit(1)).over(on_lap)}
+    )
+    halves = numbered.withColumn("digit", F.explode(F.expr("sequence(0, int(log2(cars)))"))).withColumns(
+        {"block": F.expr("shiftright(number, digit + 1)"), "behind": F.expr("shiftright(number, digit) % 2 = 1")}
+    )
+    block = Window.partitionBy(*RACE, "lap", "digit", "block")
+    slower = block.orderBy(F.desc("end")).rangeBetween(Window.unboundedPreceding, -1)
+    faster = block.orderBy("end").rangeBetween(Window.unboundedPreceding, -1)
+    passes = (
+        halves.withColumn("made", F.when(F.col("behind"), F.count_if(~F.col("behind")).over(slower)))
+        .withColumn("lost", F.when(~F.col("behind"), F.count_if("behind").over(faster)))
+        .groupBy(*RACE, "Driver")
+        .agg(F.count_if(F.col("digit") == 0).alias("laps"), F.sum("made").alias("made"), F.sum("lost").alias("lost"))
+    )
+    drivers = clocks.select(*RACE, "Driver").distinct()
+    none = F.lit(0).cast("long")
+    return drivers.join(passes, [*RACE, "Driver"], "left").select(
+        *RACE, "Driver", *[F.coalesce(c, none).alias(c) for c in ("laps", "made", "lost")]
+    )
+
+
+ON_TRACK_PASSES_SQL = f"""
+WITH {_VALID},
+g AS (SELECT * FROM ({GAP_TO_LEADER_SQL}) WHERE (season, event_name) NOT IN (SELECT (season, event_name) FROM bad)),
+v AS (SELECT DISTINCT season, event_name, Driver, LapNumber FROM lap_timing
+      WHERE session_type = 'R' AND (PitInTime IS NOT NULL OR PitOutTime IS NOT NULL)),
+c AS (
+    SELECT n.season, n.event_name, n.Driver, n.LapNumber, m.Time AS t0, n.Time AS t1
+    FROM g n JOIN g m ON m.season = n.season AND m.event_name = n.event_name AND m.Driver = n.Driver
+        AND m.LapNumber = n.LapNumber - 1
+    WHERE NOT EXISTS (SELECT 1 FROM v WHERE v.season = n.season AND v.event_name = n.event_name
+                      AND v.Driver = n.Driver AND v.LapNumber = n.LapNumber)),
+x AS (
+    SELECT a.season, a.event_name, a.Driver AS winner, b.Driver AS loser
+    FROM c a JOIN c b ON a.season = b.season AND a.event_name = b.event_name AND a.LapNumber = b.LapNumber
+        AND a.t0 > b.t0 AND a.t1 < b.t1),
+w AS (SELECT season, event_name, winner AS Driver, count(*) AS made FROM x GROUP BY ALL),
+o AS (SELECT season, event_name, loser AS Driver, count(*) AS lost FROM x GROUP BY ALL),
+k AS (SELECT season, event_name, Driver, count(*) AS laps FROM c GROUP BY ALL)
+SELECT season, event_name, Driver, coalesce(laps, 0) AS laps, coalesce(made, 0) AS made, coalesce(lost, 0) AS lost
+FROM (SELECT DISTINCT season, event_name, Driver FROM g) LEFT JOIN k USING (season, event_name, Driver)
+LEFT JOIN w USING (season, event_name, Driver) LEFT JOIN o USING (season, event_name, Driver)
+"""
+
+
+def pit_loss_measured(selected: DataFrame, enriched: DataFrame) -> DataFrame:
+    """Median time that a stop cost at each track, beside the listed pit-lane loss.
+
+    A stop costs what its in-lap and out-lap took beyond two median laps of the driver;
+    stops under a safety car or red flag and laps of implausible length are left out.
+    """
+    seconds = ns_to_seconds("LapTime")
+    undisturbed = ~F.coalesce(F.col("TrackStatus").rlike("[456]"), F.lit(False))
+    usable = selected.where(F.col("Driver").isNotNull() & plausible_lap(seconds) & undisturbed)
+    lap = F.col("LapNumber").cast("int")
+    arriving = usable.where("PitInTime IS NOT NULL").select(*RACE, "Driver", "lap_seq", lap.alias("lap"), seconds.alias("_in"))
+    leaving = usable.where("PitOutTime IS NOT NULL").select(
+        *RACE, "Driver", F.col("lap_seq").alias("_out_seq"), (lap - 1).alias("lap"), seconds.alias("_out")
+    )
+    stops = arriving.distinct().join(leaving.distinct(), [*RACE, "Driver", "lap"])
+    pace = driver_session_pace(enriched).where("median_lap IS NOT NULL").select(*RACE, "Driver", "median_lap")
+    losses = (
+        stops.join(pace, [*RACE, "Driver"])
+        .groupBy(track_id("event_name").alias("track_id"))
+        .agg(
+            F.count(F.lit(1)).alias("stops"),
+            F.percentile(F.col("_in") + F.col("_out") - 2 * F.col("median_lap"), F.lit(0.5)).alias("median_loss"),
+        )
+    )
+    return attach_circuits(losses).select("track_id", "stops", "median_loss", F.col("pit_loss_time").alias("listed_loss"))
+
+
+PIT_LOSS_MEASURED_SQL = f"""
+WITH {_VALID},
+m AS ({DRIVER_SESSION_PACE_SQL}),
+c AS ({CIRCUIT_ENRICH_SQL}),
+s AS (
+    SELECT DISTINCT lap_seq, season, event_name, Driver, LapNumber, LapTime / 1e9 AS t, PitInTime, PitOutTime
+    FROM ({SCANNED_LAPS_SQL})
+    WHERE session_type = 'R' AND LapTime > 30000000000 AND LapTime < 300000000000
+      AND NOT regexp_matches(coalesce(TrackStatus, ''), '[456]')
+      AND (season, event_name) IN (SELECT (season, EventName) FROM event_schedule WHERE EventFormat = 'conventional')
+      AND (season, event_name) NOT IN (SELECT (season, event_name) FROM bad))
+SELECT c.track_id, count(*) AS stops, median(i.t + o.t - 2 * m.median_lap) AS median_loss, any_value(c.pit_loss_time) AS listed_loss
+FROM s i JOIN s o ON i.season = o.season AND i.event_name = o.event_name AND i.Driver = o.Driver AND o.LapNumber = i.LapNumber + 1
+JOIN m ON m.season = i.season AND m.event_name = i.event_name AND m.Driver = i.Driver
+JOIN c ON c.season = i.season AND c.event_name = i.event_name
+WHERE i.PitInTime IS NOT NULL AND o.PitOutTime IS NOT NULL AND m.median_lap IS NOT NULL
+GROUP BY c.track_id
+"""
+
+
 def _race_laps(spark: SparkSession, folder: str) -> DataFrame:
     laps = read_laps(spark, table_path(folder, "lap_timing"))
     return valid_race_laps(laps, read_schedule(spark, table_path(folder, "event_schedule")))
@@ -251,3 +372,13 @@ def run_safety_car_periods(spark: SparkSession, folder: str) -> DataFrame:
 def run_undercut_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     """Outcome of every undercut of a landing folder's races."""
     return undercut_outcomes(_race_laps(spark, folder))
+
+
+def run_on_track_passes(spark: SparkSession, folder: str) -> DataFrame:
+    """Passes on the track by and on every driver of a landing folder's races."""
+    return on_track_passes(_race_laps(spark, folder))
+
+
+def run_pit_loss_measured(spark: SparkSession, folder: str) -> DataFrame:
+    """Measured cost of a pit stop at every track of a landing folder."""
+    return pit_loss_measured(_race_laps(spark, folder), enriched_from_folder(spark, folder, lap_columns=()))

@@ -70,14 +70,16 @@ def track_id_sql(column: str) -> str:
     )
 
 
+TRACKS_CTE = _tracks_cte()
+
 TRACK_ID_SQL = f"""
-WITH {_tracks_cte()}
+WITH {TRACKS_CTE}
 SELECT event_name, {track_id_sql('n.event_name')} AS track_id
 FROM (SELECT DISTINCT event_name FROM lap_timing) n
 """
 
 EVENT_NAME_VARIANTS_SQL = f"""
-WITH {_tracks_cte()},
+WITH {TRACKS_CTE},
 names AS (SELECT event_name AS name FROM lap_timing UNION SELECT EventName FROM event_schedule),
 named AS (SELECT name, {track_id_sql('names.name')} AS track_id FROM names),
 lap_rows AS (SELECT event_name AS name, count(*) AS n FROM lap_timing GROUP BY 1),
@@ -111,7 +113,7 @@ FROM session_weather
 """
 
 CIRCUIT_ENRICH_SQL = f"""
-WITH {_tracks_cte()}, {_circuits_cte()},
+WITH {TRACKS_CTE}, {_circuits_cte()},
 w AS (SELECT DISTINCT season, event_name FROM lap_timing
       WHERE session_type = 'R' AND (season, event_name) IN
           (SELECT (season, EventName) FROM event_schedule WHERE EventFormat = 'conventional')),

@@ -29,7 +29,8 @@ def _norm(v):
         ts = pd.Timestamp(v)
         return (ts.tz_convert(None) if ts.tzinfo else ts).isoformat()
     if isinstance(v, dt.date):
-        return v.isoformat()
+        # DuckDB hands dates to pandas as timestamps at midnight.
+        return pd.Timestamp(v).isoformat()
     return v
 
 

@@ -141,3 +141,10 @@ def test_merge_of_other_sessions_rewrites_nothing(spark, tmp_path):
     practice = lp.withColumn("session_type", F.lit("FP1"))
     assert upsert_sessions(spark, lp.unionByName(practice), practice, cal, wx, out) == ()
     assert sorted(read_laps_parquet(spark, out).inputFiles()) == files
+
+
+def test_circuit_list_comes_with_the_ingest(spark, data_dir):
+    from lapforge.jobs.ingest import run_circuits
+    from lapforge.operators.circuits import circuits_frame
+
+    assert sorted(run_circuits(spark, f"{data_dir}/sf0.001").collect()) == sorted(circuits_frame(spark).collect())

@@ -9,7 +9,7 @@ from compare import assert_same_rows
 from conftest import duck_for
 
 from lapforge.jobs import ingest
-from lapforge.plans import analytics, enrich, models, quality, races, reports, steps
+from lapforge.plans import analytics, enrich, history, models, quality, races, repair, reports, steps
 from lapforge.plans.sql import (
     CIRCUIT_ENRICH_SQL,
     DUPLICATE_LAP_RECORDS_SQL,
@@ -65,6 +65,11 @@ PAIRS = {
     "race_classification": (races.run_race_classification, races.RACE_CLASSIFICATION_SQL),
     "safety_car_periods": (races.run_safety_car_periods, races.SAFETY_CAR_PERIODS_SQL),
     "undercut_outcomes": (races.run_undercut_outcomes, races.UNDERCUT_OUTCOMES_SQL),
+    "on_track_passes": (races.run_on_track_passes, races.ON_TRACK_PASSES_SQL),
+    "pit_loss_measured": (races.run_pit_loss_measured, races.PIT_LOSS_MEASURED_SQL),
+    "lap_record_repair": (repair.run_lap_record_repair, repair.LAP_RECORD_REPAIR_SQL),
+    "race_summary_history": (history.run_race_summary_history, history.RACE_SUMMARY_HISTORY_SQL),
+    "track_pace_change": (history.run_track_pace_change, history.TRACK_PACE_CHANGE_SQL),
     "dropped_laps_report": (quality.run_dropped_laps_report, quality.DROPPED_LAPS_REPORT_SQL),
     "orphan_sessions": (quality.run_orphan_sessions, quality.ORPHAN_SESSIONS_SQL),
     "schedule_anomalies": (quality.run_schedule_anomalies, quality.SCHEDULE_ANOMALIES_SQL),

@@ -354,31 +354,32 @@ GROUP BY c.track_id
 """
 
 
-def _race_laps(spark: SparkSession, folder: str) -> DataFrame:
+def race_laps(spark: SparkSession, folder: str) -> DataFrame:
+    """Race laps of a landing folder that the race queries read."""
     laps = read_laps(spark, table_path(folder, "lap_timing"))
     return valid_race_laps(laps, read_schedule(spark, table_path(folder, "event_schedule")))
 
 
 def run_race_classification(spark: SparkSession, folder: str) -> DataFrame:
     """Result of every race of a landing folder."""
-    return race_classification(_race_laps(spark, folder))
+    return race_classification(race_laps(spark, folder))
 
 
 def run_safety_car_periods(spark: SparkSession, folder: str) -> DataFrame:
     """Safety-car periods of every race of a landing folder."""
-    return safety_car_periods(_race_laps(spark, folder))
+    return safety_car_periods(race_laps(spark, folder))
 
 
 def run_undercut_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     """Outcome of every undercut of a landing folder's races."""
-    return undercut_outcomes(_race_laps(spark, folder))
+    return undercut_outcomes(race_laps(spark, folder))
 
 
 def run_on_track_passes(spark: SparkSession, folder: str) -> DataFrame:
     """Passes on the track by and on every driver of a landing folder's races."""
-    return on_track_passes(_race_laps(spark, folder))
+    return on_track_passes(race_laps(spark, folder))
 
 
 def run_pit_loss_measured(spark: SparkSession, folder: str) -> DataFrame:
     """Measured cost of a pit stop at every track of a landing folder."""
-    return pit_loss_measured(_race_laps(spark, folder), enriched_from_folder(spark, folder, lap_columns=()))
+    return pit_loss_measured(race_laps(spark, folder), enriched_from_folder(spark, folder, lap_columns=()))

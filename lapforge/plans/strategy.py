@@ -13,13 +13,15 @@ from itertools import combinations_with_replacement, product
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lapforge.operators.circuits import attach_circuits
 from lapforge.operators.filters import unflagged_laps
+from lapforge.plans.analytics import pit_stops
 from lapforge.plans.enrich import enriched_from_folder
-from lapforge.plans.races import RACE, race_laps
+from lapforge.plans.races import RACE, race_classification, race_laps
+from lapforge.session import materialize
 
 # In the order in which plans name them.
 TYRES = ("hard", "medium", "soft")
@@ -141,8 +143,8 @@ def cheapest_plan(laps: int, stops: int, offsets: list, wears: list) -> tuple[fl
     return (float(best), min(texts)) if texts else None
 
 
-def best_pit_plans(enriched: DataFrame, selected: DataFrame) -> DataFrame:
-    """The cheapest plan of each race with one, two and three stops, and what it loses on the best of them.
+def race_models(enriched: DataFrame, selected: DataFrame) -> DataFrame:
+    """Per race its length in ``laps``, its track's tyre model and its ``pit_loss_time``.
 
     ``selected`` is the race laps before the lap-time filter, which tell a race's length.
     Races at tracks whose laps do not tell wear from fuel have no rows.
@@ -154,6 +156,11 @@ def best_pit_plans(enriched: DataFrame, selected: DataFrame) -> DataFrame:
         .agg(F.max("LapNumber").cast("int").alias("laps"))
     )
     races = laps.select(*RACE, "track_id").distinct().join(lengths, RACE).join(tyre_model(laps), "track_id")
+    return attach_circuits(races).select(*RACE, "laps", "offsets", "wears", "pit_loss_time")
+
+
+def best_pit_plans(models: DataFrame) -> DataFrame:
+    """The cheapest plan of each race with one, two and three stops, and what it loses on the best of them."""
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -166,12 +173,91 @@ def best_pit_plans(enriched: DataFrame, selected: DataFrame) -> DataFrame:
                 rows += [(race.season, race.event_name, s, race.laps, p, c - least) for s, (c, p) in plans.items()]
             yield pd.DataFrame(rows, columns=["season", "event_name", "stops", "laps", "plan", "loss"])
 
-    return attach_circuits(races).mapInPandas(
+    return models.mapInPandas(
         search, "season int, event_name string, stops int, laps int, plan string, loss double"
     )
 
 
+def _cost(stints: Column) -> Column:
+    """Seconds that ``stints`` (an array of ``tyre`` and ``n`` laps) and the stops between them cost;
+    NULL where the track's laps do not tell a tyre."""
+    def stint(s: Column) -> Column:
+        tyre = F.array_position(F.array(*map(F.lit, TYRES)), s["tyre"]).cast("int")
+        offset, wear = (F.when(tyre > 0, F.get(F.col(c), tyre - 1)) for c in ("offsets", "wears"))
+        return offset * s["n"] + wear * s["n"] * (s["n"] + 1) / 2
+
+    stops = (F.size(stints) - 1) * F.col("pit_loss_time")
+    return F.aggregate(stints, stops.cast("double"), lambda total, s: total + stint(s))
+
+
+def replay(selected: DataFrame, models: DataFrame, plans: DataFrame) -> DataFrame:
+    """Where each driver would have finished on the ``plan`` that ``plans`` names for the race.
+
+    The rivals' races stay as they were. Drivers who were lapped, and those who used a
+    tyre that the track's model lacks, have no new time.
+    """
+    stops = (
+        pit_stops(selected)
+        .where("lap IS NOT NULL")
+        .groupBy(*RACE, "Driver")
+        .agg(F.array_sort(F.collect_list(F.struct("stop", "lap"))).alias("_stops"))
+    )
+    # A stop after the last timed lap begins a stint without laps.
+    at = F.transform(
+        F.coalesce(F.col("_stops.lap"), F.array().cast("array<int>")), lambda lap: F.least(lap, F.col("laps") + 1)
+    )
+    driven = F.arrays_zip(
+        F.split("strategy", "-").alias("tyre"),
+        F.zip_with(
+            F.concat(at, F.array(F.col("laps") + 1)), F.concat(F.array(F.lit(1)), at), lambda end, start: end - start
+        ).alias("n"),
+    )
+    planned = F.transform(
+        F.split("plan", "-"),
+        lambda s: F.struct(F.split(s, ":")[0].alias("tyre"), F.split(s, ":")[1].cast("int").alias("n")),
+    )
+    results = (
+        race_classification(selected)
+        .join(stops, [*RACE, "Driver"], "left")
+        .withColumn("driven", driven)
+        .drop("laps")
+        .join(models.drop("laps"), RACE)
+        .join(plans.select(*RACE, "plan"), RACE)
+    )
+    lost = F.when(F.col("laps_down") == 0, F.round(_cost(F.col("driven")) - _cost(planned), 3))
+    timed = materialize(results.select(*RACE, "Driver", "place", "finish_time", "laps_down", lost.alias("time_lost")))
+    timed = timed.withColumn("new_time", F.col("finish_time") - F.col("time_lost"))
+    # Old and new times in one order; a new time comes before the equal old ones.
+    finishes = timed.where("laps_down = 0").select(*RACE, F.col("finish_time").alias("t"), F.lit(1).alias("old"))
+    asked = timed.where("new_time IS NOT NULL").select(*RACE, F.col("new_time").alias("t"), F.lit(0).alias("old"))
+    order = Window.partitionBy(*RACE).orderBy("t", "old").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ahead = (
+        finishes.unionByName(asked.distinct())
+        .withColumn("ahead", F.sum("old").over(order))
+        .where("old = 0")
+        .select(*RACE, F.col("t").alias("new_time"), "ahead")
+    )
+    itself = (F.col("finish_time") < F.col("new_time")).cast("int")
+    return timed.join(ahead, [*RACE, "new_time"], "left").select(
+        *RACE, "Driver", "place", "finish_time", "time_lost", "new_time",
+        (F.col("ahead") - itself + 1).cast("int").alias("new_place"),
+    )
+
+
+def _inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    enriched = enriched_from_folder(spark, folder, lap_columns=("PitInTime", "PitOutTime", "TrackStatus"))
+    selected = race_laps(spark, folder)
+    return selected, race_models(enriched, selected)
+
+
 def run_best_pit_plan(spark: SparkSession, folder: str) -> DataFrame:
     """Cheapest pit plans of every race of a landing folder."""
-    enriched = enriched_from_folder(spark, folder, lap_columns=("PitInTime", "PitOutTime", "TrackStatus"))
-    return best_pit_plans(enriched, race_laps(spark, folder))
+    return best_pit_plans(_inputs(spark, folder)[1])
+
+
+def run_strategy_what_if(spark: SparkSession, folder: str) -> DataFrame:
+    """Every race of a landing folder with each driver in turn on the race's cheapest plan."""
+    selected, models = _inputs(spark, folder)
+    models = materialize(models)
+    best = best_pit_plans(models).where("loss = 0").groupBy(*RACE).agg(F.min_by("plan", "stops").alias("plan"))
+    return replay(selected, models, best)

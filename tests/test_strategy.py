@@ -82,3 +82,41 @@ def test_plans_of_landed_races(spark, data_dir):
         stints = [part.split(":") for part in r.plan.split("-")]
         assert len(stints) == r.stops + 1 and sum(int(n) for _, n in stints) == r.laps and len({t for t, _ in stints}) > 1
     assert races and all(sorted(p) == [1, 2, 3] and min(r.loss for r in p.values()) == 0 for p in races.values())
+
+
+def test_replay_on_another_plan(spark):
+    from builders import laps
+
+    from lapforge.plans.strategy import replay
+
+    def race(driver, stop, total, last=10):
+        return [
+            {
+                "Driver": driver, "LapNumber": float(n), "Time": total * n / 10, "LapTime": total / 10,
+                "Stint": 1.0 if n < stop else 2.0, "Compound": "HARD" if n < stop else "SOFT",
+            }
+            for n in range(1, last + 1)
+        ]
+
+    rows = race("A", 6, 900) + race("B", 3, 903) + race("C", 11, 904) + race("D", 6, 950, last=9)
+    key = (2024, "Monaco Grand Prix")
+    model = "season int, event_name string, laps int, offsets array<double>, wears array<double>, pit_loss_time long"
+    models = spark.createDataFrame([(*key, 10, [0.0, None, -1.0], [0.5, None, 1.0], 20)], model)
+    plans = spark.createDataFrame([(*key, "hard:5-soft:5")], "season int, event_name string, plan string")
+    found = {r.Driver: tuple(r)[3:] for r in replay(laps(spark, rows), models, plans).collect()}
+    # On the plan: 7.5 + 10 + 20 s. B drove 2 laps on hard and 8 on soft: 1.5 + 28 + 20 s. C did not stop: 27.5 s.
+    assert found == {
+        "A": (1, 900.0, 0.0, 900.0, 1), "B": (2, 903.0, 12.0, 891.0, 1),
+        "C": (3, 904.0, -10.0, 914.0, 3), "D": (4, 855.0, None, None, None),
+    }
+
+
+def test_replay_of_landed_races(spark, data_dir):
+    from lapforge.plans.strategy import run_strategy_what_if
+
+    rows = run_strategy_what_if(spark, f"{data_dir}/sf0.01").collect()
+    for r in [r for r in rows if r.time_lost is not None]:
+        # A lapped driver may have stopped the clock earlier, but is not ahead.
+        others = [o for o in rows if (o.season, o.event_name) == (r.season, r.event_name) and o.Driver != r.Driver]
+        assert r.new_place <= 1 + sum(o.finish_time < r.new_time for o in others)
+    assert sum(r.time_lost is not None for r in rows) > 20

@@ -99,6 +99,8 @@ def test_replay_on_another_plan(spark):
         ]
 
     rows = race("A", 6, 900) + race("B", 3, 903) + race("C", 11, 904) + race("D", 6, 950, last=9)
+    # E changes tyres on a lap after the last timed one.
+    rows += [{**r, "Time": r["Time"] if r["LapNumber"] <= 10 else None} for r in race("E", 12, 990, last=12)]
     key = (2024, "Monaco Grand Prix")
     model = "season int, event_name string, laps int, offsets array<double>, wears array<double>, pit_loss_time long"
     models = spark.createDataFrame([(*key, 10, [0.0, None, -1.0], [0.5, None, 1.0], 20)], model)
@@ -107,7 +109,8 @@ def test_replay_on_another_plan(spark):
     # On the plan: 7.5 + 10 + 20 s. B drove 2 laps on hard and 8 on soft: 1.5 + 28 + 20 s. C did not stop: 27.5 s.
     assert found == {
         "A": (1, 900.0, 0.0, 900.0, 1), "B": (2, 903.0, 12.0, 891.0, 1),
-        "C": (3, 904.0, -10.0, 914.0, 3), "D": (4, 855.0, None, None, None),
+        "C": (3, 904.0, -10.0, 914.0, 3), "D": (5, 855.0, None, None, None),
+        "E": (4, 990.0, 10.0, 980.0, 4),
     }
 
 

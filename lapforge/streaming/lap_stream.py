@@ -29,6 +29,8 @@ BATCH = "_batch"
 # Sessions are spread over this many parts of the raw table by a hash of their key.
 PART = "_part"
 PARTS = 4096
+# Rows of one part that a batch writes to one file; a part with more is spread over several.
+FILE_ROWS = 1_000_000
 
 
 def lap_stream(spark: SparkSession, landing_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -44,6 +46,20 @@ def read_parts(spark: SparkSession, raw_path: str, parts: list[int]) -> DataFram
     return spark.read.option("basePath", raw_path).parquet(*[f"{raw_path}/{PART}={p}" for p in parts])
 
 
+def land(batch: DataFrame, rows: dict[int, int], batch_id: int, raw_path: str, file_rows: int = FILE_ROWS) -> None:
+    """Write a batch to its parts of the raw table; ``rows`` holds the batch's rows per part.
+
+    Each part's rows are brought together first. Otherwise every task would write a file
+    of its own to every part, and their number would grow with tasks times parts.
+    """
+    large = [part for part, n in rows.items() if n > file_rows]
+    files = -(-max(rows.values()) // file_rows)
+    file = F.when(F.col(PART).isin(large), F.spark_partition_id() % files).otherwise(0)
+    batch.withColumn(BATCH, F.lit(batch_id)).repartition(PART, file).write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic"
+    ).partitionBy(PART, BATCH).parquet(raw_path)
+
+
 def summary_path_of(output_path: str) -> str:
     return output_path.rstrip("/") + "_race_summary"
 
@@ -68,15 +84,13 @@ def start_lap_ingest(
         log = ProgressLog(spark, f"{state_path}/batches/{batch_id}/progress")
         done = log.done()
         batch = batch.withColumn(PART, F.pmod(F.xxhash64(*SESSION_KEY), F.lit(PARTS)).cast("int"))
-        parts = [r[PART] for r in batch.select(PART).distinct().collect()]
-        if not parts:
+        rows = {r[PART]: r["count"] for r in batch.groupBy(PART).count().collect()}
+        if not rows:
             return
         if "landed" not in done:
-            batch.withColumn(BATCH, F.lit(batch_id)).write.mode("overwrite").option(
-                "partitionOverwriteMode", "dynamic"
-            ).partitionBy(PART, BATCH).parquet(raw_path)
+            land(batch, rows, batch_id, raw_path)
             log.mark("landed")
-        landed = read_parts(spark, raw_path, parts)
+        landed = read_parts(spark, raw_path, list(rows))
         arrived = landed.where(F.col(BATCH) == F.lit(batch_id))
         seasons = upsert_sessions(
             spark,

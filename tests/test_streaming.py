@@ -5,7 +5,7 @@ from builders import laps, schedule, weather
 from lapforge.plans.enrich import enrich_laps
 from lapforge.sinks import read_laps_parquet
 from lapforge.streaming import read_race_summary, start_lap_ingest
-from lapforge.streaming.lap_stream import BATCH, PART, read_parts
+from lapforge.streaming.lap_stream import BATCH, PART, land, read_parts
 
 
 def test_stream_equals_batch_and_restart_is_harmless(spark, tmp_path):
@@ -48,3 +48,27 @@ def test_only_touched_parts_are_read(spark, tmp_path):
     found = read_parts(spark, raw, [7])
     assert sorted(r.lap_seq for r in found.collect()) == [1, 2]
     assert all(f"{PART}=7" in name for name in found.inputFiles())
+
+
+def test_landing_writes_one_file_a_part_however_many_tasks_read_the_batch(spark, tmp_path):
+    raw = str(tmp_path / "raw")
+    batch = spark.range(0, 400, 1, 16).selectExpr("id AS lap_seq", f"CAST(id % 5 AS INT) AS {PART}")
+    land(batch, {p: 80 for p in range(5)}, 0, raw)
+    found = spark.read.parquet(raw)
+    assert found.count() == 400
+    assert len(found.inputFiles()) == 5
+
+
+def test_landing_spreads_a_large_part_over_files(spark, tmp_path):
+    raw = str(tmp_path / "raw")
+    batch = spark.range(0, 400, 1, 16).selectExpr("id AS lap_seq", f"IF(id < 390, 1, 2) AS {PART}")
+    merge_small = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(merge_small)
+    spark.conf.set(merge_small, "false")
+    try:
+        land(batch, {1: 390, 2: 10}, 0, raw, file_rows=100)
+    finally:
+        spark.conf.set(merge_small, before)
+    found = spark.read.parquet(raw)
+    assert sorted(r.lap_seq for r in found.collect()) == list(range(400))
+    assert 1 < len([f for f in found.inputFiles() if f"{PART}=1/" in f]) <= 4

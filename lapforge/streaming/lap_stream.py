@@ -1,10 +1,11 @@
 """Continuous ingest of landed lap records with Structured Streaming.
 
-New lap files in the landing folder are read as a stream. Each micro-batch is
-first landed in a raw table, split by session and batch id (overwritten on
-replay), then the sessions it touches are recomputed from their records landed
-so far and merged into the published lap table (see ``upsert_sessions``). Only
-the parts of the raw table that hold those sessions are read.
+New lap files in the landing folder are read as a stream. The race records of each
+micro-batch, the only ones that can reach the lap table, are first landed in a raw
+table, split by session and batch id (overwritten on replay), then the sessions it
+touches are recomputed from their records landed so far and merged into the published
+lap table (see ``upsert_sessions``). Only the parts of the raw table that hold those
+sessions are read.
 Late records, even weeks late, simply touch their session again. Optionally a
 race summary table is kept current for the seasons each batch touches.
 
@@ -19,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from lapforge import lookups
 from lapforge.jobs.ingest import ProgressLog, upsert_sessions
 from lapforge.plans.reports import race_summary
 from lapforge.schemas import LAP_REQUIRED, LAP_SCHEMA, SESSION_KEY
@@ -77,13 +79,14 @@ def start_lap_ingest(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the streaming ingest; ``state_path`` holds the stream checkpoint,
-    the raw landed records and per-batch merge state."""
+    the raw landed race records and per-batch merge state."""
     raw_path = f"{state_path}/landed"
 
     def process(batch: DataFrame, batch_id: int) -> None:
         log = ProgressLog(spark, f"{state_path}/batches/{batch_id}/progress")
         done = log.done()
-        batch = batch.withColumn(PART, F.pmod(F.xxhash64(*SESSION_KEY), F.lit(PARTS)).cast("int"))
+        races = batch.where(F.col("session_type") == F.lit(lookups.RACE_SESSION))
+        batch = races.withColumn(PART, F.pmod(F.xxhash64(*SESSION_KEY), F.lit(PARTS)).cast("int"))
         rows = {r[PART]: r["count"] for r in batch.groupBy(PART).count().collect()}
         if not rows:
             return

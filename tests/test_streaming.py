@@ -72,3 +72,17 @@ def test_landing_spreads_a_large_part_over_files(spark, tmp_path):
     found = spark.read.parquet(raw)
     assert sorted(r.lap_seq for r in found.collect()) == list(range(400))
     assert 1 < len([f for f in found.inputFiles() if f"{PART}=1/" in f]) <= 4
+
+
+def test_only_race_records_are_landed_again(spark, tmp_path):
+    cal = schedule(spark, [(2024, "Monaco Grand Prix", "conventional")])
+    rows = [
+        {"lap_seq": i, "LapTime": 90.0, "Time": 90.0 * i, "event_name": "Monaco Grand Prix", "LapNumber": float(i), "session_type": kind}
+        for i, kind in enumerate(["R", "FP1", "R", "Q", "R"], 1)
+    ]
+    laps(spark, rows).write.parquet(str(tmp_path / "landing"))
+    wx = weather(spark, [{"Time": 0, "event_name": "Monaco Grand Prix"}])
+    out, state = str(tmp_path / "laps"), str(tmp_path / "state")
+    start_lap_ingest(spark, str(tmp_path / "landing"), cal, wx, output_path=out, state_path=state).awaitTermination()
+    assert sorted(r.lap_seq for r in spark.read.parquet(f"{state}/landed").collect()) == [1, 3, 5]
+    assert sorted(r.lap_seq for r in read_laps_parquet(spark, out).collect()) == [1, 3, 5]

text_landing_ingest: search landed laps for malformed records once

Symptom: An ingest read and parsed the landed laps six times: twice to see whether anything would be published, three times to enrich and once to report problems. Sessions with a malformed record went through all shuffles and were dropped at the end.
Evidence: On 1.4 million laps landed as text, the four passes that look for malformed records or lap times took about 113 of 286 executor CPU seconds.
Fix: season_ingest stores the malformed records it finds in one pass. The sessions to drop and the problem report both come from them, and those sessions leave before the first shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2643 -> 1977 s, shuffle 2.14 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 12.20 -> 7.70 GB, longest task 36 -> 38 s, peak JVM execution memory of a task 395 -> 321 MB; at 6 GB of input CPU 13435 -> 9411 s, shuffle 13.11 -> 6.51 GB, spill 0.00 -> 0.00 GB, read 73.46 -> 46.32 GB, longest task 40 -> 44 s, peak JVM execution memory of a task 571 -> 605 MB; with hot keys, at 1 GB of input CPU 2517 -> 2086 s, shuffle 1.83 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 12.18 -> 7.68 GB, longest task 37 -> 40 s, peak JVM execution memory of a task 319 -> 313 MB.

@@ -26,10 +26,16 @@ from pyspark.sql import functions as F
 from lapforge import lookups
 from lapforge.functions import ns_to_seconds, plausible_lap
 from lapforge.operators.circuits import CIRCUITS_SCHEMA
-from lapforge.operators.filters import scheduled_laps
-from lapforge.plans.enrich import enrich_laps, enriched_from_folder, invalid_sessions, landing_problems
+from lapforge.operators.filters import scheduled_laps, season_filter
+from lapforge.plans.enrich import (
+    enrich_laps,
+    enriched_from_folder,
+    invalid_sessions,
+    landing_problems,
+    malformed_records,
+)
 from lapforge.schemas import ENRICHED_SCHEMA, SESSION_KEY
-from lapforge.session import checkpoint_root, scratch_path
+from lapforge.session import checkpoint_root, scratch_path, stored
 from lapforge.sources import read_inputs
 from lapforge.sinks import (
     create_race_summary_view,
@@ -77,11 +83,10 @@ class ProgressLog:
 def has_enriched_rows(
     laps: DataFrame, schedule: DataFrame, seasons: Iterable[int] | None = None
 ) -> bool:
-    """Whether the enrichment would keep any lap, without running its windows:
-    some selected lap has a plausible time and its session is not invalid."""
+    """Whether the enrichment would keep any lap, without running its windows: some
+    selected lap has a plausible time. ``laps`` holds no invalid sessions."""
     selected = scheduled_laps(laps, schedule, lookups.RACE_SESSION, seasons)
-    plausible = selected.where(plausible_lap(ns_to_seconds("LapTime"))).select(*K)
-    return not plausible.join(invalid_sessions(selected), K, "left_anti").isEmpty()
+    return not selected.where(plausible_lap(ns_to_seconds("LapTime"))).isEmpty()
 
 
 def run_key(output_path: str, seasons: Iterable[int] | None, run_id: str | None) -> str:
@@ -138,8 +143,14 @@ def season_ingest(
         if on_step:
             on_step(name)
 
+    # The landed laps are searched for malformed records once; every later step uses what was found.
+    searched = laps if problems_path else season_filter(laps, seasons)
+    malformed = stored(malformed_records(searched), f"{work}/run-{number}/malformed")
+    invalid = stored(invalid_sessions(malformed), f"{work}/run-{number}/invalid")
+    sound = laps.join(invalid, K, "left_anti").select(*laps.columns)
+
     if "selected" not in done:
-        if not has_enriched_rows(laps, schedule, seasons):
+        if not has_enriched_rows(sound, schedule, seasons):
             runs.mark(f"run-{number}")
             return IngestResult(False, folder, None, ())
         step("selected")
@@ -147,7 +158,8 @@ def season_ingest(
         name = "laps" if part is None else f"laps {part}"
         if name not in done:
             # A part half written by a stopped attempt is replaced.
-            write_laps_parquet(enrich_laps(laps, schedule, weather, seasons=part), folder, seasons=part)
+            enriched = enrich_laps(sound, schedule, weather, seasons=part, drop_invalid=False)
+            write_laps_parquet(enriched, folder, seasons=part)
             step(name)
 
     if quarantine_path and "quarantine" not in done:
@@ -157,7 +169,7 @@ def season_ingest(
         step("quarantine")
 
     if problems_path and "problems" not in done:
-        landing_problems(laps, schedule, weather).write.mode("overwrite").parquet(problems_path)
+        landing_problems(malformed, schedule, weather).write.mode("overwrite").parquet(problems_path)
         step("problems")
 
     written = tuple(sorted(r["season"] for r in read_laps_parquet(spark, folder).select("season").distinct().collect()))

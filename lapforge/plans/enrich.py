@@ -51,6 +51,15 @@ def malformed_lap(laps: DataFrame) -> Column:
     return bad | F.col(MALFORMED) if MALFORMED in laps.columns else bad
 
 
+def malformed_records(laps: DataFrame) -> DataFrame:
+    """The malformed lap records, with only the columns that ``malformed_lap`` looks at.
+
+    ``invalid_sessions`` and ``landing_problems`` find in them what they find in all laps.
+    """
+    telling = {*SESSION_KEY, "LapNumber", "Stint", MALFORMED}
+    return laps.where(malformed_lap(laps)).select(*[c for c in laps.columns if c in telling])
+
+
 def invalid_sessions(laps: DataFrame) -> DataFrame:
     """Keys of the sessions that hold a malformed lap record."""
     return laps.where(malformed_lap(laps)).select(*SESSION_KEY).distinct()

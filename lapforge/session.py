@@ -57,3 +57,14 @@ def materialize(df: DataFrame) -> DataFrame:
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(f"{checkpoint_root(df.sparkSession)}/lapforge/rdd")
     return df.checkpoint(eager=True)
+
+
+def stored(df: DataFrame, folder: str) -> DataFrame:
+    """``df`` written once to a new folder below ``folder``, for small tables that several steps use.
+
+    Joins know the size of a stored table from its files, so a small one is broadcast and
+    the laps it meets are not shuffled.
+    """
+    path = f"{folder}/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

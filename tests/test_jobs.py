@@ -120,6 +120,17 @@ def test_empty_ingest_writes_nothing(spark, tmp_path):
     assert _sorted(read_laps_parquet(spark, out)) == before
 
 
+def test_work_folder_is_all_the_scratch_space_needed(spark, tmp_path, monkeypatch):
+    from lapforge import session
+
+    def none_set(spark):
+        raise RuntimeError("spark.checkpoint.dir is not set")
+
+    monkeypatch.setattr(session, "checkpoint_root", none_set)
+    cal, lp, wx = _inputs(spark)
+    assert season_ingest(spark, cal, lp, wx, output_path=str(tmp_path / "laps"), work_dir=str(tmp_path / "w")).published
+
+
 def test_session_merge_equals_full_rebuild(spark, tmp_path):
     cal, lp, wx = _inputs(spark)
     old, new = lp.where("lap_seq % 3 <> 0"), lp.where("lap_seq % 3 = 0 and season = 2024")

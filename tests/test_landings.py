@@ -1,5 +1,7 @@
 """Archives landed as session folders or as text with malformed records."""
 
+import re
+
 import pytest
 from builders import laps, schedule, weather
 from pyspark.sql import functions as F
@@ -7,6 +9,7 @@ from pyspark.sql import functions as F
 from lapforge.plans.enrich import enrich_laps, landing_problems
 from lapforge.plans.quality import lap_gaps
 from lapforge.schemas import LAP_REQUIRED, LAP_SCHEMA
+from lapforge.sinks import read_laps_parquet, write_laps_parquet
 from lapforge.sources import MissingColumnsError, lacking_folders, read_laps, read_session_folders, read_weather
 from lapforge.sources.session_folders import folder_value
 
@@ -80,3 +83,35 @@ def test_lap_gaps_survive_numbers_out_of_range(spark):
     rows = [{"Driver": d, "LapNumber": n} for d, n in (("A", 1.0), ("A", float("inf")), ("B", 1e19), ("C", 1.0), ("C", 4.0))]
     found = {r.Driver: (r.first_lap, r.last_lap, r.missing) for r in lap_gaps(laps(spark, rows)).collect()}
     assert found == {"A": (1, None, None), "B": (None, None, None), "C": (1, 4, 2)}
+
+
+def test_ingest_searches_landed_text_for_malformed_records_once(spark, tmp_path, monkeypatch):
+    from lapforge.jobs import ingest
+
+    events = ["Monaco Grand Prix", "Qatar Grand Prix", "Dutch Grand Prix"]
+    # Made-up laps, one of them landed twice, two without a driver, and an event without a name.
+    rows = [{"event_name": e, "lap_seq": 10 * i + n, "LapTime": 90.0, "Time": 90.0 * n, "LapNumber": float(n)} for i, e in enumerate([*events, None]) for n in range(1, 7)]
+    rows += [rows[0], {**rows[1], "lap_seq": 91, "Driver": None}, {**rows[1], "lap_seq": 92, "Driver": None}]
+    cal = schedule(spark, [(2024, e, "conventional") for e in events])
+    # Lap numbers that are no numbers: in one race, in one practice of another, and in the event without a name.
+    practice = laps(spark, [{"event_name": events[2], "session_type": "FP1", "lap_seq": 99, "LapNumber": 3.0}])
+    spoiled = (F.col("event_name") == events[1]) | F.col("event_name").isNull() | (F.col("session_type") == "FP1")
+    number = F.when(spoiled & (F.col("LapNumber") == "3.0"), "n/a").otherwise(F.col("LapNumber"))
+    landed = read_laps(spark, as_text(laps(spark, rows).unionByName(practice), f"{tmp_path}/l", LapNumber=number), "json")
+    wx = weather(spark, [{"event_name": e, "Time": 0} for e in events])
+    expected = enrich_laps(landed, cal, wx)
+    plans = []
+
+    def write(enriched, *args, **kwargs):
+        plans.append(enriched._jdf.queryExecution().executedPlan().toString())
+        return write_laps_parquet(enriched, *args, **kwargs)
+
+    monkeypatch.setattr(ingest, "write_laps_parquet", write)
+    result = ingest.season_ingest(
+        spark, cal, landed, wx, output_path=f"{tmp_path}/out", work_dir=f"{tmp_path}/work", problems_path=f"{tmp_path}/problems"
+    )
+    found = read_laps_parquet(spark, result.laps_path)
+    assert found.count() == 15 and found.exceptAll(expected).isEmpty() and expected.exceptAll(found).isEmpty()
+    assert spark.read.parquet(f"{tmp_path}/problems").exceptAll(landing_problems(landed, cal, wx)).isEmpty()
+    assert spark.read.parquet(f"{tmp_path}/problems").count() == 3
+    assert [len(re.findall(r"FileScan json \[.*\bLapNumber#", plan)) for plan in plans] == [1]

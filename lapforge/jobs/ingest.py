@@ -35,7 +35,7 @@ from lapforge.plans.enrich import (
     malformed_records,
 )
 from lapforge.schemas import ENRICHED_SCHEMA, SESSION_KEY
-from lapforge.session import checkpoint_root, scratch_path, stored
+from lapforge.session import checkpoint_root, materialize, scratch_path, stored
 from lapforge.sources import read_inputs
 from lapforge.sinks import (
     create_race_summary_view,
@@ -220,7 +220,8 @@ def upsert_sessions(
     staging = f"{work}/staged"
     if "staged" not in done:
         # Only races are published, so no other session has rows to replace.
-        touched = batch.where(F.col("session_type") == F.lit(lookups.RACE_SESSION)).select(*K).distinct()
+        races = batch.where(F.col("session_type") == F.lit(lookups.RACE_SESSION))
+        touched = materialize(races.select(*K).distinct(), fallback=work)
         seasons = sorted(r["season"] for r in touched.select("season").distinct().collect())
         log.mark(json.dumps(seasons))
         if not seasons:

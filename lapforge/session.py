@@ -46,16 +46,23 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/lapforge/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, fallback: str | None = None) -> DataFrame:
     """Compute ``df`` once and keep it in the shared checkpoint folder.
 
     Used for small reductions that a report reads in several branches: Spark
     does not reuse the shuffles of a DataFrame read twice in one plan, so
-    without this every branch would recompute the lap table underneath.
+    without this every branch would recompute the lap table underneath. ``fallback``
+    names the shared folder to use when the session has none.
     """
     sc = df.sparkSession.sparkContext
     if not sc.getCheckpointDir():
-        sc.setCheckpointDir(f"{checkpoint_root(df.sparkSession)}/lapforge/rdd")
+        try:
+            root = checkpoint_root(df.sparkSession)
+        except RuntimeError:
+            if fallback is None:
+                raise
+            root = fallback
+        sc.setCheckpointDir(f"{root}/lapforge/rdd")
     return df.checkpoint(eager=True)
 
 

@@ -129,6 +129,32 @@ def test_work_folder_is_all_the_scratch_space_needed(spark, tmp_path, monkeypatc
     monkeypatch.setattr(session, "checkpoint_root", none_set)
     cal, lp, wx = _inputs(spark)
     assert season_ingest(spark, cal, lp, wx, output_path=str(tmp_path / "laps"), work_dir=str(tmp_path / "w")).published
+    assert upsert_sessions(spark, lp, lp, cal, wx, str(tmp_path / "merged"), work_dir=str(tmp_path / "m")) == (2023, 2024)
+
+
+def test_merge_looks_through_the_batch_once(spark, tmp_path, monkeypatch):
+    from lapforge.jobs import ingest
+
+    cal, lp, wx = _inputs(spark)
+    # A lap landed twice, one without a driver, and one of an event without a name.
+    odd = lp.where("lap_seq = 202401").withColumn("Driver", F.lit(None).cast("string"))
+    nameless = lp.where("lap_seq = 202402").withColumn("event_name", F.lit(None).cast("string"))
+    new = lp.where("season = 2024").unionByName(lp.where("lap_seq = 202403")).unionByName(odd).unionByName(nameless)
+    new.write.parquet(str(tmp_path / "batch"))
+    plans = []
+
+    def write(merged, *args, **kwargs):
+        plans.append(merged._jdf.queryExecution().executedPlan().toString())
+        return write_laps_parquet(merged, *args, **kwargs)
+
+    monkeypatch.setattr(ingest, "write_laps_parquet", write)
+    out = str(tmp_path / "laps")
+    batch = spark.read.parquet(str(tmp_path / "batch"))
+    assert upsert_sessions(spark, new, batch, cal, wx, out) == (2024,)
+    merged, rebuilt = read_laps_parquet(spark, out), enrich_laps(new, cal, wx)
+    assert merged.count() == 10 and merged.exceptAll(rebuilt).isEmpty() and rebuilt.exceptAll(merged).isEmpty()
+    # The batch only names the sessions to merge; the merge itself doesn't read it again.
+    assert "FileScan parquet" not in plans[0]
 
 
 def test_session_merge_equals_full_rebuild(spark, tmp_path):
